@@ -83,14 +83,15 @@ def rsi_stats(df: DataFrame, periods: Sequence[int] = RSI_PERIODS) -> DataFrame:
     cols["rsi_max_35"] = full(F.max, "rsi", 35)
     df = df.withColumns(cols)
     cols = {}
-    for k in (2, 4, 6):
+    for k in [k for k in (2, 4, 6) if k <= len(periods)]:
         mins = [F.col(f"rsi_min_{n}") for n in list(periods)[:k]]
         floor = mins[0]
         for m in mins[1:]:
             floor = floor + m
         cols[f"rsi_floor_{k}"] = floor / k
     df = df.withColumns(cols)
-    cols = {f"rsi_minus_floor_{k}": F.col("rsi") - F.col(f"rsi_floor_{k}") for k in (2, 4, 6)}
+    cols = {f"rsi_minus_floor_{k}": F.col("rsi") - F.col(f"rsi_floor_{k}")
+            for k in (2, 4, 6) if k <= len(periods)}
     if 140 in periods:
         cols["rsi_upper_140"] = F.col("rsi_mean_140") + 2 * F.col("rsi_sd_140")
         cols["rsi_lower_140"] = F.col("rsi_mean_140") - 2 * F.col("rsi_sd_140")

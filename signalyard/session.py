@@ -19,6 +19,7 @@ ENGINE_CONF = {
     # Wide feature tables exceed the default field limit of whole-stage codegen.
     "spark.sql.codegen.maxFields": "400",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -40,7 +41,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def apply_engine_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable engine settings to an existing session."""
     for key, value in ENGINE_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 

@@ -107,7 +107,7 @@ def parse_market_cap(text: Column) -> Column:
     unit = F.regexp_extract(text, _CAP_PATTERN, 2)
     scale = (F.when(unit == "T", F.lit(1000.0)).when(unit == "B", F.lit(1.0))
              .when(unit == "M", F.lit(0.001)))
-    return F.when(number != "", F.try_cast(number, "double") * scale)
+    return F.when(number != "", number.try_cast("double") * scale)
 
 
 def universe_clean(raw: DataFrame) -> DataFrame:
@@ -138,9 +138,10 @@ def universe_clean(raw: DataFrame) -> DataFrame:
 class Tables:
     """Lazy typed access to the tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bars: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._bars = bars
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
@@ -149,6 +150,9 @@ class Tables:
         return self.read("price_bars")
 
     def bars(self) -> DataFrame:
+        """Clean bars, or the clean bar table given at construction."""
+        if self._bars is not None:
+            return self._bars
         return clean_bars(self.read("price_bars"))
 
     def universe(self) -> DataFrame:
