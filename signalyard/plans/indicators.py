@@ -64,7 +64,9 @@ def support_resistance(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_profile(spark: SparkSession, root: str) -> DataFrame:
     bars = base_bars(spark, root, ("close", "volume"))
-    return _pick(prices.volume_profile(bars), "volume_traded", "traded_mean_", "volume_mean_")
+    df = prices.volume_profile(bars)
+    return df.select("symbol", "date", "volume_traded", *[f"traded_mean_{n}" for n in prices.VOLUME_PERIODS],
+                     *[f"volume_mean_{n}" for n in prices.VOLUME_PERIODS])
 
 
 def compound_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -394,9 +396,12 @@ def _runs_sql(field: str, name: str, op: str) -> str:
     ])
 
 
-HIGH_LOW_PATTERN_FLAGS_SQL = f"""WITH {CLEAN_BARS_CTE}
-SELECT symbol, date, {_runs_sql('high', 'higher_highs', '>')}, {_runs_sql('low', 'lower_lows', '<')}
-FROM clean_bars"""
+HIGH_LOW_FLAGS_CTE = f"""high_low_flags AS (
+  SELECT symbol, date, close, {_runs_sql('high', 'higher_highs', '>')}, {_runs_sql('low', 'lower_lows', '<')}
+  FROM clean_bars)"""
+
+HIGH_LOW_PATTERN_FLAGS_SQL = f"""WITH {CLEAN_BARS_CTE}, {HIGH_LOW_FLAGS_CTE}
+SELECT * EXCLUDE (close) FROM high_low_flags"""
 
 # Seeded recursions, one step per row: EMA(n) with a = 2/(n+1) and Wilder RSI with a = 1/14.
 EMA_RECURSION_CTE = """numbered AS (

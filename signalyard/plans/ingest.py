@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import options as op
+from signalyard.plans.indicators import CLEAN_BARS_CTE
 from signalyard.sources import io, payloads
 from signalyard.sources.tables import BAR_VALUES, SCHEMAS, Tables
 
@@ -163,3 +164,58 @@ def straddle_screen(spark: SparkSession, root: str, as_of: str = AS_OF_OPTIONS)
 
 def write_straddle_screen(df: DataFrame, path: str) -> None:
     io.write_csv(df, path)
+
+
+# Reference SQL (DuckDB, over views named like the tables) -------------------------------
+
+DATE_COVERAGE_SQL = f"""WITH {CLEAN_BARS_CTE}
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS bars
+FROM clean_bars GROUP BY symbol ORDER BY last_date, symbol"""
+
+STALE_SYMBOLS_SQL = f"""WITH d AS (SELECT DATE '{AS_OF_STALE}' AS as_of), b AS (
+  SELECT CASE isodow(as_of) WHEN 1 THEN as_of - 3 WHEN 7 THEN as_of - 2 ELSE as_of - 1 END AS bday FROM d)
+SELECT symbol, max(date) AS last_date, (SELECT bday FROM b) AS last_business_day
+FROM price_bars GROUP BY symbol HAVING max(date) < (SELECT bday FROM b)"""
+
+LOAD_HIGH_WATER_MARK_SQL = """SELECT max(upload_datetime) AS max_upload, max(date) AS max_date FROM price_bars"""
+
+_BAR_COLUMNS = [f.name for f in SCHEMAS["price_bars"].fields]
+
+DUPLICATE_AUDIT_SQL = f"""SELECT {", ".join(_BAR_COLUMNS)}, id_count, same_count FROM (
+  SELECT *, count(*) OVER (PARTITION BY id) AS id_count,
+    count(*) OVER (PARTITION BY {", ".join(_BAR_COLUMNS)}) AS same_count
+  FROM price_bars) t
+WHERE id_count = 2"""
+
+
+def _missing_sql(c: str) -> str:
+    if c in BAR_VALUES:
+        return f"({c} IS NULL OR lower(CAST({c} AS VARCHAR)) LIKE '%nan')"
+    return f"{c} IS NULL"
+
+
+BAR_CONSTRAINT_AUDIT_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE {_missing_sql(c)}) AS violations "
+     f"FROM price_bars" for c in _BAR_COLUMNS]
+    + ["SELECT 'id', 'unique', coalesce(sum(n), 0) FROM (SELECT id, count(*) AS n FROM price_bars "
+       "WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1) r",
+       "SELECT 'id', 'primary_key', coalesce((SELECT sum(n) FROM (SELECT id, count(*) AS n FROM price_bars "
+       "WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1) r), 0) + "
+       "(SELECT count(*) FROM price_bars WHERE id IS NULL)"])
+
+CHAIN_CTE = f"""snap AS (
+  SELECT *, CAST(quote_time AS DATE) AS snapshot_date FROM option_quotes
+  WHERE CAST(quote_time AS DATE) <= DATE '{AS_OF_OPTIONS}'), latest_day AS (
+  SELECT symbol, max(snapshot_date) AS snapshot_date FROM snap GROUP BY symbol), chain AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY s.symbol, expiration, option_type, strike
+                                   ORDER BY quote_time DESC, quote_id DESC) AS rk
+    FROM snap s JOIN latest_day l ON l.symbol = s.symbol AND l.snapshot_date = s.snapshot_date) c WHERE rk = 1)"""
+
+NEAREST_STRIKES_SQL = f"""WITH {CHAIN_CTE}, ranked AS (
+  SELECT *, rank() OVER (PARTITION BY symbol, expiration, option_type, in_the_money ORDER BY
+      CASE WHEN (option_type = 'calls' AND in_the_money) OR (option_type = 'puts' AND NOT in_the_money)
+           THEN -strike ELSE strike END)
+    + (count(*) OVER (PARTITION BY symbol, expiration, option_type, in_the_money, strike) - 1) / 2.0 AS rk
+  FROM chain)
+SELECT symbol, expiration, option_type, strike, in_the_money, bid, ask, open_interest FROM ranked WHERE rk <= 2"""

@@ -16,6 +16,8 @@ from signalyard.functions.recursive import indicator_pass
 from signalyard.operators import backtest as bt
 from signalyard.operators import cross_section as cs
 from signalyard.operators import flags, prices, trend
+from signalyard.plans.indicators import CLEAN_BARS_CTE, HIGH_LOW_FLAGS_CTE
+from signalyard.plans.market import UNIVERSE_CLEAN_CTE
 from signalyard.sources.tables import Tables
 
 BUY_SIGNAL = "higher_highs_3d"
@@ -219,3 +221,102 @@ def top_strategies(spark: SparkSession, root: str) -> DataFrame:
 
 def screen_strategies(spark: SparkSession, root: str, preset: str = "strict") -> DataFrame:
     return bt.screen_strategies(_search(spark, root), preset)
+
+
+# Reference SQL (DuckDB, over views named like the tables) -------------------------------
+
+PATTERN_CTE = f"""{CLEAN_BARS_CTE}, {HIGH_LOW_FLAGS_CTE}, pattern AS (
+  SELECT *,
+    CASE WHEN close <> 0 THEN lead(close, 7) OVER (PARTITION BY symbol ORDER BY date) / close END AS next_return_7,
+    CASE WHEN close <> 0 THEN lead(close, 14) OVER (PARTITION BY symbol ORDER BY date) / close END AS next_return_14,
+    CASE WHEN close <> 0 THEN lead(close, 21) OVER (PARTITION BY symbol ORDER BY date) / close END AS next_return_21
+  FROM high_low_flags)"""
+
+# Each buy takes the earliest strictly later sell of the same symbol.
+TRADES_CTE = f"""{PATTERN_CTE}, trades AS (
+  SELECT b.symbol, b.date AS buy_date, b.close AS buy_price, s.date AS sell_date, s.close AS sell_price,
+    s.close / b.close - 1 AS gain
+  FROM pattern b
+  JOIN LATERAL (SELECT date, close FROM pattern s
+                WHERE s.symbol = b.symbol AND s.date > b.date AND s.lower_lows_3d
+                ORDER BY date LIMIT 1) s ON true
+  WHERE b.higher_highs_3d), exclusive AS (
+  SELECT '{STRATEGY}' AS strategy, symbol, buy_date, buy_price, sell_date, sell_price, gain FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, sell_date ORDER BY buy_date) AS rk FROM trades) t
+  WHERE rk = 1)"""
+
+MATCH_TRADES_SQL = f"WITH {TRADES_CTE} SELECT * FROM trades"
+
+EXCLUSIVE_TRADES_SQL = f"WITH {TRADES_CTE} SELECT * FROM exclusive"
+
+STRATEGY_STATS_SQL = f"""WITH {TRADES_CTE}, ev AS (
+  SELECT count(*) FILTER (WHERE higher_highs_3d) AS no_buys, count(*) FILTER (WHERE lower_lows_3d) AS no_sells
+  FROM pattern)
+SELECT ev.no_buys, ev.no_sells,
+  (SELECT count(*) FILTER (WHERE gain > 0) FROM trades) AS winners,
+  (SELECT count(*) FILTER (WHERE NOT coalesce(gain > 0, false)) FROM trades) AS losers,
+  (SELECT avg(gain) FROM trades) AS gain_mean, (SELECT stddev_samp(gain) FROM trades) AS gain_std,
+  (SELECT avg(gain) FROM trades WHERE gain > 0) AS gain_winner_mean,
+  (SELECT stddev_samp(gain) FROM trades WHERE gain > 0) AS gain_winner_std,
+  (SELECT avg(gain) FROM trades WHERE NOT coalesce(gain > 0, false)) AS gain_loss_mean,
+  (SELECT stddev_samp(gain) FROM trades WHERE NOT coalesce(gain > 0, false)) AS gain_loss_std
+FROM ev WHERE ev.no_buys > 0 AND ev.no_sells > 0"""
+
+TRADES_PER_SYMBOL_SQL = f"""WITH {TRADES_CTE}
+SELECT strategy, symbol, count(*) AS trades FROM exclusive GROUP BY strategy, symbol ORDER BY trades, symbol"""
+
+HOLDING_HISTOGRAM_SQL = f"""WITH {TRADES_CTE}, binned AS (
+  SELECT strategy, CAST(ceil((sell_date - buy_date) / 10.0) AS INTEGER) AS bin, gain FROM exclusive),
+grid AS (SELECT s.strategy, b.bin FROM (SELECT DISTINCT strategy FROM exclusive) s,
+         (SELECT unnest(range(1, 100)) AS bin) b), agg AS (
+  SELECT strategy, bin, count(*) AS trades, avg(gain) AS gain_mean, stddev_samp(gain) AS gain_sd
+  FROM binned WHERE bin BETWEEN 1 AND 99 GROUP BY strategy, bin)
+SELECT g.strategy, CAST((g.bin - 1) * 10 AS INTEGER) AS lower, CAST(g.bin * 10 AS INTEGER) AS upper,
+  coalesce(a.trades, 0) AS trades, a.gain_mean, a.gain_sd
+FROM grid g LEFT JOIN agg a ON a.strategy = g.strategy AND a.bin = g.bin"""
+
+TRADE_DISTRIBUTION_SQL = f"""WITH {TRADES_CTE}, long AS (
+  SELECT strategy, 'gain' AS measure, gain AS value FROM exclusive
+  UNION ALL SELECT strategy, 'days', CAST(buy_date - sell_date AS DOUBLE) FROM exclusive), s AS (
+  SELECT strategy, measure, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
+    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
+    max(value) AS max FROM long GROUP BY strategy, measure)
+SELECT *, CASE WHEN sd <> 0 THEN mean / sd END AS mean_sd FROM s"""
+
+ANNUALIZED_RETURNS_SQL = f"""WITH {TRADES_CTE}, s AS (
+  SELECT strategy, avg(gain) AS gain_mean, stddev_samp(gain) AS gain_sd, avg(sell_date - buy_date) AS days_mean,
+    stddev_samp(sell_date - buy_date) AS days_sd FROM exclusive GROUP BY strategy)
+SELECT *, pow(1 + gain_mean, 365.0 / days_mean) - 1 AS annualized,
+  CAST(row_number() OVER (ORDER BY gain_mean / gain_sd DESC NULLS LAST, strategy) AS INTEGER) AS rank
+FROM s"""
+
+TRACK_RECORD_SQL = f"""WITH {PATTERN_CTE}, long AS (
+  SELECT '{BUY_SIGNAL}' AS signal, symbol, date, next_return_21 AS fwd FROM pattern WHERE higher_highs_3d
+  UNION ALL
+  SELECT '{SELL_SIGNAL}', symbol, date, next_return_21 FROM pattern WHERE lower_lows_3d), run AS (
+  SELECT signal, symbol, date,
+    sum(CASE WHEN fwd > 1.10 THEN 1 ELSE 0 END) OVER w AS successes,
+    sum(CASE WHEN fwd < 0.9 THEN 1 ELSE 0 END) OVER w AS failures
+  FROM long WINDOW w AS (PARTITION BY signal, symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT signal, symbol, date, CAST(successes AS BIGINT) AS successes, CAST(failures AS BIGINT) AS failures,
+  CASE WHEN successes + failures > 0 THEN successes / (successes + failures) END AS win_rate
+FROM run"""
+
+SIGNAL_COVERAGE_SQL = f"""WITH {CLEAN_BARS_CTE}, {HIGH_LOW_FLAGS_CTE}
+SELECT symbol, bool_or(higher_highs_4d) AS fired, min(CASE WHEN higher_highs_4d THEN date END) AS first_fired
+FROM high_low_flags GROUP BY symbol"""
+
+YEARLY_CTE = f"""{PATTERN_CTE}, {UNIVERSE_CLEAN_CTE}, yearly AS (
+  SELECT p.symbol, u.description, u.industry, CAST(year(p.date) AS INTEGER) AS year, count(*) AS signals,
+    avg(next_return_7) AS mean_7, avg(next_return_14) AS mean_14, avg(next_return_21) AS mean_21
+  FROM pattern p LEFT JOIN universe_clean u ON u.symbol = p.symbol
+  WHERE p.higher_highs_3d GROUP BY p.symbol, u.description, u.industry, year(p.date))"""
+
+YEARLY_SIGNAL_RECORD_SQL = f"""WITH {YEARLY_CTE}
+SELECT symbol, description, industry, year, signals, mean_7, mean_14, mean_21 FROM yearly"""
+
+SUGGESTED_TRADES_SQL = f"""WITH {YEARLY_CTE}, proven AS (
+  SELECT DISTINCT symbol FROM yearly WHERE year >= 2019 AND mean_14 > 1 AND mean_21 > 1)
+SELECT p.symbol, p.date, p.close, p.symbol IN (SELECT symbol FROM proven) AS proven
+FROM pattern p
+WHERE p.higher_highs_3d AND p.date > (SELECT max(date) FROM clean_bars) - INTERVAL 10 DAY"""

@@ -87,6 +87,15 @@ def assert_frames_match(spark_pdf: pd.DataFrame, sql_pdf: pd.DataFrame, keys: Se
     missing = [c for c in cols if c not in spark_pdf.columns]
     assert not missing, f"Spark result lacks {missing}"
     assert len(spark_pdf) == len(sql_pdf), f"row counts differ: spark {len(spark_pdf)} vs sql {len(sql_pdf)}"
+    if not keys:
+        # No key: compare as multisets of rows.
+        def ordered(pdf):
+            rows = [tuple(_key(r[c]) for c in cols) for r in pdf[cols].to_dict("records")]
+            return sorted(rows, key=lambda r: tuple(str(v) for v in r))
+        a, b = ordered(spark_pdf), ordered(sql_pdf)
+        bad = [(x, y) for x, y in zip(a, b) if not all(_same(p, q, rel, abs_) for p, q in zip(x, y))]
+        assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+        return
     left = {tuple(_key(r[k]) for k in keys): r for r in spark_pdf[cols].to_dict("records")}
     right = {tuple(_key(r[k]) for k in keys): r for r in sql_pdf[cols].to_dict("records")}
     assert len(left) == len(spark_pdf), "Spark result repeats a key"
