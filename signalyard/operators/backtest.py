@@ -54,35 +54,26 @@ def exclusive_trades(trades: DataFrame, strategy: str | Column) -> DataFrame:
     return best.select("strategy", "symbol", "t.buy_date", "t.buy_price", "sell_date", "t.sell_price", "t.gain")
 
 
-def _gain_moments(gain: Column, prefix: str = "gain") -> list[Column]:
-    win = F.when(gain > 0, gain)
-    loss = F.when(~(gain > 0) | gain.isNull(), gain)
-    return [
-        F.count_if(gain > 0).alias("winners"),
-        F.count_if(~(gain > 0) | gain.isNull()).alias("losers"),
-        F.avg(gain).alias(f"{prefix}_mean"), F.stddev_samp(gain).alias(f"{prefix}_std"),
-        F.avg(win).alias(f"{prefix}_winner_mean"), F.stddev_samp(win).alias(f"{prefix}_winner_std"),
-        F.avg(loss).alias(f"{prefix}_loss_mean"), F.stddev_samp(loss).alias(f"{prefix}_loss_std"),
-    ]
-
-
 STAT_COLUMNS = ["no_buys", "no_sells", "winners", "losers", "gain_mean", "gain_std",
                 "gain_winner_mean", "gain_winner_std", "gain_loss_mean", "gain_loss_std"]
 
 
 def strategy_stats(df: DataFrame, buy: Column, sell: Column) -> DataFrame:
     """Event counts, winners (gain > 0), losers (the rest) and gain moments of one
-    strategy's overlapping trades; no row if a side never fires."""
-    # Both sides are global aggregates of one row each, keyed by a constant to join.
-    trades = match_trades(df, buy, sell).select("gain", F.lit(1).alias("_k"))
-    moments = trades.groupBy("_k").agg(*_gain_moments(F.col("gain")))
-    counts = (df.select(buy.cast("int").alias("_b"), sell.cast("int").alias("_s"), F.lit(1).alias("_k"))
-              .groupBy("_k").agg(F.coalesce(F.sum("_b"), F.lit(0)).alias("no_buys"),
-                                 F.coalesce(F.sum("_s"), F.lit(0)).alias("no_sells")))
-    out = counts.join(moments, "_k", "left").drop("_k")
-    out = out.withColumns({"winners": F.coalesce("winners", F.lit(0)).cast("long"),
-                           "losers": F.coalesce("losers", F.lit(0)).cast("long"),
-                           "no_buys": F.col("no_buys").cast("long"), "no_sells": F.col("no_sells").cast("long")})
+    strategy's overlapping trades; no row if a side never fires.  One window pass
+    and one global aggregate."""
+    rows = df.select("symbol", "date", "close", buy.alias("_buy"), sell.alias("_sell"))
+    rows = rows.withColumn("_next", _next_sell(["symbol"]))
+    traded = F.col("_buy") & F.col("_next").isNotNull()
+    gain = F.when(traded, div("_next.sell_price", "close") - 1)
+    won = traded & F.coalesce(gain > 0, F.lit(False))
+    lost = traded & ~F.coalesce(gain > 0, F.lit(False))
+    out = rows.agg(
+        F.count_if(F.col("_buy")).alias("no_buys"), F.count_if(F.col("_sell")).alias("no_sells"),
+        F.count_if(won).alias("winners"), F.count_if(lost).alias("losers"),
+        F.avg(gain).alias("gain_mean"), F.stddev_samp(gain).alias("gain_std"),
+        F.avg(F.when(won, gain)).alias("gain_winner_mean"), F.stddev_samp(F.when(won, gain)).alias("gain_winner_std"),
+        F.avg(F.when(lost, gain)).alias("gain_loss_mean"), F.stddev_samp(F.when(lost, gain)).alias("gain_loss_std"))
     return out.where((F.col("no_buys") > 0) & (F.col("no_sells") > 0)).select(*STAT_COLUMNS)
 
 
@@ -97,21 +88,20 @@ def flag_names_ok(names: Column, fragments: Sequence[str]) -> Column:
     return cond
 
 
-def strategy_candidates(seeds: DataFrame, flags: DataFrame) -> DataFrame:
-    """Extend each seed (buy, sell) by one flag per side, ``always`` included.
+def strategy_candidates(seeds: Sequence[tuple[str, str]], flags: DataFrame) -> DataFrame:
+    """Extend each seed (buy flag, sell flag) by one flag per side, ``always`` included.
 
-    ``seeds`` has string columns ``buy`` and ``sell``; ``flags`` a column ``flag``.
-    The four names must differ, sides are unordered sets, look-ahead names are
-    excluded.  The flag list is folded into one array per seed row and exploded
-    twice, a generator rather than a join.
+    ``flags`` has a column ``flag``.  The four names must differ, sides are unordered
+    sets, look-ahead names are excluded.  The flag list is folded into one array
+    (bounded by the number of flag columns) and the seeds, which are parameters, into
+    a literal array; exploding them is a generator, not a join.
     """
     usable = flags.select("flag").where(flag_names_ok(F.array("flag"), LOOKAHEAD_FRAGMENTS))
     pool = usable.agg(F.array_sort(F.array_distinct(
         F.array_union(F.collect_list("flag"), F.array(F.lit(ALWAYS))))).alias("pool"))
-    # ``pool`` is one row whose size is bounded by the number of flag columns.
-    grid = (seeds.select("buy", "sell", F.lit(1).alias("_k"))
-            .join(F.broadcast(pool.withColumn("_k", F.lit(1))), "_k").drop("_k"))
-    grid = grid.select("buy", "sell", F.explode("pool").alias("x"), "pool")
+    seed_array = F.array(*[F.struct(F.lit(b).alias("buy"), F.lit(s).alias("sell")) for b, s in seeds])
+    grid = pool.select(F.explode(seed_array).alias("seed"), "pool")
+    grid = grid.select("seed.buy", "seed.sell", F.explode("pool").alias("x"), "pool")
     grid = grid.select("buy", "sell", "x", F.explode("pool").alias("y"))
     four = F.array("buy", "sell", "x", "y")
     grid = grid.where(F.size(F.array_distinct(four)) == 4)

@@ -23,7 +23,7 @@ BENCHMARK = "XMKT"
 
 
 def base_bars(spark: SparkSession, root: str, columns: Sequence[str] = ("open", "high", "low", "close", "volume")) -> DataFrame:
-    return Tables(spark, root).bars().select("symbol", "date", *columns)
+    return Tables(spark, root).bars(list(columns))
 
 
 def indicator_frame(spark: SparkSession, root: str, ema_spans: Sequence[int] = EMA_SPANS,
@@ -54,7 +54,7 @@ def clean_bar_table(spark: SparkSession, root: str) -> DataFrame:
 
 def history_gate(spark: SparkSession, root: str) -> DataFrame:
     """Symbols with more than 14 clean bars, with their bar count."""
-    return prices.history_counts(Tables(spark, root).bars()).where(F.col("bars") > 14)
+    return prices.history_counts(Tables(spark, root).bars([])).where(F.col("bars") > 14)
 
 
 def support_resistance(spark: SparkSession, root: str) -> DataFrame:

@@ -100,7 +100,7 @@ def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return io.date_coverage(Tables(spark, root).bars().select("symbol", "date"))
+    return io.date_coverage(Tables(spark, root).bars([]))
 
 
 def stale_symbols(spark: SparkSession, root: str, as_of: str = AS_OF_STALE) -> DataFrame:

@@ -24,7 +24,7 @@ DRAWDOWN_DATES = ("2026-01-02", "2026-04-01", "2027-01-07")
 
 def benchmark_relative_returns(spark: SparkSession, root: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Every bar with the market fund's close and returns on its date, and beat flags."""
-    bars = Tables(spark, root).bars().select("symbol", "date", "close")
+    bars = Tables(spark, root).bars(["close"])
     bench = cs.benchmark_series(bars, benchmark)
     df = compound_returns(daily_return(bars), cs.BEAT_PERIODS)
     df = cs.beats_benchmark(cs.attach_benchmark(df, bench))
@@ -34,7 +34,7 @@ def benchmark_relative_returns(spark: SparkSession, root: str, benchmark: str =
 
 
 def benchmark_correlation(spark: SparkSession, root: str, benchmark: str = BENCHMARK) -> DataFrame:
-    bars = Tables(spark, root).bars().select("symbol", "date", "close")
+    bars = Tables(spark, root).bars(["close"])
     bench = bars.where(F.col("symbol") == benchmark).select("date", F.col("close").alias("bench_close"))
     df = extra.benchmark_correlation(bars.join(F.broadcast(bench), "date", "left"))
     return df.select("symbol", "date", *[f"corr_{n}" for n in extra.CORR_PERIODS])
@@ -42,7 +42,7 @@ def benchmark_correlation(spark: SparkSession, root: str, benchmark: str = BENCH
 
 def market_regime(spark: SparkSession, root: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Per date: the market fund's MACD histogram, 20/50 EMAs with lags, returns, up flag."""
-    bars = Tables(spark, root).bars().where(F.col("symbol") == benchmark).select("symbol", "date", "close")
+    bars = Tables(spark, root).bars(["close"]).where(F.col("symbol") == benchmark)
     df = indicator_pass(bars, ema_spans=(20, 50), rsi_of=())
     df = compound_returns(daily_return(df), (20, 60))
     df = df.withColumns({f"bench_ema_{n}_lag_{k}": lag(f"ema_{n}", k) for n in (20, 50) for k in (20, 60)})
@@ -56,7 +56,7 @@ def market_regime(spark: SparkSession, root: str, benchmark: str = BENCHMARK) ->
 def benchmark_trend_regime(spark: SparkSession, root: str) -> DataFrame:
     """Each stock bar with its industry and that industry fund's up-trend flag on the date."""
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", "close")
+    bars = t.bars(["close"])
     funds = t.benchmarks()
     fund_bars = bars.join(funds.select("symbol"), "symbol", "left_semi")
     trend = cs.benchmark_trend(indicator_pass(fund_bars, ema_spans=(50, 100), rsi_of=(), with_macd=False))
@@ -67,7 +67,7 @@ def benchmark_trend_regime(spark: SparkSession, root: str) -> DataFrame:
 
 def liquidity_filter(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
+    bars = t.bars(["close", "volume"]).select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
     return cs.liquidity_filter(bars, t.benchmarks()).select("symbol", "date", "volume_traded", "q30", "liquid")
 
 
@@ -78,7 +78,7 @@ def universe_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cap_history(t: Tables) -> DataFrame:
-    bars = t.bars().select("symbol", "date", "close")
+    bars = t.bars(["close"])
     return cs.market_cap_history(bars, t.universe())
 
 
@@ -105,7 +105,7 @@ def sector_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _recovery(t: Tables) -> DataFrame:
-    bars = t.bars().select("symbol", "date", "close")
+    bars = t.bars(["close"])
     rec = cs.drawdown_recovery(bars, *DRAWDOWN_DATES)
     return rec.join(t.universe().select("symbol", "industry"), "symbol", "left")
 
@@ -147,7 +147,7 @@ PIT_VALUES = list(FUNDAMENTAL_METRICS) + list(fu.CARRIED_LAGS)
 def daily_fundamentals(t: Tables, bars: DataFrame | None = None) -> DataFrame:
     """Clean bars with every metric as known on the day (carried from its release)."""
     if bars is None:
-        bars = t.bars().select("symbol", "date", "close")
+        bars = t.bars(["close"])
     return fu.point_in_time(bars, _aligned(t), PIT_VALUES, keep_raw=("basic_eps_ttm",))
 
 
@@ -190,7 +190,7 @@ def industry_median_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def ratio_densify(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", "close")
+    bars = t.bars(["close"])
     obs = flatten_ratio_series(t.payloads("weekly_pe_ratio", "weekly_price_to_book_value"))
     return fu.densify_ratio(bars, obs, RATIOS)
 
@@ -205,7 +205,7 @@ def peer_valuation(spark: SparkSession, root: str) -> DataFrame:
 
 def earnings_distance(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", "close")
+    bars = t.bars(["close"])
     return fu.earnings_spine(bars, fu.releases(t.earnings()))
 
 

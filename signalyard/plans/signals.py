@@ -25,7 +25,7 @@ def rule_frame(spark: SparkSession, root: str, tables: Tables | None = None) ->
     symbol, and the grouped pass reuses that partitioning.
     """
     t = tables or Tables(spark, root)
-    bars = t.bars().select("symbol", "date", "close", "volume")
+    bars = t.bars(["close", "volume"])
     daily = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))
     df = indicator_pass(daily, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=True)
     df = fu.valuation_ratios(fu.eps_momentum(df))
@@ -40,7 +40,7 @@ def rule_frame(spark: SparkSession, root: str, tables: Tables | None = None) ->
 
 def quality_gates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", "close", "volume")
+    bars = t.bars(["close", "volume"])
     daily = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))
     df = rules.quality_gates(fu.valuation_ratios(fu.eps_momentum(daily)))
     return df.select("symbol", "date", "eps_growing", "eps_falling", "good_fundamentals", "large", "liquid", "gate")
@@ -79,7 +79,7 @@ def write_signal_table(df: DataFrame, path: str) -> None:
 def feature_frame(spark: SparkSession, root: str) -> DataFrame:
     """The wide feature table: benchmark columns, per-symbol indicators and panel-wide flags."""
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", "open", "high", "low", "close", "volume")
+    bars = t.bars(["open", "high", "low", "close", "volume"])
     df = indicator_pass(bars, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=True)
     df = prices.volume_profile(df)
     df = prices.price_lags(df)
@@ -117,7 +117,7 @@ def signal_rows(spark: SparkSession, root: str, signal: str) -> DataFrame:
     """(symbol, date, close, fired) for a named rule or pattern flag over all clean bars."""
     if signal in rules.BUY_RULES or signal in rules.SELL_RULES:
         return rule_frame(spark, root).select("symbol", "date", "close", F.col(signal).alias("fired"))
-    df = Tables(spark, root).bars().select("symbol", "date", "high", "low", "close")
+    df = Tables(spark, root).bars(["high", "low", "close"])
     df = flags.lower_lows(flags.higher_highs(df))
     if signal not in df.columns:
         raise ValueError(f"unknown signal {signal!r}")
@@ -134,7 +134,7 @@ def daily_picks(spark: SparkSession, root: str, as_of: str = "2027-01-07",
     rated = (t.ratings().where(F.col("fetched_at") < F.date_add(day, 1).cast("timestamp_ntz"))
              .groupBy("symbol").agg(F.max_by(F.struct("consensus", "target", "sentiment"), "fetched_at").alias("r"))
              .select("symbol", "r.*"))
-    first_day = t.bars().select(F.min("date")).scalar()
+    first_day = t.bars([]).select(F.min("date")).scalar()
     gov = fu.governing_release(fu.releases(t.earnings()), day, first_day)
     out = (rows.join(rated, "symbol", "left").join(gov, "symbol", "left")
            .withColumns({
@@ -161,11 +161,10 @@ def alert_digest(spark: SparkSession, root: str, as_of: str = "2027-01-07",
     keyed = picks.select(F.struct(F.col("potential").isNull().alias("k0"), (-F.col("potential")).alias("k1"),
                                   F.col("symbol").alias("k2"), line.alias("line")).alias("p"))
     # The digest is one message per day: its size is the number of picks that day.
-    lines = keyed.agg(F.array_sort(F.collect_list("p")).alias("ps"))
-    key = keyed.sparkSession.range(1).select(F.lit(signal).alias("signal"), F.lit(as_of).cast("date").alias("as_of"),
-                                             F.lit(1).alias("_k"))
-    # Both sides hold exactly one row; the constant key makes it an equi-join.
-    out = key.join(lines.withColumn("_k", F.lit(1)), "_k", "left")
+    # A global aggregate yields exactly one row, also when there are no picks.  The
+    # digest is one message per day: its size is the number of picks that day.
+    out = keyed.agg(F.array_sort(F.collect_list("p")).alias("ps")).select(
+        F.lit(signal).alias("signal"), F.lit(as_of).cast("date").alias("as_of"), "ps")
     n = F.coalesce(F.size("ps"), F.lit(0))
     digest = F.when(n > 0, F.array_join(F.transform("ps", lambda p: p["line"]), "\n")).otherwise(
         F.concat(F.lit("No picks for "), F.col("signal"), F.lit(" on "), F.col("as_of").cast("string"), F.lit(".")))

@@ -28,7 +28,7 @@ SEEDS = (("higher_highs_3d", "lower_lows_3d"), ("rsi_up_30", "rsi_down_70"))
 
 def pattern_frame(spark: SparkSession, root: str, horizons: Sequence[int] = (7, 14, 21)) -> DataFrame:
     """Clean bars with the high/low run flags and forward returns."""
-    df = Tables(spark, root).bars().select("symbol", "date", "high", "low", "close")
+    df = Tables(spark, root).bars(["high", "low", "close"])
     df = flags.lower_lows(flags.higher_highs(df))
     return prices.forward_returns(df, horizons=horizons, label_horizon=0)
 
@@ -75,21 +75,21 @@ def track_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_breadth(spark: SparkSession, root: str) -> DataFrame:
-    df = Tables(spark, root).bars().select("symbol", "date", "high", "close")
+    df = Tables(spark, root).bars(["high", "close"])
     df = indicator_pass(df, ema_spans=(200,), rsi_of=(), with_macd=False)
     df = flags.ema_price_flags(flags.higher_highs(df), spans=(200,))
     return bt.signal_breadth(df, [BUY_SIGNAL, "above_200"])
 
 
 def signal_coverage(spark: SparkSession, root: str) -> DataFrame:
-    df = Tables(spark, root).bars().select("symbol", "date", "high", "low")
+    df = Tables(spark, root).bars(["high", "low"])
     return bt.signal_coverage(flags.higher_highs(df), "higher_highs_4d")
 
 
 def signal_snapshots(spark: SparkSession, root: str, flag_name: str = "rsi_up_30",
                      symbols: Sequence[str] | None = None, before: str | None = None) -> DataFrame:
     """Close, RSI and its 140-row mean on the rows where the flag fired."""
-    df = Tables(spark, root).bars().select("symbol", "date", "close")
+    df = Tables(spark, root).bars(["close"])
     df = indicator_pass(df, ema_spans=(), rsi_of=("close",), with_macd=False)
     df = flags.rsi_level_cross(trend.rsi_stats(trend.rsi_lags(df), periods=(140,)))
     out = df.where(F.col(flag_name))
@@ -114,7 +114,7 @@ def suggested_trades(spark: SparkSession, root: str, days: int = 10, since_year:
     """Recent signal rows, marked proven if any year since ``since_year`` had both mean
     14 and 21-bar forward returns above 1."""
     df = pattern_frame(spark, root)
-    last_day = Tables(spark, root).bars().select(F.max("date")).scalar()
+    last_day = Tables(spark, root).bars([]).select(F.max("date")).scalar()
     recent = df.where(F.col(BUY_SIGNAL) & (F.col("date") > F.date_sub(last_day, days)))
     proven = (_yearly(spark, root).where((F.col("year") >= since_year) & (F.col("mean_14") > 1)
                                          & (F.col("mean_21") > 1))
@@ -155,7 +155,7 @@ def sample_symbols(symbols: DataFrame, draws: int, seed: int, exclude: Sequence[
 
 def liquid_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    bars = t.bars().select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
+    bars = t.bars(["close", "volume"]).select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
     return cs.liquidity_filter(bars, t.benchmarks()).select("symbol", "date", "liquid")
 
 
@@ -163,13 +163,13 @@ def sample_universe(spark: SparkSession, root: str, draws: int = 1000, seed: int
                     exclude: Sequence[str] = ()) -> DataFrame:
     """Liquid rows of a seeded sample of symbols drawn with replacement."""
     rows = liquid_rows(spark, root)
-    drawn = sample_symbols(Tables(spark, root).bars().select("symbol"), draws, seed, exclude)
+    drawn = sample_symbols(Tables(spark, root).bars([]).select("symbol"), draws, seed, exclude)
     return rows.where("liquid").join(drawn, "symbol", "left_semi").select("symbol", "date")
 
 
 # Flag families searched by default: crossings, runs, band zones and average crosses.
 def search_frame(spark: SparkSession, root: str) -> DataFrame:
-    df = Tables(spark, root).bars().select("symbol", "date", "high", "low", "close")
+    df = Tables(spark, root).bars(["high", "low", "close"])
     df = indicator_pass(df, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=False)
     df = trend.ema_ratios(trend.bollinger(trend.rsi_lags(df)))
     df = flags.rsi_level_cross(df)
@@ -191,21 +191,17 @@ def fired_flags(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("fires") > 0).select("flag")
 
 
-def _seed_frame(spark: SparkSession, seeds: Sequence[tuple[str, str]]) -> DataFrame:
-    return spark.createDataFrame(list(seeds), "buy string, sell string")
-
-
 def strategy_candidates(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS) -> DataFrame:
     """Candidates from seed pairs extended by each flag that fires in the searched rows."""
     df = search_frame(spark, root)
-    return bt.strategy_candidates(_seed_frame(spark, seeds), fired_flags(df, search_flags(df)))
+    return bt.strategy_candidates(seeds, fired_flags(df, search_flags(df)))
 
 
 def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS,
             draws: int = 1000, seed: int = 0) -> DataFrame:
     df = search_frame(spark, root)
     names = search_flags(df)
-    cands = bt.strategy_candidates(_seed_frame(spark, seeds), fired_flags(df, names))
+    cands = bt.strategy_candidates(seeds, fired_flags(df, names))
     sampled = sample_universe(spark, root, draws, seed)
     rows = df.join(sampled, ["symbol", "date"], "left_semi")
     return bt.strategy_search(rows, cands, names)

@@ -81,11 +81,11 @@ def constraint_violations(df: DataFrame, not_null: Sequence[str], unique: Sequen
     parts = [stacked.where(F.col("column_name").isin(*not_null)).select(
         "column_name", F.lit("not_null").alias("rule"), "violations")]
     for c in sorted(set(unique) | set(primary_key)):
+        # Rows per value (a repeated value is combined map-side), then one global aggregate.
         counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-        repeated = counts.where(F.col(c).isNotNull() & (F.col("_n") > 1)).agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("rep"))
-        nulls = df.agg(F.count_if(F.col(c).isNull()).alias("nul"))
-        both = repeated.withColumn("_k", F.lit(1)).join(nulls.withColumn("_k", F.lit(1)), "_k")
+        both = counts.agg(
+            F.coalesce(F.sum(F.when(F.col(c).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("rep"),
+            F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias("nul"))
         if c in unique:
             parts.append(both.select(F.lit(c).alias("column_name"), F.lit("unique").alias("rule"),
                                      F.col("rep").alias("violations")))

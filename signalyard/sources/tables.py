@@ -85,17 +85,20 @@ def null_if_nan(column: str | Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def clean_bars(raw: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One final version per (symbol, date): the load with the greatest upload time.
 
     A groupBy with ``max_by`` combines repeated loads map-side before the
     shuffle, so a bar restated many times costs one row per task, not one per
-    load.  Loads sharing the winning upload time are exact copies.
+    load.  Loads sharing the winning upload time are exact copies.  Pass
+    ``values`` to carry (and scan) only those bar columns.
     """
+    cols = list(BAR_VALUES if values is None else values)
+    if not cols:
+        return raw.select("symbol", "date").distinct()
     latest = (raw.groupBy("symbol", "date")
-              .agg(F.max_by(F.struct(*BAR_VALUES), "upload_datetime").alias("bar")))
-    return latest.select("symbol", "date", *[null_if_nan(F.col(f"bar.{c}")).alias(c)
-                                             for c in BAR_VALUES])
+              .agg(F.max_by(F.struct(*cols), "upload_datetime").alias("bar")))
+    return latest.select("symbol", "date", *[null_if_nan(F.col(f"bar.{c}")).alias(c) for c in cols])
 
 
 _CAP_PATTERN = r"^\s*([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*([TBM])\s*$"
@@ -149,11 +152,15 @@ class Tables:
     def raw_bars(self) -> DataFrame:
         return self.read("price_bars")
 
-    def bars(self) -> DataFrame:
-        """Clean bars, or the clean bar table given at construction."""
+    def bars(self, columns: list[str] | None = None) -> DataFrame:
+        """Clean bars (only ``columns`` besides the key, when given), or the clean bar
+        table given at construction."""
         if self._bars is not None:
-            return self._bars
-        return clean_bars(self.read("price_bars"))
+            return self._bars if columns is None else self._bars.select("symbol", "date", *columns)
+        if columns is None:
+            return clean_bars(self.read("price_bars"))
+        raw = self.read("price_bars", ["symbol", "date", "upload_datetime", *columns])
+        return clean_bars(raw, list(columns))
 
     def universe(self) -> DataFrame:
         return universe_clean(self.read("stock_universe"))
