@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.windows import div, flag, full, lag, lead
+from signalyard.functions.windows import div, flag, lag, lead, rolling
 
 OHLC = ("open", "high", "low", "close")
 SUPPORT_OFFSETS = (0, 10, 20, 30, 40)
@@ -31,23 +31,18 @@ def require_history(bars: DataFrame, min_rows: int = 15) -> DataFrame:
 
 def support_resistance(df: DataFrame, fields: Sequence[str] = OHLC,
                        offsets: Sequence[int] = SUPPORT_OFFSETS, n: int = 10) -> DataFrame:
-    """``min_{f}_{k}``/``max_{f}_{k}``: extremes of the ``n`` rows ending ``k`` rows back."""
-    cols = {}
-    for f in fields:
-        for k in offsets:
-            cols[f"min_{f}_{k}"] = full(F.min, f, n, end=k)
-            cols[f"max_{f}_{k}"] = full(F.max, f, n, end=k)
-    return df.withColumns(cols)
+    """``min_{f}_{k}``/``max_{f}_{k}``: extremes of the ``n`` rows ending ``k`` rows back,
+    which is the extreme ending on this row, ``k`` rows back."""
+    df = rolling(df, [(f"{agg}_{f}_0", agg, f, n) for f in fields for agg in ("min", "max")])
+    return df.withColumns({f"{agg}_{f}_{k}": lag(f"{agg}_{f}_0", k)
+                           for f in fields for k in offsets if k for agg in ("min", "max")})
 
 
 def volume_profile(df: DataFrame, periods: Sequence[int] = VOLUME_PERIODS) -> DataFrame:
     """Traded value in billions and its rolling means, with rolling mean volume."""
     df = df.withColumn("volume_traded", F.col("close") * F.col("volume") / F.lit(1e9))
-    cols = {}
-    for n in periods:
-        cols[f"traded_mean_{n}"] = full(F.avg, "volume_traded", n)
-        cols[f"volume_mean_{n}"] = full(F.avg, "volume", n)
-    return df.withColumns(cols)
+    return rolling(df, [(f"traded_mean_{n}", "avg", "volume_traded", n) for n in periods]
+                   + [(f"volume_mean_{n}", "avg", "volume", n) for n in periods])
 
 
 def price_lags(df: DataFrame, lags: Sequence[int] = PRICE_LAGS,
@@ -61,17 +56,21 @@ def daily_return(df: DataFrame) -> DataFrame:
 
 
 def compound_returns(df: DataFrame, periods: Sequence[int] = RETURN_PERIODS) -> DataFrame:
-    """Product of the last ``n`` daily returns; needs ``daily_return``."""
-    return df.withColumns({f"return_{n}": full(F.product, "daily_return", n) for n in periods})
+    """Product of the last ``n`` daily returns; needs ``daily_return``.
+
+    When all ``n`` returns exist the product telescopes to close / close ``n`` rows
+    back, so only the count of returns in the window is a window statistic.
+    """
+    df = rolling(df, [(f"_returns_{n}", "count", "daily_return", n) for n in periods])
+    df = df.withColumns({f"return_{n}": F.when(F.col(f"_returns_{n}") == n, div("close", lag("close", n)))
+                         for n in periods})
+    return df.drop(*[f"_returns_{n}" for n in periods])
 
 
 def return_stats(df: DataFrame, periods: Sequence[int] = STAT_PERIODS) -> DataFrame:
     """Rolling mean and sample sd of daily return, and a floor of mean - 2 sd."""
-    cols = {}
-    for n in periods:
-        cols[f"return_mean_{n}"] = full(F.avg, "daily_return", n)
-        cols[f"return_sd_{n}"] = full(F.stddev_samp, "daily_return", n)
-    df = df.withColumns(cols)
+    df = rolling(df, [(f"return_mean_{n}", "avg", "daily_return", n) for n in periods]
+                 + [(f"return_sd_{n}", "stddev_samp", "daily_return", n) for n in periods])
     return df.withColumns({f"return_floor_{n}": F.col(f"return_mean_{n}") - 2 * F.col(f"return_sd_{n}")
                            for n in periods})
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.windows import flag, full, lag
+from signalyard.functions.windows import flag, lag, rolling
 
 BUY_RULES = tuple(f"buy_{i}" for i in range(1, 8))
 SELL_RULES = tuple(f"sell_{i}" for i in range(1, 8))
@@ -30,7 +30,7 @@ def quality_gates(df: DataFrame) -> DataFrame:
     flow and revenue with their 4-reports-earlier values, ``market_cap_calc``
     (millions) and ``volume``.
     """
-    df = df.withColumn("volume_mean_90", full(F.avg, "volume", 90))
+    df = rolling(df, [("volume_mean_90", "avg", "volume", 90)])
     return df.withColumns({
         "eps_growing": flag((c("g_0_60") >= 0) & (c("g_60_120") > 0) & (c("g_120_180") > 0)),
         "eps_falling": flag((c("g_0_60") <= 0) & (c("g_60_120") < 0) & (c("g_120_180") < 0)),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import EMA_SPANS
-from signalyard.functions.windows import div, full, lag
+from signalyard.functions.windows import div, lag, rolling
 
 EMA_LAGS = (1, 5)
 COEF_LAGS = (3, 5, 10)
@@ -53,19 +53,12 @@ def ema_ratios(df: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
 
 def ema_zscore(df: DataFrame, spans: Sequence[int] = EMA_SPANS) -> DataFrame:
     """Distance of close from each EMA in units of the n-row sample sd of close."""
-    cols = {}
-    for n in spans:
-        cols[f"diff_{n}"] = F.col("close") - F.col(f"ema_{n}")
-        cols[f"close_sd_{n}"] = full(F.stddev_samp, "close", n)
-    df = df.withColumns(cols)
+    df = df.withColumns({f"diff_{n}": F.col("close") - F.col(f"ema_{n}") for n in spans})
+    df = rolling(df, [(f"close_sd_{n}", "stddev_samp", "close", n) for n in spans])
     df = df.withColumns({f"z_{n}": div(f"diff_{n}", f"close_sd_{n}") for n in spans})
-    cols = {}
-    for n in spans:
-        cols[f"z_{n}_lag_5"] = lag(f"z_{n}", 5)
-        cols[f"z_{n}_lag_10"] = lag(f"z_{n}", 10)
-        cols[f"z_{n}_min"] = full(F.min, f"z_{n}", n)
-        cols[f"z_{n}_max"] = full(F.max, f"z_{n}", n)
-    return df.withColumns(cols).drop(*[f"close_sd_{n}" for n in spans])
+    df = df.withColumns({f"z_{n}_lag_{k}": lag(f"z_{n}", k) for n in spans for k in (5, 10)})
+    df = rolling(df, [(f"z_{n}_{agg}", agg, f"z_{n}", n) for n in spans for agg in ("min", "max")])
+    return df.drop(*[f"close_sd_{n}" for n in spans])
 
 
 def rsi_lags(df: DataFrame, lags: Sequence[int] = RSI_LAGS, source: str = "rsi") -> DataFrame:
@@ -75,13 +68,9 @@ def rsi_lags(df: DataFrame, lags: Sequence[int] = RSI_LAGS, source: str = "rsi")
 
 def rsi_stats(df: DataFrame, periods: Sequence[int] = RSI_PERIODS) -> DataFrame:
     """Rolling mean, sd and min of RSI, the 35-row max, floors and 140-row bands."""
-    cols = {}
-    for n in periods:
-        cols[f"rsi_mean_{n}"] = full(F.avg, "rsi", n)
-        cols[f"rsi_sd_{n}"] = full(F.stddev_samp, "rsi", n)
-        cols[f"rsi_min_{n}"] = full(F.min, "rsi", n)
-    cols["rsi_max_35"] = full(F.max, "rsi", 35)
-    df = df.withColumns(cols)
+    df = rolling(df, [(f"rsi_{agg}_{n}", fn, "rsi", n) for n in periods
+                      for agg, fn in (("mean", "avg"), ("sd", "stddev_samp"), ("min", "min"))]
+                 + [("rsi_max_35", "max", "rsi", 35)])
     cols = {}
     for k in [k for k in (2, 4, 6) if k <= len(periods)]:
         mins = [F.col(f"rsi_min_{n}") for n in list(periods)[:k]]
@@ -116,26 +105,20 @@ def macd_lags_and_slopes(df: DataFrame) -> DataFrame:
 def macd_stats(df: DataFrame, periods: Sequence[int] = MACD_STAT_PERIODS) -> DataFrame:
     """Rolling sd and mean of the histogram, then a rolling mean of that sd and a
     rolling min of that mean."""
-    cols = {}
-    for n in periods:
-        cols[f"hist_sd_{n}"] = full(F.stddev_samp, "macd_hist", n)
-        cols[f"hist_mean_{n}"] = full(F.avg, "macd_hist", n)
-    df = df.withColumns(cols)
-    cols = {}
-    for n in periods:
-        cols[f"hist_sd_mean_{n}"] = full(F.avg, f"hist_sd_{n}", n)
-        cols[f"hist_mean_min_{n}"] = full(F.min, f"hist_mean_{n}", n)
-    return df.withColumns(cols)
+    df = rolling(df, [(f"hist_sd_{n}", "stddev_samp", "macd_hist", n) for n in periods]
+                 + [(f"hist_mean_{n}", "avg", "macd_hist", n) for n in periods])
+    return rolling(df, [(f"hist_sd_mean_{n}", "avg", f"hist_sd_{n}", n) for n in periods]
+                   + [(f"hist_mean_min_{n}", "min", f"hist_mean_{n}", n) for n in periods])
 
 
 def bollinger(df: DataFrame, n: int = 70, k: float = 2.0, std_mean: int = 100) -> DataFrame:
     """Bollinger bands with population sd, band width and distance of close to the bands."""
-    df = df.withColumns({"bb_mid": full(F.avg, "close", n), "_bb_sd": full(F.stddev_pop, "close", n)})
+    df = rolling(df, [("bb_mid", "avg", "close", n), ("_bb_sd", "stddev_pop", "close", n)])
     df = df.withColumns({"bb_upper": F.col("bb_mid") + k * F.col("_bb_sd"),
                          "bb_lower": F.col("bb_mid") - k * F.col("_bb_sd")})
     df = df.withColumn("bb_std", (F.col("bb_upper") - F.col("bb_mid")) / 2).drop("_bb_sd")
+    df = rolling(df, [(f"bb_std_mean_{std_mean}", "avg", "bb_std", std_mean)])
     df = df.withColumns({
-        f"bb_std_mean_{std_mean}": full(F.avg, "bb_std", std_mean),
         "d_lower": div(F.col("close") - F.col("bb_lower"), "bb_std"),
         "d_upper": div(F.col("close") - F.col("bb_upper"), "bb_std"),
     })

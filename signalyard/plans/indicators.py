@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import EMA_SPANS, indicator_pass
-from signalyard.functions.windows import flag, full, lag
+from signalyard.functions.windows import flag, lag, rolling
 from signalyard.operators import extra, flags, prices, trend
 from signalyard.sources.tables import Tables
 
@@ -231,10 +231,8 @@ def golden_cross_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def golden_cross_frame(spark: SparkSession, root: str) -> DataFrame:
     df = indicator_frame(spark, root, ema_spans=(50, 200), with_macd=False, columns=("close", "volume"))
-    df = df.withColumns({
-        "ratio_50_200": F.try_divide(F.col("ema_50"), F.col("ema_200")),
-        "volume_mean_90": full(F.avg, "volume", 90),
-    })
+    df = df.withColumn("ratio_50_200", F.try_divide(F.col("ema_50"), F.col("ema_200")))
+    df = rolling(df, [("volume_mean_90", "avg", "volume", 90)])
     df = trend.bollinger(df)
     df = prices.forward_returns(df, horizons=(21,), label_horizon=0)
     return df.withColumn("golden_cross", flag(

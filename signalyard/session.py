@@ -24,11 +24,17 @@ ENGINE_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "signalyard") -> SparkSession:
-    """Create or reuse a session with the engine's settings."""
+                  app_name: str = "signalyard", driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with the engine's settings.
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in local
+    mode it is the memory every task shares.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in ENGINE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

@@ -16,7 +16,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from signalyard.session import build_session
 
-    session = build_session("local[4]", 4, app_name="signalyard-tests")
+    session = build_session("local[4]", 4, app_name="signalyard-tests", driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="signalyard-tests-"))
