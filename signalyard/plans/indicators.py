@@ -59,7 +59,9 @@ def history_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def support_resistance(spark: SparkSession, root: str) -> DataFrame:
     bars = base_bars(spark, root, prices.OHLC)
-    return _pick(prices.support_resistance(bars), "min_", "max_")
+    return prices.support_resistance(bars).select(
+        "symbol", "date", *[f"{agg}_{f}_{k}" for f in prices.OHLC for k in prices.SUPPORT_OFFSETS
+                            for agg in ("min", "max")])
 
 
 def volume_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +80,9 @@ def compound_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def return_stats(spark: SparkSession, root: str) -> DataFrame:
     bars = base_bars(spark, root, ("close",))
-    return _pick(prices.return_stats(prices.daily_return(bars)), "return_mean_", "return_sd_", "return_floor_")
+    df = prices.return_stats(prices.daily_return(bars))
+    return df.select("symbol", "date", *[f"return_{s}_{n}" for n in prices.STAT_PERIODS for s in ("mean", "sd")],
+                     *[f"return_floor_{n}" for n in prices.STAT_PERIODS])
 
 
 def forward_returns(spark: SparkSession, root: str) -> DataFrame:
