@@ -124,14 +124,22 @@ def _tmp(kind: str, source: str, p: int) -> str:
     return f"__r_{kind}_{p}__{source}"
 
 
-def rolling(df, specs, keys: Sequence[str] = KEYS, order: str = ORDER):
+def rolling(df, specs, keys: Sequence[str] = KEYS, order: str = ORDER, skip_existing: bool = True):
     """Add trailing-window statistics: ``specs`` holds ``(name, agg, source, n)``.
 
     ``agg`` is one of avg, sum, stddev_samp, stddev_pop, count, min, max.  Like
     :func:`full`, a value is shown only when all ``n`` rows exist and hold a value
-    (``count`` is shown always).
+    (``count`` is shown always).  With ``skip_existing`` a spec whose output column
+    is already present is taken as computed: a pipeline can compute the statistics
+    of several families in one call, sharing the block passes, before the families
+    run.
     """
     specs = [tuple(s) for s in specs]
+    if skip_existing:
+        present = set(df.columns)
+        specs = [s for s in specs if s[0] not in present]
+    if not specs:
+        return df
     for _, agg, _, n in specs:
         if agg not in MOMENT_AGGS + EXTREME_AGGS or n < 1:
             raise ValueError(f"unsupported rolling statistic {agg!r} over {n}")

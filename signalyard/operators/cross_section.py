@@ -28,15 +28,26 @@ def without_benchmarks(df: DataFrame, benchmarks: DataFrame) -> DataFrame:
     return df.join(benchmarks.select("symbol"), "symbol", "left_anti")
 
 
-def liquidity_filter(df: DataFrame, benchmarks: DataFrame, q: float = 0.3) -> DataFrame:
+def liquidity_threshold(bars: DataFrame, benchmarks: DataFrame, q: float = 0.3) -> DataFrame:
     """Per date, the exact interpolated q-quantile of ``volume_traded`` over stocks
-    (index funds excluded) attached to every row; ``liquid`` is strictly above it."""
-    per_date = (without_benchmarks(df.select("symbol", "date", "volume_traded"), benchmarks)
-                .where(F.col("volume_traded").isNotNull())
-                .groupBy("date").agg(F.percentile("volume_traded", q).alias("q30")))
-    # One row per trading day: bounded by the calendar, not by the number of stocks.
+    (index funds excluded): one row per trading day."""
+    return (without_benchmarks(bars.select("symbol", "date", "volume_traded"), benchmarks)
+            .where(F.col("volume_traded").isNotNull())
+            .groupBy("date").agg(F.percentile("volume_traded", q).alias("q30")))
+
+
+def attach_liquidity(df: DataFrame, per_date: DataFrame, name: str = "liquid") -> DataFrame:
+    """Give every row its date's threshold and flag rows strictly above it.  The
+    threshold table has one row per trading day, a size bounded by the calendar."""
     return (df.join(F.broadcast(per_date), "date", "left")
-            .withColumn("liquid", flag(F.col("volume_traded") > F.col("q30"))))
+            .withColumn(name, flag(F.col("volume_traded") > F.col("q30"))))
+
+
+def liquidity_filter(df: DataFrame, benchmarks: DataFrame, q: float = 0.3) -> DataFrame:
+    """Per date, the exact interpolated q-quantile of ``volume_traded`` over stocks
+    (index funds excluded) attached to every row; ``liquid`` is strictly above it.
+    Pass a narrow frame: the threshold is computed from ``df`` itself."""
+    return attach_liquidity(df, liquidity_threshold(df, benchmarks, q))
 
 
 def benchmark_series(bars: DataFrame, symbol: str = "XMKT",

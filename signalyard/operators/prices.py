@@ -18,6 +18,18 @@ STAT_PERIODS = (30, 60, 90)
 FORWARD_HORIZONS = (1, 3, 5, 7, 14, 21, 30, 60, 90, 120)
 
 
+def first_round_specs() -> list[tuple]:
+    """Rolling statistics of volume, traded value and daily return, for one shared
+    :func:`signalyard.functions.windows.rolling` call (needs ``volume_traded`` and
+    ``daily_return``)."""
+    specs = [(f"traded_mean_{n}", "avg", "volume_traded", n) for n in VOLUME_PERIODS]
+    specs += [(f"volume_mean_{n}", "avg", "volume", n) for n in VOLUME_PERIODS]
+    specs += [(f"_returns_{n}", "count", "daily_return", n) for n in RETURN_PERIODS]
+    specs += [(f"return_mean_{n}", "avg", "daily_return", n) for n in STAT_PERIODS]
+    specs += [(f"return_sd_{n}", "stddev_samp", "daily_return", n) for n in STAT_PERIODS]
+    return specs
+
+
 def history_counts(bars: DataFrame) -> DataFrame:
     """Number of clean bars per symbol."""
     return bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))

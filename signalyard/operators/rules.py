@@ -30,7 +30,8 @@ def quality_gates(df: DataFrame) -> DataFrame:
     flow and revenue with their 4-reports-earlier values, ``market_cap_calc``
     (millions) and ``volume``.
     """
-    df = rolling(df, [("volume_mean_90", "avg", "volume", 90)])
+    if "volume_mean_90" not in df.columns:
+        df = quality_gates_volume(df)
     return df.withColumns({
         "eps_growing": flag((c("g_0_60") >= 0) & (c("g_60_120") > 0) & (c("g_120_180") > 0)),
         "eps_falling": flag((c("g_0_60") <= 0) & (c("g_60_120") < 0) & (c("g_120_180") < 0)),
@@ -41,6 +42,11 @@ def quality_gates(df: DataFrame) -> DataFrame:
     }).withColumn("gate", ~c("eps_falling") & c("good_fundamentals") & c("liquid") & c("large"))
 
 
+def quality_gates_volume(df: DataFrame) -> DataFrame:
+    """The 90-row mean volume the liquidity gate reads."""
+    return rolling(df, [("volume_mean_90", "avg", "volume", 90)])
+
+
 def rule_inputs(df: DataFrame) -> DataFrame:
     """Lags the rules read that the indicator families do not already provide."""
     return df.withColumns({

@@ -28,6 +28,21 @@ MACD_STAT_PERIODS = (35, 70, 140)
 BAND_LAGS = (1, 2, 3, 5, 10)
 
 
+def first_round_specs(ema_spans: Sequence[int] = EMA_SPANS, rsi_periods: Sequence[int] = RSI_PERIODS,
+                      macd_periods: Sequence[int] = MACD_STAT_PERIODS, band: int = 70) -> list[tuple]:
+    """Rolling statistics of the pass outputs and close that the trend families read
+    first; computing them in one :func:`rolling` call lets them share block passes."""
+    specs = [(f"rsi_{agg}_{n}", fn, "rsi", n) for n in rsi_periods
+             for agg, fn in (("mean", "avg"), ("sd", "stddev_samp"), ("min", "min"))]
+    if rsi_periods:
+        specs.append(("rsi_max_35", "max", "rsi", 35))
+    specs += [(f"hist_sd_{n}", "stddev_samp", "macd_hist", n) for n in macd_periods]
+    specs += [(f"hist_mean_{n}", "avg", "macd_hist", n) for n in macd_periods]
+    specs += [(f"close_sd_{n}", "stddev_samp", "close", n) for n in ema_spans]
+    specs += [("bb_mid", "avg", "close", band), ("_bb_sd", "stddev_pop", "close", band)]
+    return specs
+
+
 def ema_pairs(spans: Sequence[int] = EMA_SPANS) -> list[tuple[int, int]]:
     return list(combinations(sorted(spans), 2))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import indicator_pass
+from signalyard.functions.windows import rolling
 from signalyard.operators import cross_section as cs
 from signalyard.operators import flags, prices, rules, trend
 from signalyard.operators import fundamentals as fu
@@ -28,12 +29,18 @@ def rule_frame(spark: SparkSession, root: str, tables: Tables | None = None) ->
     bars = t.bars(["close", "volume"])
     daily = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))
     df = indicator_pass(daily, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=True)
+    # Rolling families first, while rows are narrow, in one shared call; lag families
+    # widen the rows afterwards.
+    df = rolling(df, trend.first_round_specs(ema_spans=(), rsi_periods=(35,), macd_periods=(35, 70))
+                 + [("volume_mean_90", "avg", "volume", 90)])
+    df = trend.rsi_stats(df, periods=(35,))
+    df = trend.macd_stats(df, periods=(35, 70))
+    df = trend.bollinger(df)
+    df = rules.quality_gates_volume(df)
     df = fu.valuation_ratios(fu.eps_momentum(df))
     df = trend.ema_ratios(df)
-    df = trend.rsi_stats(trend.rsi_lags(df), periods=(35,))
-    df = flags.rsi_level_cross(flags.rsi_mean_cross(df, periods=(35,)), levels=(80,))
-    df = trend.macd_stats(trend.macd_lags_and_slopes(df), periods=(35, 70))
-    df = trend.bollinger(df)
+    df = flags.rsi_level_cross(flags.rsi_mean_cross(trend.rsi_lags(df), periods=(35,)), levels=(80,))
+    df = trend.macd_lags_and_slopes(df)
     df = rules.rule_inputs(rules.quality_gates(df))
     return rules.sell_rules(rules.buy_rules(df))
 
@@ -81,14 +88,21 @@ def feature_frame(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     bars = t.bars(["open", "high", "low", "close", "volume"])
     df = indicator_pass(bars, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=True)
+    # Rolling families first, while rows are narrow, in one shared call; lag and flag
+    # families widen the rows afterwards.
+    df = prices.daily_return(df).withColumn("volume_traded", F.col("close") * F.col("volume") / F.lit(1e9))
+    df = rolling(df, prices.first_round_specs() + trend.first_round_specs())
     df = prices.volume_profile(df)
+    df = prices.return_stats(prices.compound_returns(df))
+    df = trend.rsi_stats(df)
+    df = trend.macd_stats(df)
+    df = trend.ema_zscore(df)
+    df = trend.bollinger(df)
     df = prices.price_lags(df)
-    df = prices.return_stats(prices.compound_returns(prices.daily_return(df)))
     df = prices.forward_returns(df)
-    df = trend.ema_zscore(trend.ema_ratios(trend.ema_slopes(df)))
-    df = trend.rsi_stats(trend.rsi_lags(df))
-    df = trend.macd_stats(trend.macd_lags_and_slopes(df))
-    df = trend.bollinger(df)
+    df = trend.ema_ratios(trend.ema_slopes(df))
+    df = trend.rsi_lags(df)
+    df = trend.macd_lags_and_slopes(df)
     df = cs.attach_benchmark(df, cs.benchmark_series(bars.select("symbol", "date", "close"), market.BENCHMARK))
     df = cs.beats_benchmark(df)
     df = flags.rsi_divergence(flags.rsi_band_cross(flags.rsi_mean_cross(flags.rsi_level_cross(df))))
@@ -100,8 +114,8 @@ def feature_frame(spark: SparkSession, root: str) -> DataFrame:
     df = df.join(funds.select("symbol", F.lit(True).alias("_fund")), "symbol", "left")
     df = df.withColumn("benchmark_trend", F.when(F.col("_fund"), F.coalesce(F.col("ema_50") > F.col("ema_100"),
                                                                           F.lit(False)))).drop("_fund")
-    df = cs.liquidity_filter(df, funds).withColumnRenamed("liquid", "liquid_q30")
-    return df
+    traded = bars.select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
+    return cs.attach_liquidity(df, cs.liquidity_threshold(traded, funds), name="liquid_q30")
 
 
 def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
