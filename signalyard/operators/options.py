@@ -60,8 +60,8 @@ def bracketing_expirations(strikes: DataFrame, candidates: DataFrame) -> DataFra
     ``d`` = floor((expiration at midnight - earnings time) / 1 day); the smallest
     positive and the largest negative ``d`` survive, 0 drops.
     """
-    seconds = (F.unix_timestamp(F.col("expiration").cast("timestamp_ntz"))
-               - F.unix_timestamp("earnings_date"))
+    # Whole seconds between two naive timestamps: plain arithmetic, no time zone.
+    seconds = F.timestamp_diff("SECOND", F.col("earnings_date"), F.col("expiration").cast("timestamp_ntz"))
     joined = strikes.join(candidates.select("symbol", "earnings_date", "stock_price"), "symbol")
     joined = joined.withColumn("d", F.floor(seconds / 86400).cast("int"))
     best = joined.groupBy("symbol").agg(F.min(F.when(F.col("d") > 0, F.col("d"))).alias("_pos"),

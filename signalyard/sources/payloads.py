@@ -66,9 +66,20 @@ def latest_payloads(payloads: DataFrame, feed: str) -> DataFrame:
     return latest_per_key(payloads.where(F.col("feed") == feed), ["key"], LATEST)
 
 
-def utc_naive(text: Column) -> Column:
+def epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def naive_utc_from_instant(instant: Column) -> Column:
+    """Naive UTC wall-clock time of an instant, whatever the session time zone: the
+    instant's microseconds since the epoch added to the naive epoch."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch_ntz())
+
+
+def utc_naive(text: Column, fmt: str | None = None) -> Column:
     """Parse an ISO-8601 instant with its offset and keep it as naive UTC."""
-    return F.to_timestamp(text).cast("timestamp_ntz")
+    instant = F.to_timestamp(text, fmt) if fmt else F.to_timestamp(text)
+    return naive_utc_from_instant(instant)
 
 
 def flatten_earnings(payloads: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def flatten_fundamentals(payloads: DataFrame) -> DataFrame:
                     F.explode(past).alias("epoch_ms", "fields"))
     rows = rows.select(
         "symbol", "fetched_at", "payload_id",
-        F.to_date(F.timestamp_millis(F.col("epoch_ms").cast("long"))).alias("quarter"),
+        F.to_date(F.timestamp_add("MILLISECOND", F.col("epoch_ms").cast("long"), epoch_ntz())).alias("quarter"),
         *[F.try_element_at("fields", F.lit(k))["value"].alias(col) for k, col in FUNDAMENTAL_KEYS.items()],
     ).where(F.col("quarter").isNotNull())
     metrics = list(FUNDAMENTAL_KEYS.values())
@@ -208,7 +219,7 @@ def flatten_orders(payloads: DataFrame) -> DataFrame:
         F.col("o.quantity").alias("order_quantity"), F.col("o.filledQuantity").alias("filled_quantity"),
         F.col("o.cancelable").alias("cancelable"), F.col("o.editable").alias("editable"),
         F.col("o.status").alias("status"),
-        F.to_timestamp("o.enteredTime", "yyyy-MM-dd'T'HH:mm:ssZ").cast("timestamp_ntz").alias("entered_time"),
+        utc_naive(F.col("o.enteredTime"), "yyyy-MM-dd'T'HH:mm:ssZ").alias("entered_time"),
         F.col("leg.instruction").alias("instruction"), F.col("leg.quantity").alias("leg_quantity"),
         F.col("leg.instrument.symbol").alias("symbol"), F.col("leg.instrument.assetType").alias("asset_type"))
 
