@@ -73,9 +73,9 @@ def earnings_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     return io.append_new_symbols(t.earnings(), incoming, t.read("stock_universe", ["symbol"]))
 
 
-def write_earnings_table(df: DataFrame, path: str) -> None:
-    """Write the combined earnings table, refusing a column-set change."""
-    io.load_table(df, path, replace=True)
+def write_earnings_table(df: DataFrame, path: str) -> str:
+    """Write the combined earnings table as a new version, refusing a column-set change."""
+    return io.load_table(df, path, replace=True)
 
 
 # Bar table upkeep -----------------------------------------------------------------------
@@ -84,9 +84,10 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).bars()
 
 
-def write_clean_bars(df: DataFrame, path: str) -> None:
-    """Replace the clean bar table; refuses (and names the columns) if the sets differ."""
-    io.load_table(df, path, replace=True)
+def write_clean_bars(df: DataFrame, path: str) -> str:
+    """Replace the clean bar table with a new version; refuses (and names the columns)
+    if the column sets differ."""
+    return io.load_table(df, path, replace=True)
 
 
 def bar_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +163,9 @@ def straddle_screen(spark: SparkSession, root: str, as_of: str = AS_OF_OPTIONS)
                       "stock_price", "earnings_date", "d")
 
 
-def write_straddle_screen(df: DataFrame, path: str) -> None:
-    io.write_csv(df, path)
+def write_straddle_screen(df: DataFrame, path: str) -> str:
+    """Write the screen as a new version of a headered CSV folder."""
+    return io.write_csv(df, path)
 
 
 # Reference SQL (DuckDB, over views named like the tables) -------------------------------

@@ -78,9 +78,11 @@ def daily_signal_table_from(t: Tables, first_day=None, last_day=None) -> DataFra
                       "earnings_difference", "previous_day_price")
 
 
-def write_signal_table(df: DataFrame, path: str) -> None:
-    """Write the signal table as Parquet, replacing the previous version."""
-    df.write.mode("overwrite").parquet(path)
+def write_signal_table(df: DataFrame, path: str) -> str:
+    """Write the signal table as the next version of the table at ``path``."""
+    from signalyard.sources.io import write_version
+
+    return write_version(df, path)
 
 
 def feature_frame(spark: SparkSession, root: str) -> DataFrame:

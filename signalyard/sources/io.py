@@ -19,42 +19,118 @@ class SchemaMismatch(ValueError):
                          f"data has {self.extra} that the target lacks")
 
 
-def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
-    try:
-        return spark.read.parquet(path).columns
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def load_table(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Append to (or replace) a Parquet table, only if the column sets match.
+# Tables are folders of versions: ``{path}/version=<n>`` holds one complete copy, marked
+# complete by Spark's ``_SUCCESS`` file.  Replacing writes the next version and readers
+# take the newest complete one, so nothing is ever deleted and a reader never sees a
+# half-written table.
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def complete_children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """(value, full path) of the sub-folders ``{prefix}=<value>`` that hold ``_SUCCESS``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            full = status.getPath().toString()
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(full + "/_SUCCESS")):
+                out.append((name.split("=", 1)[1], full))
+    return out
+
+
+def complete_children_nested(spark: SparkSession, path: str, outer: str, inner: str) -> list[tuple[str, str]]:
+    """(outer value, full path) of ``{outer}=<v>/{inner}=<w>`` folders holding ``_SUCCESS``."""
+    out = []
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return out
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(outer + "="):
+            for _, full in complete_children(spark, status.getPath().toString(), inner):
+                out.append((name.split("=", 1)[1], full))
+    return out
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    versions = complete_children(spark, path, "version")
+    return max(versions, key=lambda v: int(v[0]))[1] if versions else None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a versioned table."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(latest)
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    taken = []
+    if fs.exists(hpath):
+        taken = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
+                 if st.getPath().getName().startswith("version=")
+                 and st.getPath().getName().split("=", 1)[1].isdigit()]
+    return f"{path.rstrip('/')}/version={max(taken, default=0) + 1}"
+
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as the next version of the table at ``path`` and return its folder."""
+    target = _next_version(df.sparkSession, path)
+    writer = df.write.mode("errorifexists").format(fmt)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.save(target)
+    return target
+
+
+def load_table(df: DataFrame, path: str, replace: bool = False) -> str:
+    """Append to (or replace) a versioned Parquet table, only if the column sets match.
 
     On a mismatch nothing is written and :class:`SchemaMismatch` names the columns
-    each side lacks.  A missing table is created.
+    each side lacks.  A missing table is created.  Replacing writes a new version;
+    appending adds files to the newest version.  Returns the version folder written.
     """
-    existing = _existing_columns(df.sparkSession, path)
-    if existing is not None:
+    spark = df.sparkSession
+    latest = latest_version(spark, path)
+    if latest is not None:
+        existing = spark.read.parquet(latest).columns
         missing = set(existing) - set(df.columns)
         extra = set(df.columns) - set(existing)
         if missing or extra:
             raise SchemaMismatch(missing, extra)
         df = df.select(*existing)
-    df.write.mode("overwrite" if replace else "append").parquet(path)
+    if replace or latest is None:
+        return write_version(df, path)
+    df.write.mode("append").parquet(latest)
+    return latest
 
 
 def stage_table(spark: SparkSession, build, path: str, reuse: bool = True) -> DataFrame:
-    """Reuse a stage's saved output when asked and present; otherwise build and save it."""
-    if reuse and _existing_columns(spark, path) is not None:
-        return spark.read.parquet(path)
-    build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Reuse a stage's saved output when asked and present; otherwise build and save a
+    new version of it."""
+    if not (reuse and latest_version(spark, path) is not None):
+        write_version(build(), path)
+    return read_latest(spark, path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV folder; fields with commas are quoted."""
-    df.write.mode("overwrite").option("header", True).option("quoteAll", False).csv(path)
+def write_csv(df: DataFrame, path: str) -> str:
+    """A new version of a headered CSV folder; fields with commas are quoted."""
+    return write_version(df, path, fmt="csv", header=True)
 
 
 def stamp_rows(df: DataFrame, id_columns: Sequence[str], loaded_at: str | Column) -> DataFrame:

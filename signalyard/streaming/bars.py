@@ -4,23 +4,27 @@ Landed files are read with Structured Streaming (``trigger(availableNow=True)``
 for a catch-up run).  Each micro-batch is merged into a Parquet bar table
 partitioned by month: the batch's latest load per (symbol, date) is unioned
 with the stored rows of the months it touches, the greatest upload time wins,
-and only those months are rewritten (dynamic partition overwrite).
+and only those months are written again.
 
 Merging is "latest upload wins", so it is commutative and idempotent: a batch
 replayed after a stop, or the same rows split into other batches, produce the
 same table.  Progress lives in the stream's checkpoint; the symbols whose bars
-changed are written per batch id for downstream refreshes.
+changed are written per batch id for downstream refreshes.  Each batch writes its
+months into a folder of its own and readers take the newest batch per month, so
+the table is never rewritten in place and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.session import checkpoint_dir
+from signalyard.sources import io
 from signalyard.sources.tables import BAR_VALUES, CLEAN_BAR_COLUMNS, SCHEMAS, null_if_nan
 
 log = logging.getLogger(__name__)
@@ -38,19 +42,55 @@ def latest_loads(rows: DataFrame) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return bool(complete_attempts(spark, path))
+
+
+def complete_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """Per batch id, one complete attempt folder of a batch-versioned table.
+
+    Each micro-batch writes ``{table}/batch=<id>/attempt=<uuid>/...``; an attempt is
+    complete once Spark has written its ``_SUCCESS`` file.  Nothing is ever deleted:
+    an interrupted attempt is simply never read.
+    """
+    out: dict[int, str] = {}
+    for value, path in io.complete_children_nested(spark, table, "batch", "attempt"):
+        out.setdefault(int(value), path)
+    return out
+
+
+def read_latest_partitions(spark: SparkSession, table: str, partition: str,
+                           before: int | None = None) -> DataFrame | None:
+    """Rows of the newest batch that wrote each partition value (optionally only
+    batches before ``before``)."""
+    attempts = {b: p for b, p in complete_attempts(spark, table).items() if before is None or b < before}
+    if not attempts:
+        return None
+    rows = None
+    for batch_id, path in sorted(attempts.items()):
+        part = spark.read.parquet(path).withColumn("_batch", F.lit(batch_id))
+        rows = part if rows is None else rows.unionByName(part)
+    newest = rows.groupBy(partition).agg(F.max("_batch").alias("_batch"))
+    return rows.join(newest, [partition, "_batch"], "left_semi").drop("_batch")
+
+
+def _write_attempt(df: DataFrame, table: str, batch_id: int, partition: str | None) -> None:
+    target = f"{table.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(target)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_path: str, changes_path: str) -> None:
     """Merge one micro-batch of landed rows into the bar table (idempotent)."""
     spark = batch.sparkSession
+    if batch_id in complete_attempts(spark, table_path) and batch_id in complete_attempts(spark, changes_path):
+        return  # Replayed after a stop: this batch's output is already complete.
     incoming = latest_loads(batch)
     months = incoming.select("month").distinct()
-    if _table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select(*STORED_COLUMNS).join(months, "month", "left_semi")
+    stored = read_latest_partitions(spark, table_path, "month", before=batch_id)
+    if stored is not None:
+        stored = stored.select(*STORED_COLUMNS).join(months, "month", "left_semi")
         both = stored.withColumn("_stored", F.lit(1)).unionByName(incoming.withColumn("_stored", F.lit(0)))
     else:
         both = incoming.withColumn("_stored", F.lit(0))
@@ -59,11 +99,16 @@ def merge_batch(batch: DataFrame, batch_id: int, table_path: str, changes_path:
         F.max_by(F.struct(*BAR_VALUES, "upload_datetime", "month", "_stored"),
                  F.struct("upload_datetime", "_stored")).alias("r"))
     merged = merged.select("symbol", "date", "r.*")
-    changed = merged.where(F.col("_stored") == 0).select("symbol").distinct()
-    (changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .parquet(f"{changes_path}/batch_id={batch_id}"))
-    (merged.select(*STORED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table_path))
+    if batch_id not in complete_attempts(spark, changes_path):
+        changed = merged.where(F.col("_stored") == 0).select("symbol").distinct()
+        _write_attempt(changed.withColumn("batch_id", F.lit(batch_id)), changes_path, batch_id, None)
+    if batch_id not in complete_attempts(spark, table_path):
+        _write_attempt(merged.select(*STORED_COLUMNS), table_path, batch_id, "month")
+
+
+def read_changes(spark: SparkSession, changes_path: str, batch_id: int) -> DataFrame:
+    """Symbols whose bars changed in one batch."""
+    return spark.read.parquet(complete_attempts(spark, changes_path)[batch_id]).select("symbol", "batch_id")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -94,17 +139,13 @@ def run_bar_upsert(spark: SparkSession, landing_dir: str, table_path: str, check
 
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CLEAN_BAR_COLUMNS)
+    """The current bar table: per month, the rows of the newest batch that wrote it."""
+    return read_latest_partitions(spark, table_path, "month").select(*CLEAN_BAR_COLUMNS)
 
 
 def bar_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's landed bar files into a fresh bar table and return it."""
-    work = work_folder(spark, f"bar_stream_upsert-{_stamp()}")
+    work = work_folder(spark, f"bar_stream_upsert-{uuid.uuid4().hex[:12]}")
     run_bar_upsert(spark, root, f"{work}/bars", f"{work}/checkpoint", f"{work}/changes")
     return read_bar_table(spark, f"{work}/bars")
 
-
-def _stamp() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:12]

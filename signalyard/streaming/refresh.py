@@ -3,7 +3,8 @@
 Each micro-batch first merges into the bar table (see
 :mod:`signalyard.streaming.bars`).  The symbols whose bars changed are then
 recomputed over their whole history, and the signal table's symbol buckets
-that hold them are replaced (dynamic partition overwrite).  Every bucket is
+that hold them are written again by that batch (readers take the newest batch
+per bucket; nothing is deleted).  Every bucket is
 rebuilt from the bar table as it stands, so a replayed batch gives the same
 table and the result equals a batch run of the signal job on the same bars.
 The calendar spine spans the whole panel, so a batch that moves the panel's
@@ -12,12 +13,15 @@ first or last date rebuilds every bucket.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.plans import signals
 from signalyard.sources.tables import SCHEMAS, Tables
-from signalyard.streaming.bars import _stamp, _table_exists, merge_batch, read_bar_table, work_folder
+from signalyard.streaming.bars import (_write_attempt, complete_attempts, merge_batch, read_changes,
+                                       read_latest_partitions, work_folder)
 
 BUCKETS = 16
 
@@ -29,22 +33,27 @@ def bucket_of(symbol: F.Column, buckets: int = BUCKETS) -> F.Column:
 def refresh_batch(batch: DataFrame, batch_id: int, root: str, work: str, buckets: int = BUCKETS) -> None:
     spark = batch.sparkSession
     bars_path, changes_path, signals_path = f"{work}/bars", f"{work}/changes", f"{work}/signals"
+    if batch_id in complete_attempts(spark, signals_path):
+        return  # Replayed after a stop: this batch's signals are already complete.
     before = None
-    if _table_exists(spark, bars_path):
-        before = read_bar_table(spark, bars_path).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    prior = read_latest_partitions(spark, bars_path, "month", before=batch_id)
+    if prior is not None:
+        before = prior.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     merge_batch(batch, batch_id, bars_path, changes_path)
-    bars = read_bar_table(spark, bars_path)
+    bars = read_latest_partitions(spark, bars_path, "month").select("symbol", "date", "open", "high", "low",
+                                                                     "close", "adjclose", "volume", "dividends",
+                                                                     "splits")
     span = bars.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    changed = spark.read.parquet(f"{changes_path}/batch_id={batch_id}").select("symbol")
-    if before is None or before != span or not _table_exists(spark, signals_path):
+    changed = read_changes(spark, changes_path, batch_id).select("symbol")
+    signals_exist = bool(read_latest_partitions(spark, signals_path, "bucket", before=batch_id) is not None)
+    if before is None or before != span or not signals_exist:
         touched = bars.select(bucket_of(F.col("symbol"), buckets).alias("bucket")).distinct()
     else:
         touched = changed.select(bucket_of(F.col("symbol"), buckets).alias("bucket")).distinct()
     subset = (bars.withColumn("bucket", bucket_of(F.col("symbol"), buckets))
               .join(touched, "bucket", "left_semi").drop("bucket"))
     table = signals.daily_signal_table_from(Tables(spark, root, bars=subset), span["lo"], span["hi"])
-    (table.withColumn("bucket", bucket_of(F.col("symbol"), buckets)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(signals_path))
+    _write_attempt(table.withColumn("bucket", bucket_of(F.col("symbol"), buckets)), signals_path, batch_id, "bucket")
 
 
 def run_signal_refresh(spark: SparkSession, root: str, landing_dir: str, work: str,
@@ -59,11 +68,12 @@ def run_signal_refresh(spark: SparkSession, root: str, landing_dir: str, work: s
 
 
 def read_signal_table(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/signals").drop("bucket")
+    """The current signal table: per symbol bucket, the rows of the newest batch."""
+    return read_latest_partitions(spark, f"{work}/signals", "bucket").drop("bucket")
 
 
 def signal_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's landed bars into a fresh signal table and return it."""
-    work = work_folder(spark, f"signal_refresh_stream-{_stamp()}")
+    work = work_folder(spark, f"signal_refresh_stream-{uuid.uuid4().hex[:12]}")
     run_signal_refresh(spark, root, root, work)
     return read_signal_table(spark, work)

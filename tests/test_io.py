@@ -13,16 +13,18 @@ from signalyard.sources import io
 def test_load_refuses_a_changed_column_set(spark, scratch):
     path = os.path.join(scratch, "t")
     base = spark.createDataFrame([("ABCDE", 1.0)], "symbol string, close double")
+    first = io.load_table(base, path)
     io.load_table(base, path)
-    io.load_table(base, path)
-    assert spark.read.parquet(path).count() == 2
+    assert io.read_latest(spark, path).count() == 2
     io.load_table(base, path, replace=True)
-    assert spark.read.parquet(path).count() == 1
+    assert io.read_latest(spark, path).count() == 1
+    # Replacing writes a new version; the old one stays readable.
+    assert spark.read.parquet(first).count() == 2
     changed = spark.createDataFrame([("ABCDE", 1.0)], "symbol string, open double")
     with pytest.raises(io.SchemaMismatch) as err:
         io.load_table(changed, path, replace=True)
     assert err.value.missing == ["close"] and err.value.extra == ["open"]
-    assert spark.read.parquet(path).count() == 1
+    assert io.read_latest(spark, path).count() == 1
 
 
 def test_stamp_rows_is_deterministic_and_separated(spark):
@@ -35,8 +37,8 @@ def test_stamp_rows_is_deterministic_and_separated(spark):
 def test_csv_round_trip_keeps_commas(spark, scratch):
     path = os.path.join(scratch, "screen")
     df = spark.createDataFrame([("ABCDE", "Ember, Labs", 1.5)], "symbol string, description string, price double")
-    io.write_csv(df, path)
-    back = spark.read.schema(df.schema).option("header", True).csv(path).collect()
+    folder = io.write_csv(df, path)
+    back = spark.read.schema(df.schema).option("header", True).csv(folder).collect()
     assert back[0].description == "Ember, Labs" and back[0].price == 1.5
 
 

@@ -34,8 +34,7 @@ def test_stream_equals_batch_for_any_split(spark, sf0001, scratch):
                           os.path.join(run, "checkpoint"), os.path.join(run, "changes"), max_files=1)
         got = bs.read_bar_table(spark, os.path.join(run, "bars")).toPandas()
         assert_frames_match(got, want, ["symbol", "date"])
-        changes = spark.read.parquet(os.path.join(run, "changes"))
-        assert changes.select("batch_id").distinct().count() == parts
+        assert sorted(bs.complete_attempts(spark, os.path.join(run, "changes"))) == list(range(parts))
     # Restarting over the same landing folder finds nothing new and leaves the table as it was.
     bs.run_bar_upsert(spark, os.path.join(run, "landing"), os.path.join(run, "bars"),
                       os.path.join(run, "checkpoint"), os.path.join(run, "changes"), max_files=1)
@@ -59,7 +58,7 @@ def test_replayed_batch_and_late_older_load(spark, scratch):
     bs.merge_batch(late_old, 1, table, changes)
     rows = bs.read_bar_table(spark, table).collect()
     assert len(rows) == 1 and rows[0].close == 10.0 and rows[0].open == 1.0
-    assert spark.read.parquet(f"{changes}/batch_id=1").count() == 0
+    assert bs.read_changes(spark, changes, 1).count() == 0
 
 
 def test_signal_refresh_equals_batch_job(spark, sf0001, scratch):
