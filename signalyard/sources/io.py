@@ -224,3 +224,29 @@ def append_new_symbols(existing: DataFrame, incoming: DataFrame, universe: DataF
     cols = ["symbol", "earnings_date", "eps_estimate", "eps_actual", "eps_surprise"]
     return (existing.select(*cols, F.lit("stored").alias("source"))
             .unionByName(new.select(*cols, F.lit("incoming").alias("source"))))
+
+
+# Catalog types (as declared in a table catalog) and the Spark type each becomes.
+CATALOG_TYPES = {"integer": "int", "string": "string", "date": "date", "float": "double",
+                 "datetime": "timestamp_ntz"}
+
+
+class TableExists(ValueError):
+    """Raised when a table already exists and replacing it was not asked for."""
+
+
+def table_from_catalog(spark: SparkSession, catalog: DataFrame, name: str, path: str,
+                       replace: bool = False) -> str:
+    """Create an empty typed table from the catalog rows of ``name``.
+
+    ``catalog`` has ``table_name, column_name, data_type`` (one row per column, in
+    order).  An unknown name, or an existing table without ``replace``, is refused.
+    The catalog of one table is column metadata, so it is read on the driver.
+    """
+    rows = catalog.where(F.col("table_name") == name).select("column_name", "data_type").collect()
+    if not rows:
+        raise KeyError(f"table {name!r} is not in the catalog")
+    if latest_version(spark, path) is not None and not replace:
+        raise TableExists(f"{path} already holds table {name!r}")
+    ddl = ", ".join(f"`{r.column_name}` {CATALOG_TYPES[r.data_type.strip().lower()]}" for r in rows)
+    return write_version(spark.createDataFrame([], ddl), path)

@@ -101,6 +101,12 @@ def clean_bars(raw: DataFrame, values: list[str] | None = None) -> DataFrame:
     return latest.select("symbol", "date", *[null_if_nan(F.col(f"bar.{c}")).alias(c) for c in cols])
 
 
+def ingest_bars(raw: DataFrame, universe: DataFrame, start: str = "2016-01-01") -> DataFrame:
+    """Typed clean bars of universe symbols from ``start`` on, ready for a replacing load."""
+    bars = clean_bars(raw.where(F.col("date") >= F.lit(start).cast("date")))
+    return bars.join(universe.select("symbol").distinct(), "symbol", "left_semi")
+
+
 _CAP_PATTERN = r"^\s*([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*([TBM])\s*$"
 
 

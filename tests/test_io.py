@@ -62,3 +62,35 @@ def test_last_business_day(spark):
     for as_of, want in days.items():
         got = spark.range(1).select(io.last_business_day(as_of).alias("d")).first().d
         assert str(got) == want
+
+
+def test_table_from_catalog(spark, scratch):
+    # A made-up catalog of two tables.
+    catalog = spark.createDataFrame(
+        [("bars", "symbol", "string"), ("bars", "date", "date"), ("bars", "close", "float"),
+         ("bars", "upload_datetime", "datetime"), ("universe", "symbol", "string")],
+        "table_name string, column_name string, data_type string")
+    path = os.path.join(scratch, "bars")
+    folder = io.table_from_catalog(spark, catalog, "bars", path)
+    made = spark.read.parquet(folder)
+    assert made.count() == 0
+    assert [(f.name, f.dataType.simpleString()) for f in made.schema.fields] == [
+        ("symbol", "string"), ("date", "date"), ("close", "double"), ("upload_datetime", "timestamp_ntz")]
+    with pytest.raises(io.TableExists):
+        io.table_from_catalog(spark, catalog, "bars", path)
+    io.table_from_catalog(spark, catalog, "bars", path, replace=True)
+    with pytest.raises(KeyError):
+        io.table_from_catalog(spark, catalog, "orders", os.path.join(scratch, "orders"))
+
+
+def test_ingest_bars_keeps_universe_symbols_from_start(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from signalyard.sources.tables import Tables, ingest_bars
+
+    t = Tables(spark, sf0001)
+    universe = t.read("stock_universe", ["symbol"])
+    out = ingest_bars(t.raw_bars(), universe, start="2024-01-01")
+    assert out.where(F.col("date") < "2024-01-01").count() == 0
+    assert out.join(universe, "symbol", "left_anti").count() == 0
+    assert out.count() == out.select("symbol", "date").distinct().count() > 0
