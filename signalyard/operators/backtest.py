@@ -111,62 +111,72 @@ def strategy_candidates(seeds: Sequence[tuple[str, str]], flags: DataFrame) -> D
             .distinct())
 
 
-def flag_events(df: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
-    """Long table of fired flags: (symbol, date, close, flag) for every true flag, plus
-    ``always`` on every row."""
+def fired_flags_per_row(df: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
+    """(symbol, date, close, fired): the names of the true flags on each row, plus
+    ``always``.  The names are exploded and gathered again per row: the aggregate
+    also keeps the optimizer from copying the wide flag expression into every
+    place that reads it."""
     names = list(flag_columns)
     fired = F.filter(F.array(*[F.when(F.col(f), F.lit(f)) for f in names] + [F.lit(ALWAYS)]),
                      lambda x: x.isNotNull())
-    return df.select("symbol", "date", "close", F.explode(fired).alias("flag"))
+    events = df.select("symbol", "date", "close", F.explode(fired).alias("flag"))
+    return events.groupBy("symbol", "date", "close").agg(F.collect_set("flag").alias("fired"))
 
 
-def set_events(events: DataFrame, sets: DataFrame) -> DataFrame:
+def set_events(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows on which every flag of a two-flag set fired, per set id.
 
-    ``sets`` has ``set_id`` and a sorted two-element ``flags`` array.  Each set is
-    matched on its first non-``always`` flag and checked for the other one in the
-    row's fired list, so the ever-true flag never becomes a hot join key.
+    ``rows`` comes from :func:`fired_flags_per_row`; ``sets`` has ``set_id`` and a
+    sorted two-element ``flags`` array.  Each set is matched on its first
+    non-``always`` flag and checked for the other one in the row's fired list, so the
+    ever-true flag never becomes a hot join key.
     """
-    s = sets.select("set_id", "flags",
+    s = sets.select("set_id",
                     F.when(F.col("flags")[0] == ALWAYS, F.col("flags")[1]).otherwise(F.col("flags")[0]).alias("key"),
                     F.when(F.col("flags")[0] == ALWAYS, F.lit(ALWAYS)).otherwise(F.col("flags")[1]).alias("other"))
-    per_row = (events.groupBy("symbol", "date", "close")
-               .agg(F.collect_set("flag").alias("fired")))
-    keyed = per_row.select("symbol", "date", "close", "fired", F.explode("fired").alias("key"))
+    keyed = rows.select("symbol", "date", "close", "fired", F.explode("fired").alias("key"))
     return (keyed.join(s, "key")
             .where(F.array_contains("fired", F.col("other")))
             .select("set_id", "symbol", "date", "close"))
 
 
 def strategy_search(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
-    """Match trades and score them for every candidate (buy set, sell set) in one job."""
+    """Match trades and score them for every candidate (buy set, sell set) in one job.
+
+    Buy and sell events of each candidate are stacked and ordered by date, newest
+    first and buys before sells on the same day, so one window per (candidate,
+    symbol) finds each buy's first strictly later sell.
+    """
     cands = candidates.select("buy", "sell").distinct().withColumn("cand_id", F.xxhash64("buy", "sell"))
     sets = (cands.select(F.col("buy").alias("flags")).unionByName(cands.select(F.col("sell").alias("flags")))
             .distinct().withColumn("set_id", F.xxhash64("flags")))
-    events = set_events(flag_events(df, flag_columns), sets)
+    events = set_events(fired_flags_per_row(df, flag_columns), sets)
     buys = (cands.select("cand_id", F.xxhash64("buy").alias("set_id"))
             .join(events, "set_id").select("cand_id", "symbol", "date", "close",
                                             F.lit(True).alias("_buy"), F.lit(False).alias("_sell")))
     sells = (cands.select("cand_id", F.xxhash64("sell").alias("set_id"))
              .join(events, "set_id").select("cand_id", "symbol", "date", "close",
                                              F.lit(False).alias("_buy"), F.lit(True).alias("_sell")))
-    rows = (buys.unionByName(sells).groupBy("cand_id", "symbol", "date")
-            .agg(F.first("close").alias("close"), F.max("_buy").alias("_buy"), F.max("_sell").alias("_sell")))
-    rows = rows.withColumn("_next", _next_sell(["cand_id", "symbol"]))
+    rows = buys.unionByName(sells)
+    later = (Window.partitionBy("cand_id", "symbol").orderBy(F.col("date").desc(), F.col("_buy").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_next", F.last(F.when(F.col("_sell"), F.struct(
+        F.col("date").alias("sell_date"), F.col("close").alias("sell_price"))), ignorenulls=True).over(later))
     trades = rows.select("cand_id", "_buy", "_sell",
                          F.when(F.col("_buy") & F.col("_next").isNotNull(),
                                 div("_next.sell_price", "close") - 1).alias("gain"),
                          (F.col("_buy") & F.col("_next").isNotNull()).alias("_trade"))
     g = F.when(F.col("_trade"), F.col("gain"))
-    win = F.when(F.col("_trade") & (F.col("gain") > 0), F.col("gain"))
-    loss = F.when(F.col("_trade") & ~(F.col("gain") > 0), F.col("gain"))
+    won = F.col("_trade") & F.coalesce(F.col("gain") > 0, F.lit(False))
+    lost = F.col("_trade") & ~F.coalesce(F.col("gain") > 0, F.lit(False))
     stats = trades.groupBy("cand_id").agg(
         F.count_if("_buy").alias("no_buys"), F.count_if("_sell").alias("no_sells"),
-        F.count_if(F.col("_trade") & (F.col("gain") > 0)).alias("winners"),
-        F.count_if(F.col("_trade") & ~F.coalesce(F.col("gain") > 0, F.lit(False))).alias("losers"),
+        F.count_if(won).alias("winners"), F.count_if(lost).alias("losers"),
         F.avg(g).alias("gain_mean"), F.stddev_samp(g).alias("gain_std"),
-        F.avg(win).alias("gain_winner_mean"), F.stddev_samp(win).alias("gain_winner_std"),
-        F.avg(loss).alias("gain_loss_mean"), F.stddev_samp(loss).alias("gain_loss_std"))
+        F.avg(F.when(won, F.col("gain"))).alias("gain_winner_mean"),
+        F.stddev_samp(F.when(won, F.col("gain"))).alias("gain_winner_std"),
+        F.avg(F.when(lost, F.col("gain"))).alias("gain_loss_mean"),
+        F.stddev_samp(F.when(lost, F.col("gain"))).alias("gain_loss_std"))
     stats = stats.where((F.col("no_buys") > 0) & (F.col("no_sells") > 0))
     return cands.join(stats, "cand_id").select("buy", "sell", *STAT_COLUMNS)
 
