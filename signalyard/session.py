@@ -8,6 +8,8 @@ broad-market fund dominates the option chain).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 ENGINE_CONF = {
@@ -52,11 +54,19 @@ def apply_engine_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    jsc = spark.sparkContext._jsc
-    opt = jsc.sc().getCheckpointDir()
-    if opt.isDefined():
-        return opt.get()
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return value or None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that every executor can read.
+
+    A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session
+    without one gets a fresh local folder; a cluster without one is an error, since
+    executors would each write to their own disk.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = context.getConf().get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local["):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="signalyard-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()

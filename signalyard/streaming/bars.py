@@ -16,18 +16,15 @@ the table is never rewritten in place and nothing is deleted.
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.session import checkpoint_dir
+from signalyard.session import shared_folder
 from signalyard.sources import io
 from signalyard.sources.tables import BAR_VALUES, CLEAN_BAR_COLUMNS, SCHEMAS, null_if_nan
 
-log = logging.getLogger(__name__)
 
 STORED_COLUMNS = [*CLEAN_BAR_COLUMNS, "upload_datetime", "month"]
 
@@ -112,18 +109,8 @@ def read_changes(spark: SparkSession, changes_path: str, batch_id: int) -> DataF
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A folder for stream state under the session's checkpoint directory.
-
-    A cluster names a shared ``spark.checkpoint.dir``; only when none is set (a
-    single-machine run) is a fresh local folder created and registered.
-    """
-    base = checkpoint_dir(spark)
-    if base is None:
-        base = tempfile.mkdtemp(prefix="signalyard-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s (single-machine runs only)", base)
-        spark.sparkContext.setCheckpointDir(base)
-        base = checkpoint_dir(spark) or base
-    return f"{base.rstrip('/')}/{name}"
+    """A folder for stream state under the session's shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}"
 
 
 def run_bar_upsert(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
