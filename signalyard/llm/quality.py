@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from signalyard.llm.tables import cut_lineage, row_key
 
 FEATURES = 2048
-# Per labeller: the measure, and the bounds beyond which it votes bad and good.
+# Per labeller: votes bad from the first bound up, good up to the second, else not at all.
+# Six can only tell that a text is bad, the last only that it is good: when the text stays
+# far from all their bounds. Silence is no evidence.
 LABELLERS = {
-    "symbols": (0.15, 0.06), "capitals": (0.5, 0.2), "repeats": (0.2, 0.03), "bare_symbols": (0.1, 0.01),
-    "noise_endings": (0.3, 0.05), "few_short_words": (0.9, 0.8), "brevity": (0.2, 0.02),
+    "symbols": (0.07, None), "capitals": (0.5, None), "repeats": (0.15, None), "bare_symbols": (0.08, None),
+    "noise_endings": (0.3, None), "stale_pairs": (0.5, None), "plainness": (None, 0.5),
 }
-_STOPS = b".,;:!?\"')"
+# A labeller is taken to be right this often until the texts say otherwise; the belief
+# weighs as much as this many texts.
+_ACCURACY, _BELIEF = 0.9, 100.0
 
 
 def measures(text: bytes) -> list[float]:
@@ -34,15 +38,15 @@ def measures(text: bytes) -> list[float]:
     words = text.split()
     n = max(len(words), 1)
     kinds = np.bincount(_KINDS[data], minlength=4)
-    return [
+    found = [
         kinds[3] / max(len(data), 1),
         kinds[1] / max(kinds[1] + kinds[2], 1),
         sum(map(bytes.__eq__, words, words[1:])) / n,
         sum(len(word) == 1 and word in b"|*#&%$=+~<>/\\-_" for word in words) / n,
         sum(word[-2:-1] in _SYMBOLS and word[-1:] in _SYMBOLS for word in words if len(word) > 2) / n,
-        1 - sum(len(word) <= 4 for word in words) / n,
-        1 / n,
+        1 - len(set(zip(words, words[1:], strict=False))) / max(len(words) - 1, 1) if len(words) > 1 else 0.0,
     ]
+    return [*found, max(value / bad for value, (bad, _) in zip(found, LABELLERS.values(), strict=False))]
 
 
 # 1 capital, 2 small letter, 3 symbol, 0 the rest (digits, white space, stops, non-ASCII bytes).
@@ -55,30 +59,32 @@ def votes(found: list[float]) -> int:
     """The votes as one number in base 3: 0 bad, 1 good, 2 none."""
     code = 0
     for value, (bad, good) in zip(found, LABELLERS.values(), strict=True):
-        code = 3 * code + (0 if value >= bad else 1 if value <= good else 2)
+        vote = 0 if bad is not None and value >= bad else 1 if good is not None and value <= good else 2
+        code = 3 * code + vote
     return code
 
 
-def label_posteriors(patterns: dict[int, int], rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """P(good) of every vote pattern, and each labeller's accuracy on good and bad texts."""
+def label_posteriors(patterns: dict[int, int], rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """P(good) of every vote pattern, and how often each labeller is right when it speaks.
+
+    Expectation: the votes' accuracies give each pattern's posterior. Maximisation: the
+    posteriors give the accuracies and the share of good texts. ``patterns`` holds how many
+    texts have each pattern.
+    """
     size = len(LABELLERS)
     codes = np.arange(3**size)
     table = np.stack([codes // 3**(size - 1 - i) % 3 for i in range(size)], axis=1)
     counts = np.zeros(len(codes))
     counts[list(patterns)] = list(patterns.values())
-    good = np.where((table == 0).any(axis=1), 0.2, 0.9)
+    accuracy, share = np.full(size, _ACCURACY), 0.5
     for _ in range(rounds):
-        weights = np.stack([counts * (1 - good), counts * good])
-        share = (weights.sum(axis=1) + 1) / (counts.sum() + 2)
-        score = np.log(share)[:, None] + np.zeros((2, len(codes)))
-        accuracy = np.zeros((size, 2))
-        for i in range(size):
-            # A labeller speaks with one rate and errs with another, in each class.
-            chance = np.stack([weights[:, table[:, i] == vote].sum(axis=1) for vote in range(3)], axis=1) + 0.5
-            chance /= chance.sum(axis=1, keepdims=True)
-            score += np.log(chance)[:, table[:, i]]
-            accuracy[i] = chance[1, 1] / chance[1, :2].sum(), chance[0, 0] / chance[0, :2].sum()
-        good = 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
+        odds = np.log(accuracy / (1 - accuracy))
+        good = 1 / (1 + np.exp(-(np.log(share / (1 - share)) + ((table == 1) * odds - (table == 0) * odds).sum(axis=1))))
+        right = np.where(table == 1, good[:, None], np.where(table == 0, 1 - good[:, None], 0))
+        spoken = counts @ (table < 2)
+        accuracy = (counts @ right + _ACCURACY * _BELIEF) / (spoken + _BELIEF)
+        accuracy = np.clip(accuracy, 0.55, 0.99)
+        share = (counts @ good + 1) / (counts.sum() + 2)
     return good, accuracy
 
 
@@ -89,7 +95,7 @@ def features(text: bytes, found: list[float]) -> np.ndarray:
     vector = np.sqrt(np.bincount(grams % FEATURES, minlength=FEATURES))
     vector /= max(np.linalg.norm(vector), 1e-9)
     for name, value in zip(LABELLERS, found, strict=True):
-        vector[zlib.crc32(f"{name} {int(10 * value)}".encode()) % FEATURES] += 0.5
+        vector[zlib.crc32(f"{name} {min(int(10 * value), 20)}".encode()) % FEATURES] += 0.5
     return vector.astype(np.float32)
 
 
