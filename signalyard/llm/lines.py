@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.llm.tables import row_key
+from signalyard.llm.tables import cut_lineage, possibly_in, row_key
 
 
 def _half_keys(line: Column) -> Column:
@@ -44,23 +44,22 @@ def _variants(lines: DataFrame) -> DataFrame:
                        F.bit_xor("moved").over(Window.partitionBy("id")).alias("all_shifted"))
     without = (F.col("head").bitwiseXOR(F.col("here"))
                .bitwiseXOR(F.col("all_shifted")).bitwiseXOR(F.col("shifted")))
-    return sums.select("id", F.col("i").alias("cut"), without.alias("key"))
-
-
-def _whole_keys(lines: DataFrame) -> DataFrame:
-    """``id, key`` of each line as it is, in the same form as its variants' keys."""
     hashes = F.transform(F.split("line", ""), lambda char, i: F.xxhash64(char, i))
-    return lines.select("id", F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)).alias("key"))
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    return (sums.select("id", F.col("i").alias("cut"), without.alias("key"))
+            .union(lines.select("id", F.lit(-1), whole)))
 
 
 def _matches(lines: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of line ids whose variants are equal: candidates for one edit."""
-    variants = _variants(lines)
-    longer = variants.join(_whole_keys(lines).withColumnRenamed("id", "other"), "key").select("id", "other")
+    """Pairs ``a, b`` of line ids with equal variants: candidates for one edit."""
+    alike = Window.partitionBy("key")  # no more lines than one text has neighbours one character longer
+    shared = cut_lineage(_variants(lines).withColumn("low", F.min("id").over(alike))
+                         .withColumn("high", F.max("id").over(alike)).where("low <> high").select("id", "cut", "key"))
+    cut, whole = shared.where("cut >= 0"), shared.where("cut < 0").select(F.col("id").alias("other"), "key")
+    longer = cut.join(whole, "key").select("id", "other")
     # Lines that agree but for the character at one place are all one edit apart, so each
-    # needs only the earliest. A group has no more lines than there are characters.
-    changed = (variants.groupBy("cut", "key").agg(F.collect_set("id").alias("ids")).where(F.size("ids") > 1)
-               .select("cut", "key", F.explode("ids").alias("id")).join(lines.select("id", "place"), "id"))
+    # needs only the earliest.
+    changed = cut.join(lines.select("id", "place"), "id")
     earliest = changed.groupBy("cut", "key").agg(F.min(F.struct("place", "id"))["id"].alias("other"))
     pairs = longer.union(changed.join(earliest, ["cut", "key"]).select("id", "other")).where("id <> other")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -79,17 +78,18 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     keyed = docs.withColumn("_row", row_key(id_col, text_col))
     split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    lines = (keyed.select("_row", F.posexplode(split).alias("at", "line")).where(F.length("line") >= min_chars)
-             .select(F.struct("_row", "at").alias("place"), F.xxhash64("line").alias("id"),
-                     F.xxhash64(F.lit(1), "line").alias("id2"), _half_keys(F.col("line")).alias("halves")))
-    firsts = lines.groupBy("id", "id2", "halves").agg(F.min("place").alias("place"))
-    halves = firsts.select("id", "place", F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low <> high").select("half"))
-    near = halves.join(shared, "half", "left_semi").select("id", "place").distinct()
-    texts = (keyed.select("_row", F.col(text_col).alias("text")).distinct()
-             .join(near.select("id", "place", F.col("place._row").alias("_row")), "_row")
-             .select("id", "place", F.element_at(F.split("text", "\n", -1), F.col("place.at") + 1).alias("line")))
+    lines = keyed.select("_row", F.posexplode(split).alias("at", "line")).where(F.length("line") >= min_chars)
+    hashed = lines.select(F.struct("_row", "at").alias("place"), F.xxhash64("line").alias("id"),
+                          F.xxhash64(F.lit(1), "line").alias("id2"), _half_keys(F.col("line")).alias("halves"))
+    firsts = cut_lineage(hashed.groupBy("id", "id2", "halves").agg(F.min("place").alias("place"))
+                         .select("id", "halves", "place"))
+    halves = firsts.select("id", F.explode("halves").alias("half"))
+    shared = cut_lineage(halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                         .where("low <> high").select("half"))
+    near = cut_lineage(possibly_in(halves, "half", shared).join(shared, "half", "left_semi").select("id").distinct())
+    texts = possibly_in(lines.select(F.xxhash64("line").alias("id"), "line"), "id", near)
+    places = possibly_in(firsts.select("id", "place"), "id", near)
+    texts = cut_lineage(texts.distinct().join(near, "id", "left_semi").join(places, "id"))
     a = texts.select(F.col("id").alias("a"), F.col("place").alias("a_place"), F.col("line").alias("a_line"))
     b = texts.select(F.col("id").alias("b"), F.col("place").alias("b_place"), F.col("line").alias("b_line"))
     later = (_matches(texts).join(a, "a").join(b, "b").where(F.levenshtein("a_line", "b_line", 1) >= 0)

@@ -27,6 +27,23 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("mark"))
 
 
+def possibly_in(df: DataFrame, key: str, wanted: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """The rows of ``df`` whose long ``key`` may be in ``wanted``, which has the same column.
+
+    A bitmap of fixed size, at most a few MB, is broadcast, so rows that cannot match are
+    dropped before a join has to shuffle them. It lets some others pass, so the join must
+    follow; the more keys are wanted, the less it saves.
+    """
+    def places(table: DataFrame) -> DataFrame:
+        at = F.pmod(F.xxhash64(key), F.lit(bits))
+        return table.withColumn("_word", F.floor(at / 64)).withColumn(
+            "_bit", F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int")))
+
+    bitmap = places(wanted.select(key)).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (places(df).join(F.broadcast(bitmap), "_word")
+            .where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).drop("_word", "_bit", "_bits"))
+
+
 def running_positions(df: DataFrame, groups: list[str], order: str, amount: str, name: str,
                       shards: int) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the group that come before.
