@@ -18,7 +18,6 @@ import numpy as np
 
 # White space directly before a space: there a piece could span the cut.
 _RUN = re.compile(r"\s ")
-_CACHED_WORDS = 1_000_000  # a few hundred MB in each worker
 # How byte-level vocabularies cut a text into pieces before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -37,6 +36,8 @@ class WordEncoder(dict):
     """Maps a word to the packed ids of the word with one leading space."""
 
     special: tuple[str, ...] = ()
+    # A million words take some 250 MB, which every worker keeps until the session ends.
+    most_words = 1_000_000
 
     def encode_whole(self, text: str) -> bytes:
         raise NotImplementedError
@@ -51,14 +52,16 @@ class WordEncoder(dict):
             return b""
         if _RUN.search(text) or any(token in text for token in self.special):
             return self.encode_whole(text)
-        if len(self) > _CACHED_WORDS:
+        if len(self) > self.most_words:
             self.clear()
         first, *rest = text.split(" ")
         return self.encode_whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 class RankEncoder(WordEncoder):
-    """Encodes with a file of merge ranks."""
+    """Encodes with a file of merge ranks; merging is cheap here, so it keeps fewer words."""
+
+    most_words = 250_000
 
     def __init__(self, path: str):
         import tiktoken
