@@ -102,8 +102,9 @@ def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray,
     down = prev_low - low
     plus_dm = np.where((up > down) & (up > 0), up, 0.0)
     minus_dm = np.where((down > up) & (down > 0), down, 0.0)
-    plus_dm[np.isnan(up) | np.isnan(down)] = np.nan
-    minus_dm[np.isnan(up) | np.isnan(down)] = np.nan
+    # A missing high or low makes a comparison unknown, which counts as no movement; a day
+    # without any known range adds nothing. So one gap does not blank the rest of the symbol.
+    tr = np.nan_to_num(tr, nan=0.0)
     s_tr = _wilder_sum(tr, 1, period)
     s_plus = _wilder_sum(plus_dm, 1, period)
     s_minus = _wilder_sum(minus_dm, 1, period)
@@ -116,10 +117,14 @@ def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray,
     first_dx = period  # 0-based row of the first directional index
     first_adx = first_dx + period - 1
     if n > first_adx:
-        acc = np.mean(dx[first_dx:first_adx + 1])
+        seed = dx[first_dx:first_adx + 1]
+        acc = np.mean(seed[~np.isnan(seed)]) if not np.isnan(seed).all() else np.nan
         out[first_adx] = acc
         for t in range(first_adx + 1, n):
-            acc = (acc * (period - 1) + dx[t]) / period
+            if np.isnan(acc):
+                acc = dx[t]
+            elif not np.isnan(dx[t]):
+                acc = (acc * (period - 1) + dx[t]) / period
             out[t] = acc
     return plus_di, minus_di, out
 

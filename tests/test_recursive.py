@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalyard.functions.recursive import indicator_pass
+from signalyard.functions.recursive import adx, indicator_pass
 
 
 def ema_loop(xs, span):
@@ -148,3 +149,16 @@ def test_missing_values_are_null_not_nan(spark, series):
     got = indicator_pass(df, ema_spans=(200,), rsi_of=(), with_macd=False)
     assert got.where(F.isnan("ema_200")).count() == 0
     assert got.where(F.col("ema_200").isNull()).count() > 0
+
+
+def test_adx_survives_a_missing_high_and_a_missing_low():
+    rng = np.random.default_rng(3)
+    close = 50 + np.cumsum(rng.normal(size=120))
+    high, low = close + 1, close - 1
+    high[40] = low[60] = np.nan
+    plus_di, minus_di, value = adx(high, low, close)
+    assert not np.isnan(plus_di[14:]).any() and not np.isnan(minus_di[14:]).any()
+    assert not np.isnan(value[27:]).any()
+    whole = adx(close + 1, close - 1, close)[2]
+    assert np.allclose(value[27:40], whole[27:40])
+    assert abs(value[-1] - whole[-1]) < 2
