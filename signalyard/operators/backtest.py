@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.windows import div
 
-LOOKAHEAD_FRAGMENTS = ("next_", "close_price", "benchmark", "volume_traded")
+LOOKAHEAD_FRAGMENTS = ("next_", "label_", "close_price", "benchmark", "volume_traded")
 # Flag-name fragments the top-strategy screen drops (fundamentals, buy zones, price
 # position, MACD, highs and lows, EPS, divergences and market cap).
 EXCLUDED_FRAGMENTS = ("funda", "buy_zone", "price_above", "macd", "higher", "lower", "eps",
-                      "divergence", "market_cap")
+                      "divergence", "market_cap", "zone_", "above_", "_div_")
 ALWAYS = "always"
 
 
@@ -188,7 +188,8 @@ def top_strategies(stats: DataFrame, k: int = 50, min_win_ratio: float = 0.75,
     names with look-ahead or unwanted fragments; top ``k``."""
     s = stats.withColumn("win_ratio", div("winners", F.col("winners") + F.col("losers")))
     s = s.where((F.col("win_ratio") > min_win_ratio) & (F.col("winners") > min_winners)
-                & flag_names_ok(F.col("buy"), fragments) & flag_names_ok(F.col("sell"), fragments))
+                & flag_names_ok(F.col("buy"), [*LOOKAHEAD_FRAGMENTS, *fragments])
+                & flag_names_ok(F.col("sell"), [*LOOKAHEAD_FRAGMENTS, *fragments]))
     return s.orderBy(F.col("win_ratio").desc(), F.col("buy"), F.col("sell")).limit(k)
 
 

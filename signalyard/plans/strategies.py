@@ -197,13 +197,12 @@ def strategy_candidates(spark: SparkSession, root: str, seeds: Sequence[tuple[st
     return bt.strategy_candidates(seeds, fired_flags(df, search_flags(df)))
 
 
-def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS,
-            draws: int = 1000, seed: int = 0) -> DataFrame:
+def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS) -> DataFrame:
+    """Scores of all candidates over the liquid rows of every symbol."""
     df = search_frame(spark, root)
     names = search_flags(df)
     cands = bt.strategy_candidates(seeds, fired_flags(df, names))
-    sampled = sample_universe(spark, root, draws, seed)
-    rows = df.join(sampled, ["symbol", "date"], "left_semi")
+    rows = df.join(liquid_rows(spark, root).where("liquid").select("symbol", "date"), ["symbol", "date"], "left_semi")
     return bt.strategy_search(rows, cands, names)
 
 

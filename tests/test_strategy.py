@@ -40,3 +40,11 @@ def test_candidates_are_unordered_distinct_and_exclude_lookahead(spark):
     assert all("next_return_5" not in b + s for b, s in pairs)
     assert (("always", "s1"), ("a", "s2")) in pairs and (("b", "s1"), ("always", "s2")) in pairs
     assert all(len(set(b) | set(s)) == 4 for b, s in pairs)
+
+
+def test_top_strategies_drop_lookahead_and_excluded_families(spark):
+    names = ["rsi_cross_30", "label_30", "next_return_5", "zone_upper", "above_ema_50", "rsi_div_10", "macd_up"]
+    rows = [(["always", name], ["always", "rsi_cross_70"], 20000, 100) for name in names]
+    rows.append((["always", "few"], ["always", "rsi_cross_70"], 10, 0))
+    stats = spark.createDataFrame(rows, "buy array<string>, sell array<string>, winners long, losers long")
+    assert [r.buy for r in bt.top_strategies(stats).collect()] == [["always", "rsi_cross_30"]]
