@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import options as op
 from signalyard.plans.indicators import CLEAN_BARS_CTE
-from signalyard.sources import io, payloads
+from signalyard.session import shared_folder
+from signalyard.sources import io, payloads, tables
 from signalyard.sources.tables import BAR_VALUES, SCHEMAS, Tables
 
 AS_OF_OPTIONS = "2026-12-31"
@@ -90,6 +93,13 @@ def write_clean_bars(df: DataFrame, path: str) -> str:
     return io.load_table(df, path, replace=True)
 
 
+def first_loaded_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The landed bar table without later loads, written as the table that replaces it."""
+    path = f"{shared_folder(spark).rstrip('/')}/first-loaded-bars-{uuid.uuid4().hex}"
+    io.load_table(tables.first_loaded_bars(Tables(spark, root).raw_bars()), path, replace=True)
+    return io.read_latest(spark, path)
+
+
 def bar_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     raw = Tables(spark, root).raw_bars()
     columns = [f.name for f in SCHEMAS["price_bars"].fields]

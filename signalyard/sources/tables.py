@@ -101,6 +101,13 @@ def clean_bars(raw: DataFrame, values: list[str] | None = None) -> DataFrame:
     return latest.select("symbol", "date", *[null_if_nan(F.col(f"bar.{c}")).alias(c) for c in cols])
 
 
+def first_loaded_bars(raw: DataFrame) -> DataFrame:
+    """The first load of each (symbol, date), with every column as that load had it."""
+    first = raw.groupBy("symbol", "date").agg(F.min_by(F.struct("*"), "upload_datetime").alias("bar"))
+    return first.select(*[null_if_nan(F.col(f"bar.{f.name}")).alias(f.name) if f.dataType.typeName() == "double"
+                          else F.col(f"bar.{f.name}") for f in raw.schema.fields])
+
+
 def ingest_bars(raw: DataFrame, universe: DataFrame, start: str = "2016-01-01") -> DataFrame:
     """Typed clean bars of universe symbols from ``start`` on, ready for a replacing load."""
     bars = clean_bars(raw.where(F.col("date") >= F.lit(start).cast("date")))

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from signalyard.sources import io
+from signalyard.sources.tables import first_loaded_bars
 
 
 def test_load_refuses_a_changed_column_set(spark, scratch):
@@ -94,3 +95,11 @@ def test_ingest_bars_keeps_universe_symbols_from_start(spark, sf0001):
     assert out.where(F.col("date") < "2024-01-01").count() == 0
     assert out.join(universe, "symbol", "left_anti").count() == 0
     assert out.count() == out.select("symbol", "date").distinct().count() > 0
+
+
+def test_first_load_of_each_bar_wins(spark):
+    nan = float("nan")
+    raw = spark.createDataFrame(
+        [("A", 1, 5.0, 2), ("A", 1, nan, 1), ("A", 1, nan, 1), ("B", 1, 7.0, 3), ("A", 2, 8.0, 9)],
+        "symbol string, date int, close double, upload_datetime int")
+    assert sorted(map(tuple, first_loaded_bars(raw).collect())) == [("A", 1, None, 1), ("A", 2, 8.0, 9), ("B", 1, 7.0, 3)]
