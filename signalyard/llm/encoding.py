@@ -36,14 +36,21 @@ class WordEncoder(dict):
     """Maps a word to the packed ids of the word with one leading space."""
 
     special: tuple[str, ...] = ()
-    # A million words take some 250 MB, which every worker keeps until the session ends.
-    most_words = 1_000_000
+    # Twice as many words are held at most; a million take some 250 MB in every worker.
+    most_words = 500_000
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.older: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
         raise NotImplementedError
 
+    def encode_word(self, word: str) -> bytes:
+        return self.encode_whole(" " + word)
+
     def __missing__(self, word: str) -> bytes:
-        packed = self[word] = self.encode_whole(" " + word)
+        packed = self[word] = self.older.get(word) or self.encode_word(word)
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -53,6 +60,8 @@ class WordEncoder(dict):
         if _RUN.search(text) or any(token in text for token in self.special):
             return self.encode_whole(text)
         if len(self) > self.most_words:
+            # Words in use come back from the older ones; the rest go with the next turn.
+            self.older = dict(self)
             self.clear()
         first, *rest = text.split(" ")
         return self.encode_whole(first) + b"".join(map(self.__getitem__, rest))
@@ -61,9 +70,10 @@ class WordEncoder(dict):
 class RankEncoder(WordEncoder):
     """Encodes with a file of merge ranks; merging is cheap here, so it keeps fewer words."""
 
-    most_words = 250_000
+    most_words = 350_000
 
     def __init__(self, path: str):
+        super().__init__()
         import tiktoken
 
         with open(path, "rb") as lines:
@@ -84,6 +94,7 @@ class ModelEncoder(WordEncoder):
     """Encodes with a tokenizer file, special tokens in a text included."""
 
     def __init__(self, path: str):
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -97,17 +108,14 @@ class ModelEncoder(WordEncoder):
     def encode_whole(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
         if word[-1:] in {".", ","} and word[:-1].isalpha():
             # A stop after a run of letters is a piece of its own.
-            packed = self[word[:-1]] + pack([self.model.token_to_id(word[-1])])
-        elif word.isalpha():
+            return self[word[:-1]] + pack([self.model.token_to_id(word[-1])])
+        if word.isalpha():
             symbols = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
-            packed = pack([token.id for token in self.model.tokenize(self.symbols[32] + symbols)])
-        else:
-            packed = self.encode_whole(" " + word)
-        self[word] = packed
-        return packed
+            return pack([token.id for token in self.model.tokenize(self.symbols[32] + symbols)])
+        return self.encode_whole(" " + word)
 
 
 @lru_cache(maxsize=2)
