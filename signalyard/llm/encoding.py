@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 
@@ -29,7 +31,7 @@ def vocabulary(name: str) -> str:
 
 def pack(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder(dict):
@@ -49,6 +51,9 @@ class WordEncoder(dict):
     def encode_word(self, word: str) -> bytes:
         return self.encode_whole(" " + word)
 
+    def count_whole(self, text: str) -> int:
+        return len(self.encode_whole(text)) // 4
+
     def __missing__(self, word: str) -> bytes:
         packed = self[word] = self.older.get(word) or self.encode_word(word)
         return packed
@@ -85,6 +90,9 @@ class RankEncoder(WordEncoder):
     def encode_whole(self, text: str) -> bytes:
         return pack(self.core.encode_ordinary(text))
 
+    def count_whole(self, text: str) -> int:
+        return len(self.core.encode_ordinary(text))
+
     def byte_ends(self, ids: bytes) -> np.ndarray:
         """Where each token of a packed text ends, in bytes from the text's start."""
         return np.cumsum(self.lengths[np.frombuffer(ids, dtype="<u4")])
@@ -123,3 +131,41 @@ def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a vocabulary file; its cache lives as long as the worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return RankEncoder(path) if path.endswith(".tiktoken") else ModelEncoder(path)
+
+
+class TokenCounter(dict):
+    """Maps a word to its number of tokens with one leading space.
+
+    Small numbers take no memory of their own, so it holds more words than an encoder.
+    """
+
+    most_words = 1_000_000
+
+    def __init__(self, encoder: WordEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> int:
+        count = self[word] = self.encoder.count_whole(" " + word)
+        return count
+
+    def count(self, text: str | None) -> int:
+        """The number of tokens of the whole text; null is empty."""
+        if not text:
+            return 0
+        if _RUN.search(text) or any(token in text for token in self.encoder.special):
+            return self.encoder.count_whole(text)
+        first, *rest = text.split(" ")
+        start = self.encoder.count_whole(first)
+        if len(self) < self.most_words:
+            return start + sum(map(self.__getitem__, rest))
+        # Once full, it encodes a text's new words together, which costs less than one by one.
+        new = [word for word in rest if word not in self]
+        more = self.encoder.count_whole(" " + " ".join(new)) if new else 0
+        return start + sum(map(self.get, rest, repeat(0))) + more
+
+
+@lru_cache(maxsize=2)
+def counter(path: str) -> TokenCounter:
+    """The worker's token counter for a vocabulary file."""
+    return TokenCounter(encoder(path))

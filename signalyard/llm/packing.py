@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.encoding import encoder
+from signalyard.llm.encoding import counter
 from signalyard.llm.tables import cut_lineage, row_key, running_positions
 
 
@@ -52,8 +52,7 @@ def token_lengths(docs: DataFrame, vocabulary: str, text_col: str = "text") -> D
     """``docs`` with ``n_tokens``, the tokens of the whole text; null counts as empty."""
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoder(vocabulary).encode
-        return pd.Series([len(encode(text)) // 4 for text in texts], dtype="int64")
+        return pd.Series([*map(counter(vocabulary).count, texts)], dtype="int64")
 
     return docs.withColumn("n_tokens", count(text_col))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalyard.llm import exact, graph, jobs, language, lines, mixing, packing, quality, simhash, spans, tokenfile, topk
-from signalyard.llm.encoding import encoder, vocabulary
+from signalyard.llm.encoding import TokenCounter, encoder, vocabulary
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars int, copy string, lines string, row string, "
           "name string, i int, id string, place string, key string")
@@ -210,6 +210,18 @@ def test_encoding_by_word_equals_encoding_whole():
             assert tokens.encode(text) == (tokens.encode_whole(text) if text else b"")
 
 
+@pytest.mark.parametrize("most", [0, 3, 1000])
+@pytest.mark.parametrize("name", [jobs.RANKS, jobs.MODEL])
+def test_counts_equal_encoding_whole(name, most):
+    """Also once the counter is full and takes new words together."""
+    tokens = encoder(vocabulary(name))
+    counter = TokenCounter(tokens)
+    counter.most_words = most
+    for text in [None, "", " ", "one", "one two, two three. four", "a  b", "two one\nthree\n", "x\n y", " \nfoo bar",
+                 "naïve 12 34's café's don't", "\t tab\tend ", "new words, all new words |*# twice twice"] * 2:
+        assert counter.count(text) == len(tokens.encode_whole(text or "")) // 4
+
+
 def test_sections_share_the_tokens_of_the_whole_text(spark):
     rows = [(1, "The cat.\n\n\nA dog\n"), (2, None), (3, "é漢\n'll"), (4, ""), (1, "twice")]
     got = spans.section_tokens(documents(spark, rows), vocabulary(jobs.RANKS)).collect()
