@@ -112,10 +112,11 @@ def market_cap_history(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return out.withColumn("cap_category", cap_category(F.col("cap")))
 
 
-def sector_cap_stats(caps: DataFrame) -> DataFrame:
+def sector_cap_stats(caps: DataFrame, keep_uncapped: bool = False) -> DataFrame:
     """Sum, count, mean and sample sd of cap per (date, industry, sector), and each
-    row's share.  One-member groups get nulls (their sd is undefined)."""
-    rows = caps.where(F.col("cap").isNotNull())
+    row's share.  One-member groups get nulls (their sd is undefined).  Rows without
+    a cap are left out unless ``keep_uncapped``; they never count as members."""
+    rows = caps if keep_uncapped else caps.where(F.col("cap").isNotNull())
     stats = rows.groupBy(*GROUP).agg(F.sum("cap").alias("cap_sum"), F.count("cap").alias("cap_count"),
                                      F.avg("cap").alias("cap_mean"), F.stddev_samp("cap").alias("cap_sd"))
     single = F.col("cap_count") < 2
@@ -133,6 +134,7 @@ def sector_index(stats: DataFrame) -> DataFrame:
     """Cap-weighted daily index per (date, industry, sector): 1 + sum(pct_change x share).
 
     Expects ``pct_change`` (close over the previous bar's close, minus 1) on each row.
+    A group without any known term stands at 1.
     """
     terms = stats.withColumn("_term", F.col("pct_change") * F.col("cap_share"))
     index = terms.groupBy(*GROUP).agg((1 + F.coalesce(F.sum("_term"), F.lit(0.0))).alias("index"))

@@ -86,10 +86,11 @@ def market_cap_history(spark: SparkSession, root: str) -> DataFrame:
     return _cap_history(Tables(spark, root)).select("symbol", "date", "shares_bn", "cap", "cap_category")
 
 
-def _cap_stats(t: Tables) -> DataFrame:
+def _cap_stats(t: Tables, keep_uncapped: bool = False) -> DataFrame:
     caps = cs.pct_change(_cap_history(t))
-    caps = caps.join(t.universe().select("symbol", "industry", "sector"), "symbol", "left")
-    return cs.sector_cap_stats(caps)
+    # Symbols outside the universe have no cap and belong to no sector.
+    caps = caps.join(t.universe().select("symbol", "industry", "sector"), "symbol")
+    return cs.sector_cap_stats(caps, keep_uncapped)
 
 
 def sector_cap_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +99,7 @@ def sector_cap_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_index(spark: SparkSession, root: str) -> DataFrame:
-    out = cs.sector_index(_cap_stats(Tables(spark, root)))
+    out = cs.sector_index(_cap_stats(Tables(spark, root), keep_uncapped=True))
     return out.select("date", "industry", "sector", "index",
                       *[f"index_return_{n}" for n in cs.INDEX_RETURN_PERIODS],
                       *[f"index_{s}_{n}" for n in cs.INDEX_STAT_PERIODS for s in ("mean", "sd", "floor")])
