@@ -54,7 +54,8 @@ def token_lengths(docs: DataFrame, vocabulary: str, text_col: str = "text") -> D
     def count(texts: pd.Series) -> pd.Series:
         return pd.Series([*map(counter(vocabulary).count, texts)], dtype="int64")
 
-    return docs.withColumn("n_tokens", count(text_col))
+    # Spark copies a deterministic function into the filters on its result and runs it again there.
+    return docs.withColumn("n_tokens", count.asNondeterministic()(text_col))
 
 
 def length_batches(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
