@@ -15,14 +15,25 @@ from pyspark.sql import functions as F
 from signalyard.llm import language, lines, mixing, packing, simhash
 from signalyard.llm.encoding import vocabulary
 from signalyard.llm.jobs import RANKS
+from signalyard.llm.tables import row_key
 from signalyard.session import shared_folder
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc`` beside its ``row``, which tells missing and repeated ids apart."""
+    return docs.select(row_key("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language and corrects the language of the rest."""
-    found = language.identify_languages(docs).where("accepted").select(F.col("doc_id"), F.col("language"))
-    found = found.groupBy("doc_id").agg(F.min("language").alias("language"))
-    return (docs.join(found, "doc_id").withColumn("lang", F.col("language")).select(*docs.columns))
+    """Drops documents without a recognisable language and corrects the language of the rest.
+
+    Documents without an id, and those that share one, are each judged by their own text.
+    """
+    rows = docs.select(row_key("doc_id", "text").alias("row"), "text", "lang", "source")
+    found = language.identify_languages(rows, id_col="row").where("accepted")
+    found = found.groupBy("row").agg(F.min("language").alias("language"))
+    corrected = F.col("doc").withField("lang", F.col("language"))
+    return _keyed(docs).join(found, "row").select(corrected.alias("doc")).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +43,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    first = simhash.near_duplicates(docs, shingle=4, bits=4).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Rows repeated in full are one document, of which one row stays. Documents without an
+    id come first; of an id with several texts, each text is a document.
+    """
+    rows = docs.select(row_key("doc_id", "text").alias("row"), "text")
+    first = simhash.near_duplicates(rows, id_col="row", shingle=4, bits=4).where("row = component_id").select("row")
+    return _keyed(docs).dropDuplicates(["row"]).join(first, "row", "left_semi").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     ``weights`` gives each source's weight, and one that it leaves out gets none; without
     it a source weighs its number of documents to the power ``flatten``, which lifts small
     sources. ``total`` is the expected number of rows, by default as many as came in.
-    Returns all columns of ``docs`` plus ``copy``, counted from 1, which replaces a column of that name. A null source is a source
-    of its own. Rows repeated in full draw the same number. An empty table stays empty.
+    Returns all columns of ``docs`` plus ``copy``, counted from 1, which replaces a column
+    of that name. A null source is a source of its own. Rows repeated in full draw the same
+    number. An empty table stays empty.
     """
     rates = repetition_rates(docs, source_col, weights, flatten, total)
     if rates.count() <= _BROADCAST_SOURCES:

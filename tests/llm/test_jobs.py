@@ -34,5 +34,26 @@ def test_stages_keep_the_columns_of_documents(spark, scale, request):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, root).count() > 0
 
 
+def test_stages_judge_each_text_of_missing_and_repeated_ids(spark):
+    # Made-up texts: two that share an id, two without one, one row repeated in full, one without letters.
+    words = {"en": "the river was quiet and they walked home with the children after the rain",
+             "de": "der fluss war ruhig und sie gingen nach dem regen mit den kindern nach hause"}
+    rows = [(i, f"{text} {i} {i + 1} {i + 2}", lang) for i in range(10, 60) for lang, text in words.items()]
+    odd = [(1, "they walked to the old mill and sat near the water", "en"),
+           (1, "sie gingen zur alten muehle und sassen dann am wasser", "de"),
+           (None, "the children found a small boat under the bridge", "en"),
+           (None, "1234 5678", "en"), (2, "a letter came for the teacher and nobody opened it", "en"),
+           (2, "a letter came for the teacher and nobody opened it", "en")]
+    docs = spark.createDataFrame([(*row, "a.example", len(row[1]), "kept") for row in rows + odd],
+                                 "doc_id long, text string, lang string, source string, n_chars long, language string")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.columns == docs.columns
+    found = sorted((r.doc_id or 0, r.lang, r.language) for r in known.where("doc_id is null or doc_id < 10").collect())
+    assert found == [(0, "en", "kept"), (1, "de", "kept"), (1, "en", "kept"), (2, "en", "kept"), (2, "en", "kept")]
+    single = corpus_pipeline.drop_near_copies(spark, known, "")
+    assert single.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in single.where("doc_id is null or doc_id < 10").collect()) == [0, 1, 1, 2]
+
+
 def test_pipeline_returns_batches(spark, sf0001):
     assert {"doc_id", "batch", "slot"} <= set(corpus_pipeline.run(spark, sf0001).columns)
