@@ -3,25 +3,27 @@
 A trade pairs a buy row with the same symbol's first strictly later sell row.
 That is a forward as-of join, written as one descending window per symbol
 (``last`` non-null sell over the rows after the current one), never as a
-buy x sell product.  The strategy search runs that window for every
-candidate at once, partitioned by (candidate, symbol), and aggregates right
-after it.
+buy x sell product.  The strategy search finds the next sell once for each sell
+set and adds up the trades of all candidates inside the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.windows import div
 
 LOOKAHEAD_FRAGMENTS = ("next_", "label_", "close_price", "benchmark", "volume_traded")
-# Flag-name fragments the top-strategy screen drops (fundamentals, buy zones, price
-# position, MACD, highs and lows, EPS, divergences and market cap).
-EXCLUDED_FRAGMENTS = ("funda", "buy_zone", "price_above", "macd", "higher", "lower", "eps",
-                      "divergence", "market_cap", "zone_", "above_", "_div_")
+# Name fragments of the flag families the top-strategy screen drops: fundamentals and the
+# gate built on them, EPS, market cap, buy zones, price position, MACD, runs of highs and
+# lows, and divergences.
+EXCLUDED_FRAGMENTS = ("funda", "gate", "eps", "large", "zone_", "above_", "macd", "higher_highs",
+                      "lower_lows", "_div_")
 ALWAYS = "always"
 
 
@@ -111,74 +113,90 @@ def strategy_candidates(seeds: Sequence[tuple[str, str]], flags: DataFrame) -> D
             .distinct())
 
 
-def fired_flags_per_row(df: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
-    """(symbol, date, close, fired): the names of the true flags on each row, plus
-    ``always``.  The names are exploded and gathered again per row: the aggregate
-    also keeps the optimizer from copying the wide flag expression into every
-    place that reads it."""
-    names = list(flag_columns)
-    fired = F.filter(F.array(*[F.when(F.col(f), F.lit(f)) for f in names] + [F.lit(ALWAYS)]),
-                     lambda x: x.isNotNull())
-    events = df.select("symbol", "date", "close", F.explode(fired).alias("flag"))
-    return events.groupBy("symbol", "date", "close").agg(F.collect_set("flag").alias("fired"))
+def round_trip_sums(on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray, sell_sets: np.ndarray) -> np.ndarray:
+    """One symbol's trades for every buy set with every sell set, as sums that add up over symbols.
 
-
-def set_events(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows on which every flag of a two-flag set fired, per set id.
-
-    ``rows`` comes from :func:`fired_flags_per_row`; ``sets`` has ``set_id`` and a
-    sorted two-element ``flags`` array.  Each set is matched on its first
-    non-``always`` flag and checked for the other one in the row's fired list, so the
-    ever-true flag never becomes a hot join key.
+    ``on`` has a row per date, in order, and a column per flag; a set is two column
+    numbers. The next sell depends only on the sell set, so it is found once for each.
+    Returns an array (:data:`_SUMS`, buy sets, sell sets).
     """
-    s = sets.select("set_id",
-                    F.when(F.col("flags")[0] == ALWAYS, F.col("flags")[1]).otherwise(F.col("flags")[0]).alias("key"),
-                    F.when(F.col("flags")[0] == ALWAYS, F.lit(ALWAYS)).otherwise(F.col("flags")[1]).alias("other"))
-    keyed = rows.select("symbol", "date", "close", "fired", F.explode("fired").alias("key"))
-    return (keyed.join(s, "key")
-            .where(F.array_contains("fired", F.col("other")))
-            .select("set_id", "symbol", "date", "close"))
+    buys, sells = on[:, buy_sets].all(axis=2), on[:, sell_sets].all(axis=2)
+    rows = len(close)
+    at = np.where(sells, np.arange(rows)[:, None], rows)
+    at = np.minimum.accumulate(np.vstack([at[1:], np.full_like(at[:1], rows)])[::-1], axis=0)[::-1]
+    with np.errstate(all="ignore"):
+        gain = np.append(close, np.nan)[at] / close[:, None] - 1
+    known = np.isfinite(gain)
+    gain = np.where(known, gain, 0.0)
+    won = gain > 0
+    sums = [won, (at < rows) & ~won, known, gain, gain**2, gain * won, gain**2 * won]
+    bought = buys.T.astype(np.float64)
+    shape = (len(buy_sets), len(sell_sets))
+    return np.stack([np.broadcast_to(buys.sum(axis=0)[:, None], shape), np.broadcast_to(sells.sum(axis=0), shape),
+                     *[bought @ part.astype(np.float64) for part in sums]])
+
+
+_SUMS = ["no_buys", "no_sells", "winners", "losers", "known", "gain", "gain_sq", "won", "won_sq"]
+
+
+def _whole_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one symbol at a time, from batches sorted by symbol."""
+    held = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        held = batch if held is None else pd.concat([held, batch])
+        last = held["symbol"] == held["symbol"].iloc[-1]
+        yield from (rows for _, rows in held[~last].groupby("symbol"))
+        held = held[last]
+    if held is not None:
+        yield held
+
+
+def _moments(name: str, n: Column, total: Column, squares: Column) -> list[Column]:
+    """``{name}_mean`` and ``{name}_std`` (sample) from a count, a sum and a sum of squares."""
+    spread = F.greatest(squares - total * total / F.nullif(n, F.lit(0.0)), F.lit(0.0))
+    return [(total / F.nullif(n, F.lit(0.0))).alias(f"{name}_mean"),
+            F.when(n > 1, F.sqrt(spread / F.nullif(n - 1, F.lit(0.0)))).alias(f"{name}_std")]
 
 
 def strategy_search(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
     """Match trades and score them for every candidate (buy set, sell set) in one job.
 
-    Buy and sell events of each candidate are stacked and ordered by date, newest
-    first and buys before sells on the same day, so one window per (candidate,
-    symbol) finds each buy's first strictly later sell.
+    Candidates are as many as pairs of flag columns, whatever the data. Every task adds up
+    its symbols' trades and hands on one row per candidate, so the shuffle after it does
+    not grow with the rows.
     """
-    cands = candidates.select("buy", "sell").distinct().withColumn("cand_id", F.xxhash64("buy", "sell"))
-    sets = (cands.select(F.col("buy").alias("flags")).unionByName(cands.select(F.col("sell").alias("flags")))
-            .distinct().withColumn("set_id", F.xxhash64("flags")))
-    events = set_events(fired_flags_per_row(df, flag_columns), sets)
-    buys = (cands.select("cand_id", F.xxhash64("buy").alias("set_id"))
-            .join(events, "set_id").select("cand_id", "symbol", "date", "close",
-                                            F.lit(True).alias("_buy"), F.lit(False).alias("_sell")))
-    sells = (cands.select("cand_id", F.xxhash64("sell").alias("set_id"))
-             .join(events, "set_id").select("cand_id", "symbol", "date", "close",
-                                             F.lit(False).alias("_buy"), F.lit(True).alias("_sell")))
-    rows = buys.unionByName(sells)
-    later = (Window.partitionBy("cand_id", "symbol").orderBy(F.col("date").desc(), F.col("_buy").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_next", F.last(F.when(F.col("_sell"), F.struct(
-        F.col("date").alias("sell_date"), F.col("close").alias("sell_price"))), ignorenulls=True).over(later))
-    trades = rows.select("cand_id", "_buy", "_sell",
-                         F.when(F.col("_buy") & F.col("_next").isNotNull(),
-                                div("_next.sell_price", "close") - 1).alias("gain"),
-                         (F.col("_buy") & F.col("_next").isNotNull()).alias("_trade"))
-    g = F.when(F.col("_trade"), F.col("gain"))
-    won = F.col("_trade") & F.coalesce(F.col("gain") > 0, F.lit(False))
-    lost = F.col("_trade") & ~F.coalesce(F.col("gain") > 0, F.lit(False))
-    stats = trades.groupBy("cand_id").agg(
-        F.count_if("_buy").alias("no_buys"), F.count_if("_sell").alias("no_sells"),
-        F.count_if(won).alias("winners"), F.count_if(lost).alias("losers"),
-        F.avg(g).alias("gain_mean"), F.stddev_samp(g).alias("gain_std"),
-        F.avg(F.when(won, F.col("gain"))).alias("gain_winner_mean"),
-        F.stddev_samp(F.when(won, F.col("gain"))).alias("gain_winner_std"),
-        F.avg(F.when(lost, F.col("gain"))).alias("gain_loss_mean"),
-        F.stddev_samp(F.when(lost, F.col("gain"))).alias("gain_loss_std"))
-    stats = stats.where((F.col("no_buys") > 0) & (F.col("no_sells") > 0))
-    return cands.join(stats, "cand_id").select("buy", "sell", *STAT_COLUMNS)
+    chosen = [(tuple(c.buy), tuple(c.sell)) for c in candidates.select("buy", "sell").distinct().collect()]
+    place = {name: i for i, name in enumerate([*flag_columns, ALWAYS])}
+    buys, sells = sorted({buy for buy, _ in chosen}), sorted({sell for _, sell in chosen})
+    buy_sets, sell_sets = ([[place[name] for name in names] for names in sets] for sets in (buys, sells))
+    buy_at, sell_at = {buy: i for i, buy in enumerate(buys)}, {sell: i for i, sell in enumerate(sells)}
+    cells = [buy_at[buy] for buy, _ in chosen], [sell_at[sell] for _, sell in chosen]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(_SUMS), len(buys), len(sells)))
+        for rows in _whole_symbols(batches):
+            on = np.column_stack([np.stack(rows["on"].to_numpy()).astype(bool), np.ones(len(rows), dtype=bool)])
+            total += round_trip_sums(on, rows["close"].to_numpy(np.float64), np.array(buy_sets), np.array(sell_sets))
+        found = pd.DataFrame(total[:, cells[0], cells[1]].T, columns=_SUMS)
+        found.insert(0, "candidate", range(len(chosen)))
+        yield found[(found["no_buys"] > 0) | (found["no_sells"] > 0)]
+
+    fired = F.array(*[F.coalesce(F.col(name), F.lit(False)) for name in flag_columns])
+    rows = df.select("symbol", "date", "close", fired.alias("on")).repartition("symbol")
+    sums = (rows.sortWithinPartitions("symbol", "date").select("symbol", "close", "on")
+            .mapInPandas(score, "candidate int, " + ", ".join(f"{name} double" for name in _SUMS))
+            .groupBy("candidate").agg(*[F.sum(name).alias(name) for name in _SUMS])
+            .where((F.col("no_buys") > 0) & (F.col("no_sells") > 0)))
+    named = df.sparkSession.createDataFrame([(i, list(buy), list(sell)) for i, (buy, sell) in enumerate(chosen)],
+                                            "candidate int, buy array<string>, sell array<string>")
+    c = F.col
+    return named.join(sums, "candidate").select(
+        "buy", "sell", *[c(name).cast("long").alias(name) for name in _SUMS[:4]],
+        *_moments("gain", c("known"), c("gain"), c("gain_sq")),
+        *_moments("gain_winner", c("winners"), c("won"), c("won_sq")),
+        *_moments("gain_loss", c("known") - c("winners"), c("gain") - c("won"), c("gain_sq") - c("won_sq")))
 
 
 def top_strategies(stats: DataFrame, k: int = 50, min_win_ratio: float = 0.75,

@@ -144,18 +144,21 @@ def densify_ratio(bars: DataFrame, observations: DataFrame, ratios: Sequence[str
 
 
 def earnings_spine(bars: DataFrame, release_days: DataFrame, lead_days: int = 60,
-                   carry: Sequence[str] = (), first_day=None, last_day=None) -> DataFrame:
+                   carry: Sequence[str] = (), first_day=None, last_day=None,
+                   symbols: DataFrame | None = None) -> DataFrame:
     """Every calendar day of the panel for every symbol, with close where a bar exists,
     the governing release and the previous calendar day's close.
 
     A release takes over on the spine day ``lead_days`` before it and holds until the
     next one takes over; a takeover day outside the spine is missed.  ``carry`` names
     further bar columns copied onto the spine (null on days without a bar).  The
-    spine spans ``first_day`` to ``last_day``, by default the dates of ``bars``.
+    spine spans ``first_day`` to ``last_day``, by default the dates of ``bars``, for the
+    distinct ``symbols``, by default those of ``bars``; give all three where ``bars`` is
+    costly, since each default computes it once more.
     """
     first_day = bars.select(F.min("date")).scalar() if first_day is None else F.lit(first_day).cast("date")
     last_day = bars.select(F.max("date")).scalar() if last_day is None else F.lit(last_day).cast("date")
-    symbols = bars.select("symbol").distinct()
+    symbols = (bars if symbols is None else symbols).select("symbol").distinct()
     extra = list(carry)
 
     def blanks() -> list[Column]:

@@ -42,6 +42,9 @@ def quality_gates(df: DataFrame) -> DataFrame:
     }).withColumn("gate", ~c("eps_falling") & c("good_fundamentals") & c("liquid") & c("large"))
 
 
+GATES = ("eps_growing", "eps_falling", "good_fundamentals", "large", "liquid", "gate")
+
+
 def quality_gates_volume(df: DataFrame) -> DataFrame:
     """The 90-row mean volume the liquidity gate reads."""
     return rolling(df, [("volume_mean_90", "avg", "volume", 90)])

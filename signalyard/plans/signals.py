@@ -72,8 +72,12 @@ def daily_signal_table_from(t: Tables, first_day=None, last_day=None) -> DataFra
     ``last_day`` (by default the bars' own first and last date)."""
     flags_df = rule_frame(t.spark, t.root, t).select("symbol", "date", "close", *rules.BUY_RULES, *rules.SELL_RULES)
     names = [*rules.BUY_RULES, *rules.SELL_RULES]
+    # The spine comes from the narrow bars, so the rules are computed once.
+    bars = t.bars([])
+    first_day = bars.select(F.min("date")).scalar() if first_day is None else first_day
+    last_day = bars.select(F.max("date")).scalar() if last_day is None else last_day
     out = fu.earnings_spine(flags_df, fu.releases(t.earnings()), carry=names,
-                            first_day=first_day, last_day=last_day)
+                            first_day=first_day, last_day=last_day, symbols=bars)
     return out.select("symbol", "date", "close", *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names],
                       "earnings_difference", "previous_day_price")
 

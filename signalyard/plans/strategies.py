@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import indicator_pass
+from signalyard.functions.windows import div, rolling
 from signalyard.operators import backtest as bt
 from signalyard.operators import cross_section as cs
-from signalyard.operators import flags, prices, trend
+from signalyard.operators import flags, prices, rules, trend
+from signalyard.operators import fundamentals as fu
+from signalyard.plans import market
 from signalyard.plans.indicators import CLEAN_BARS_CTE, HIGH_LOW_FLAGS_CTE
 from signalyard.plans.market import UNIVERSE_CLEAN_CTE
+from signalyard.plans.signals import RULE_FUNDAMENTALS
 from signalyard.sources.tables import Tables
 
 BUY_SIGNAL = "higher_highs_3d"
@@ -167,16 +171,27 @@ def sample_universe(spark: SparkSession, root: str, draws: int = 1000, seed: int
     return rows.where("liquid").join(drawn, "symbol", "left_semi").select("symbol", "date")
 
 
-# Flag families searched by default: crossings, runs, band zones and average crosses.
 def search_frame(spark: SparkSession, root: str) -> DataFrame:
-    df = Tables(spark, root).bars(["high", "low", "close"])
-    df = indicator_pass(df, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=False)
-    df = trend.ema_ratios(trend.bollinger(trend.rsi_lags(df)))
-    df = flags.rsi_level_cross(df)
+    """``symbol, date, close`` and every flag the search may combine: all event flags, the
+    benchmark comparisons and the fundamental gates."""
+    t = Tables(spark, root)
+    bars = t.bars(["high", "low", "close", "volume"])
+    df = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))
+    df = rules.quality_gates(fu.valuation_ratios(fu.eps_momentum(df)))
+    df = df.select(*bars.columns, *rules.GATES)
+    df = indicator_pass(df, ema_spans=trend.EMA_SPANS, rsi_of=("close",), with_macd=True)
+    df = rolling(df, trend.first_round_specs(macd_periods=()))
+    df = trend.bollinger(trend.rsi_lags(df))
+    df = df.withColumns({f"ratio_{a}_{b}": div(f"ema_{a}", f"ema_{b}") for a, b in trend.ema_pairs()})
+    df = df.withColumns({f"z_{n}": div(F.col("close") - F.col(f"ema_{n}"), f"close_sd_{n}") for n in trend.EMA_SPANS})
+    df = flags.rsi_divergence(flags.rsi_band_cross(flags.rsi_mean_cross(flags.rsi_level_cross(df))))
     df = flags.bollinger_buy_zone(flags.bollinger_cross(df))
-    df = flags.ema_price_flags(flags.ema_pair_cross(df))
-    df = flags.lower_lows(flags.higher_highs(df))
-    return df
+    df = flags.zscore_recovery(flags.ema_price_flags(flags.ema_pair_cross(df)))
+    df = flags.lower_lows(flags.higher_highs(flags.macd_divergence(df)))
+    df = prices.compound_returns(prices.daily_return(df), cs.BEAT_PERIODS)
+    df = cs.beats_benchmark(cs.attach_benchmark(
+        df, cs.benchmark_series(bars.select("symbol", "date", "close"), market.BENCHMARK)))
+    return df.select("symbol", "date", "close", *search_flags(df))
 
 
 def search_flags(df: DataFrame) -> list[str]:
@@ -201,7 +216,7 @@ def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = S
     """Scores of all candidates over the liquid rows of every symbol."""
     df = search_frame(spark, root)
     names = search_flags(df)
-    cands = bt.strategy_candidates(seeds, fired_flags(df, names))
+    cands = bt.strategy_candidates(seeds, spark.createDataFrame([(name,) for name in names], "flag string"))
     rows = df.join(liquid_rows(spark, root).where("liquid").select("symbol", "date"), ["symbol", "date"], "left_semi")
     return bt.strategy_search(rows, cands, names)
 

@@ -46,6 +46,6 @@ def test_option_chain_date_filter_reaches_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(quote_time)" in text or "PushedFilters: [IsNotNull(symbol)" in text
 
 
-def test_recursive_pass_reuses_the_symbol_shuffle(spark, sf0001):
-    text = plan_text(signals.rule_frame(spark, sf0001))
-    assert "FlatMapGroupsInPandas" in text
+def test_signal_table_computes_the_rules_once(spark, sf0001):
+    plan = signals.daily_signal_table(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsInPandas") == 1

@@ -32,6 +32,25 @@ def test_search_scores_equal_single_strategy_stats(spark, sf001):
     assert_frames_match(got.drop(columns=["buy", "sell"]), want, ["key"])
 
 
+def test_search_scores_every_symbol(spark):
+    # Made-up prices: each symbol is bought on the first day and sold on the third; every tenth loses.
+    days = spark.range(1500).selectExpr("concat('S', id) as symbol", "id", "explode(sequence(1, 3)) as day")
+    df = days.selectExpr("symbol", "date_add(date'2024-01-01', day) as date", "day = 1 as b", "day = 3 as s",
+                         "case when day < 3 then 10.0D when id % 10 = 0 then 9.0D else 11.0D end as close")
+    candidates = spark.createDataFrame([(["always", "b"], ["always", "s"]), (["b", "s"], ["always", "s"])],
+                                       "buy array<string>, sell array<string>")
+    found = bt.strategy_search(df, candidates, ["b", "s"]).collect()
+    assert [(r.no_buys, r.no_sells, r.winners, r.losers) for r in found] == [(1500, 1500, 1350, 150)]
+    assert abs(found[0].gain_mean - 0.08) < 1e-12 and abs(found[0].gain_loss_mean + 0.1) < 1e-12
+
+
+def test_search_combines_all_flag_families(spark, sf0001):
+    names = strategies.search_flags(strategies.search_frame(spark, sf0001))
+    assert {"rsi_up_30", "rsi_mean_up_35", "rsi_upper_2_up_210", "rsi_bull_div_10", "mid_cross_up", "zone_end",
+            "pair_cross_10_20", "ema_cross_50", "above_200", "z_recover_50_2", "macd_bull_10", "higher_highs_4d_end",
+            "lower_lows_3d", "beats_180", "gate", "good_fundamentals"} <= set(names)
+
+
 def test_candidates_are_unordered_distinct_and_exclude_lookahead(spark):
     flags = spark.createDataFrame([("a",), ("b",), ("next_return_5",)], "flag string")
     out = bt.strategy_candidates([("s1", "s2")], flags).collect()
