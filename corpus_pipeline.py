@@ -37,8 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines seen earlier, and documents that have no other line."""
-    left = lines.deduplicate_lines(docs).where("dropped_lines = 0 or trim(text) <> ''")
+    """Drops lines seen earlier, and documents that have none but blank ones left."""
+    left = lines.deduplicate_lines(docs).where((F.col("dropped_lines") == 0) | lines.has_print(F.col("text")))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

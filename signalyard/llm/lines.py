@@ -1,5 +1,6 @@
 """Line de-duplication within an edit distance of one, with DataFrame functions only.
 
+Equal lines share a hash, whatever their length. Longer lines also match nearly equal ones.
 Lines that differ by one changed, missing or extra character share a deletion variant:
 the text with one character left out. All variants are emitted as hashed keys, equal
 keys are brought together, and the edit distance of each match is verified. Only lines
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 from signalyard.llm.tables import cut_lineage, possibly_in, row_key
 
 
+def has_print(text: Column) -> Column:
+    """Whether the text has anything but white space and line ends."""
+    return text.rlike(r"(?U)\S")
+
+
 def _half_keys(line: Column) -> Column:
     """Hashes of the line's halves; two lines one edit apart have at least one in common.
 
@@ -70,7 +76,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Removes every line of which an equal or nearly equal one came earlier.
 
     Earlier means a smaller id, then a smaller line number. Lines under ``min_chars``
-    characters always stay: short lines differ by one character and mean other things.
+    characters go only when an equal one came earlier: short lines differ by one character
+    and mean other things. Blank ones of that length set paragraphs apart and always stay.
     Returns all columns of ``docs`` with the new text, plus ``lines`` and
     ``dropped_lines``, which replace columns of those names. A null text stays null and has
     no lines. Rows repeated in full are one document, so each keeps the same lines; an id
@@ -78,9 +85,15 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     keyed = docs.withColumn("_row", row_key(id_col, text_col))
     split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    lines = keyed.select("_row", F.posexplode(split).alias("at", "line")).where(F.length("line") >= min_chars)
+
+    def compared(line: Column) -> Column:
+        return (F.length(line) >= min_chars) | has_print(line)
+
+    lines = keyed.select("_row", F.posexplode(split).alias("at", "line")).where(compared(F.col("line")))
+    # A line of min_chars can be nearly equal to one a character shorter.
+    halves = F.when(F.length("line") >= min_chars - 1, _half_keys(F.col("line"))).otherwise(F.array().cast("array<long>"))
     hashed = lines.select(F.struct("_row", "at").alias("place"), F.xxhash64("line").alias("id"),
-                          F.xxhash64(F.lit(1), "line").alias("id2"), _half_keys(F.col("line")).alias("halves"))
+                          F.xxhash64(F.lit(1), "line").alias("id2"), halves.alias("halves"))
     firsts = cut_lineage(hashed.groupBy("id", "id2", "halves").agg(F.min("place").alias("place"))
                          .select("id", "halves", "place"))
     halves = firsts.select("id", F.explode("halves").alias("half"))
@@ -92,16 +105,16 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = cut_lineage(texts.distinct().join(near, "id", "left_semi").join(places, "id"))
     a = texts.select(F.col("id").alias("a"), F.col("place").alias("a_place"), F.col("line").alias("a_line"))
     b = texts.select(F.col("id").alias("b"), F.col("place").alias("b_place"), F.col("line").alias("b_line"))
+    second = F.when(F.col("a_place") > F.col("b_place"), F.col("a_line")).otherwise(F.col("b_line"))
     later = (_matches(texts).join(a, "a").join(b, "b").where(F.levenshtein("a_line", "b_line", 1) >= 0)
-             .select(F.greatest("a_place", "b_place").alias("place")).distinct())
+             .where(F.length(second) >= min_chars).select(F.greatest("a_place", "b_place").alias("place")).distinct())
     kept = (firsts.select("place").join(later, "place", "left_anti")
             .groupBy(F.col("place._row").alias("_row")).agg(F.collect_list("place.at").alias("_kept")))
 
     def rebuild(parts: Column) -> Column:
-        """The text of the kept lines and the short ones, in order, and how many those are."""
-        short = F.filter(F.transform(parts, lambda line, i: F.when(F.length(line) < min_chars, i)),
-                         lambda i: i.isNotNull())
-        stay = F.array_sort(F.concat(F.coalesce(F.col("_kept"), F.array().cast("array<int>")), short))
+        """The text of the kept lines and the blank ones, in order, and how many those are."""
+        blank = F.filter(F.transform(parts, lambda line, i: F.when(~compared(line), i)), lambda i: i.isNotNull())
+        stay = F.array_sort(F.concat(F.coalesce(F.col("_kept"), F.array().cast("array<int>")), blank))
         return F.struct(F.array_join(F.transform(stay, lambda i: F.get(parts, i)), "\n").alias("text"),
                         F.size(parts).alias("lines"), F.size(stay).alias("stay"))
 

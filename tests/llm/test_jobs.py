@@ -55,5 +55,15 @@ def test_stages_judge_each_text_of_missing_and_repeated_ids(spark):
     assert sorted(r.doc_id or 0 for r in single.where("doc_id is null or doc_id < 10").collect()) == [0, 1, 1, 2]
 
 
+def test_copies_with_short_lines_leave_the_documents(spark):
+    # Made-up letters: the second repeats the first in full, the third shares only its short lines.
+    letter = "Dear all,\n\nthe meeting moves to Thursday at nine\n\t\nBest\nAnn"
+    other = "Dear all,\n\nnobody has seen the keys of the boat house\n\t\nBest\nBen"
+    docs = spark.createDataFrame([(1, letter, len(letter)), (2, letter, len(letter)), (3, other, len(other))],
+                                 "doc_id long, text string, n_chars int")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {1: letter, 3: "\nnobody has seen the keys of the boat house\n\t\nBen"}
+
+
 def test_pipeline_returns_batches(spark, sf0001):
     assert {"doc_id", "batch", "slot"} <= set(corpus_pipeline.run(spark, sf0001).columns)

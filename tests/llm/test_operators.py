@@ -125,7 +125,7 @@ def test_line_dedup_matches_pairwise_comparison(spark):
     for i, text in dict.fromkeys(rows):
         stay = []
         for line in (text or "").split("\n"):
-            if len(line) < 4 or not any(within_one(line, other) for other in seen):
+            if not line or not (line in seen or len(line) >= 4 and any(within_one(line, other) for other in seen)):
                 stay.append(line)
             seen.append(line)
         want[i] = None if text is None else "\n".join(stay)
