@@ -159,6 +159,23 @@ def test_language_evidence_decides_short_texts(spark):
     assert not got[92].accepted and not got[93].accepted and got[92].language is None
 
 
+def test_rare_languages_are_found(spark):
+    # Made-up texts: Italian has 12 of 4,000 rows; nobody declares the last three.
+    rng = random.Random(8)
+    words = {"en": "the cat and dog with that hat were there when she thought of what they brought".split(),
+             "de": "der hund und die katze mit dem hut waren dort als sie nicht wusste was ich brachte".split(),
+             "it": "il gatto e il cane con quel cappello erano qui quando lei pensava a cosa portavano".split()}
+    labels = ["en"] * 2500 + ["de"] * 1488 + ["it"] * 12
+    rows = [(i, " ".join(rng.choices(words[label], k=12)), label, "s") for i, label in enumerate(labels)]
+    rows += [(4000, "quando il cane portavano quel gatto", None, "s"), (4001, "when the dog brought that hat", None, "s"),
+             (4002, "zzx#qj zqx|yy xjq~zz", None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.language for r in language.identify_languages(docs).collect()}
+    assert [i for i, label in enumerate(labels) if got[i] != label] == []
+    assert (got[4000], got[4001]) == ("it", "en")
+    assert got[4002] != "it"
+
+
 def test_quality_agrees_with_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "true")
