@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm import language, lines, mixing, packing, simhash
 from signalyard.llm.encoding import vocabulary
-from signalyard.llm.jobs import RANKS
+from signalyard.llm.jobs import RANKS, page_addresses, read
 from signalyard.llm.tables import row_key
 from signalyard.session import shared_folder
 
@@ -27,10 +27,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a recognisable language and corrects the language of the rest.
 
-    Documents without an id, and those that share one, are each judged by their own text.
+    Documents without an id, and those that share one, are each judged by their own text. What
+    the web pages in ``sf_dir`` declare counts for the documents they show; without a folder
+    there are no pages.
     """
     rows = docs.select(row_key("doc_id", "text").alias("row"), "text", "lang", "source")
-    found = language.identify_languages(rows, id_col="row").where("accepted")
+    addresses = None
+    if sf_dir:
+        pages = page_addresses(read(spark, sf_dir, "pages"))
+        addresses = (rows.select("row").distinct().join(pages, F.col("row.id") == F.col("id"))
+                     .select(F.col("row").alias("id"), "declared", "suffix", "host"))
+    found = language.identify_languages(rows, id_col="row", addresses=addresses).where("accepted")
     found = found.groupBy("row").agg(F.min("language").alias("language"))
     corrected = F.col("doc").withField("lang", F.col("language"))
     return _keyed(docs).join(found, "row").select(corrected.alias("doc")).select("doc.*")

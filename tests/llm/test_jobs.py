@@ -55,6 +55,20 @@ def test_stages_judge_each_text_of_missing_and_repeated_ids(spark):
     assert sorted(r.doc_id or 0 for r in single.where("doc_id is null or doc_id < 10").collect()) == [0, 1, 1, 2]
 
 
+def test_web_pages_decide_the_language_of_short_texts(spark, scratch):
+    # Made-up pages: only they tell the language of "12 ok".
+    texts = {"en": "the cat and the dog with that hat", "de": "der hund und die katze mit dem hut"}
+    rows = [(2 * i + k, text, lang) for i in range(40) for k, (lang, text) in enumerate(texts.items())]
+    rows += [(90, "12 ok", None), (91, "12 ok", None)]
+    docs = spark.createDataFrame([(*row, "web", len(row[1])) for row in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    pages = [(i, f"https://{lang}.example.{lang}/{i}", f'<html lang="{lang}">')
+             for i, lang in ((i, ("en", "de")[i % 2]) for i, _, _ in rows)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    known = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert {r.doc_id: r.lang for r in known.where("doc_id >= 90").collect()} == {90: "en", 91: "de"}
+
+
 def test_copies_with_short_lines_leave_the_documents(spark):
     # Made-up letters: the second repeats the first in full, the third shares only its short lines.
     letter = "Dear all,\n\nthe meeting moves to Thursday at nine\n\t\nBest\nAnn"
