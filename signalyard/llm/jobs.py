@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm import exact, language, lines, mixing, packing, quality, simhash, spans, tokenfile, topk
+from signalyard.llm import exact, language, lines, minhash, mixing, packing, quality, simhash, spans, tokenfile, topk, whitening
 from signalyard.llm.encoding import vocabulary
 from signalyard.session import shared_folder
 
@@ -63,17 +63,22 @@ def line_tokens(spark: SparkSession, root: str) -> DataFrame:
     return spans.section_tokens(read(spark, root, "documents"), vocabulary(RANKS))
 
 
+def whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """``id, v``: every component as a whole number of 1/256, without vectors that are null or
+    have a null or non-finite component."""
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return embeddings.where(F.col("embedding").isNotNull() & finite).select(
+        F.col("vec_id").alias("id"), F.transform(value, lambda x: F.floor(x * 256)).alias("v"))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five vectors with the highest product for every fiftieth vector.
 
     Components become whole numbers of 1/256, so scores are exact. A vector that is null
     or has a null or non-finite component takes no part.
     """
-    rows = read(spark, root, "embeddings")
-    value = F.transform("embedding", lambda x: x.cast("double"))
-    finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vectors = rows.where(F.col("embedding").isNotNull() & finite).select(
-        F.col("vec_id").alias("id"), F.transform(value, lambda x: F.floor(x * 256)).alias("v"))
+    vectors = whole_vectors(read(spark, root, "embeddings"))
     return topk.top_products(vectors, vectors.where("id % 50 = 0"), 5)
 
 
@@ -97,3 +102,14 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """Documents repeated or left out so that small sources gain weight, in random order."""
     return mixing.mix_sources(read(spark, root, "documents"))
+
+
+def near_copy_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by sharing 85 % of their five-word shingles, and which of each group stays."""
+    return minhash.near_duplicate_sets(read(spark, root, "documents"), words=5, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings on their four leading principal components, scaled to variance one."""
+    vectors = whole_vectors(read(spark, root, "embeddings")).withColumnRenamed("v", "x")
+    return whitening.whiten(vectors, components=4).withColumnRenamed("id", "vec_id")

@@ -63,3 +63,23 @@ def running_positions(df: DataFrame, groups: list[str], order: str, amount: str,
     return (df.withColumn(name, F.coalesce(F.sum(amount).over(inside), F.lit(0)))
             .join(starts, [*groups, "_shard"])
             .withColumn(name, F.col(name) + F.col("_start")).drop("_shard", "_start"))
+
+
+def number_rows(df: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+    """Add ``place``, the row's position from 0 in its group, and ``n``, the group's size.
+
+    Rows are sorted over the whole table, so a large group spreads over many tasks; only
+    the parts' sizes are added up. Rows that are equal in ``order`` may change places.
+    """
+    from pyspark.sql import Window
+
+    keys = [*groups, *order]
+    rows = cut_lineage(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                       .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33).alias("_part")
+    parts = rows.groupBy(*groups, part).agg(F.min("_at").alias("_first"), F.count("*").alias("_size"))
+    group = Window.partitionBy(*groups)
+    before = F.sum("_size").over(group.orderBy("_part")) - F.col("_size")
+    starts = parts.select(*groups, "_part", (before - F.col("_first")).alias("_shift"), F.sum("_size").over(group).alias("n"))
+    return (rows.withColumn("_part", part).join(starts, [*groups, "_part"])
+            .withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift"))
