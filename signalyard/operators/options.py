@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalyard.functions.windows import div
+from signalyard.operators.studies import last_bar
+
 CONTRACT = ["symbol", "expiration", "option_type", "strike"]
 
 
@@ -84,3 +87,40 @@ def straddle_pairs(chain: DataFrame) -> DataFrame:
                                    F.count_if(F.col("option_type") == "calls").alias("_calls"))
              .where((F.col("_n") == 2) & (F.col("_calls") == 1)))
     return chain.join(pairs.select(*g), g, "left_semi")
+
+
+def straddle_backtest(quotes: DataFrame, earnings: DataFrame, bars: DataFrame, min_days: int = 15, max_days: int = 25,
+                      low: float = 5.0, high: float = 100.0) -> DataFrame:
+    """Buys a call and a put at one strike before each release and holds them to expiration.
+
+    The snapshot is the symbol's latest ``min_days`` to ``max_days`` before the release. Of the
+    liquid pairs in it, the earliest expiration after the release is taken, then the strike
+    nearest the stock's price. Releases without a snapshot, price or pair, and those whose
+    options expire after the last bar, give no row.
+    """
+    releases = earnings.select("symbol", F.to_date("earnings_date").alias("release_date")).distinct()
+    # Each release asks for a handful of days, so it meets the snapshots by equality.
+    days = F.sequence(F.date_sub("release_date", max_days), F.date_sub("release_date", min_days))
+    quotes = quotes.withColumn("entry_date", F.to_date("quote_time"))
+    entries = (releases.select("symbol", "release_date", F.explode(days).alias("entry_date"))
+               .join(quotes.select("symbol", "entry_date").distinct(), ["symbol", "entry_date"])
+               .groupBy("symbol", "release_date").agg(F.max("entry_date").alias("entry_date")))
+    entries = (last_bar(entries, bars, "entry_date", ["close"], "bar").withColumn("stock_price", F.col("bar.close"))
+               .where(F.col("stock_price").between(low, high)).drop("bar"))
+    latest = quotes.groupBy("entry_date", *CONTRACT).agg(
+        F.max_by(F.struct("bid", "ask", "open_interest"), F.struct("quote_time", "quote_id")).alias("q"))
+    liquid = liquid_contracts(latest.select("entry_date", *CONTRACT, "q.*"))
+    pairs = (liquid.join(entries, ["symbol", "entry_date"]).where("expiration > release_date")
+             .groupBy("symbol", "release_date", "entry_date", "stock_price", "expiration", "strike")
+             .agg(F.max(F.when(F.col("option_type") == "calls", F.col("ask"))).alias("call"),
+                  F.max(F.when(F.col("option_type") == "puts", F.col("ask"))).alias("put"))
+             .where("call is not null and put is not null"))
+    nearest = F.struct("expiration", F.abs(F.col("strike") - F.col("stock_price")).alias("away"), "strike")
+    chosen = (pairs.groupBy("symbol", "release_date", "entry_date", "stock_price")
+              .agg(F.min_by(F.struct("expiration", "strike", (F.col("call") + F.col("put")).alias("cost")), nearest).alias("p"))
+              .select("symbol", "release_date", "entry_date", "stock_price", "p.*"))
+    chosen = chosen.where(F.col("expiration") <= bars.select(F.max("date")).scalar())
+    payoff = F.abs(F.col("bar.close") - F.col("strike"))
+    return (last_bar(chosen, bars, "expiration", ["close"], "bar").withColumn("payoff", payoff)
+            .select("symbol", "release_date", "entry_date", "expiration", "strike", "stock_price", "cost", "payoff",
+                    (div("payoff", "cost") - 1).alias("gain")))
