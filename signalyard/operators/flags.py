@@ -171,3 +171,13 @@ def higher_highs(df: DataFrame) -> DataFrame:
 def lower_lows(df: DataFrame) -> DataFrame:
     """Mirror of :func:`higher_highs` on lows."""
     return _runs(df, "low", "lower_lows", rising=False)
+
+
+ADX_FLAGS = ("di_cross_up", "adx_above_25")
+
+
+def adx_flags(df: DataFrame) -> DataFrame:
+    """The positive directional indicator rising above the negative one, and an index above 25."""
+    up = F.col("plus_di") > F.col("minus_di")
+    return df.withColumns({"di_cross_up": flag(up & (lag("plus_di", 1) <= lag("minus_di", 1))),
+                           "adx_above_25": flag(F.col("adx") > 25)})

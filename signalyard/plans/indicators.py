@@ -206,6 +206,11 @@ def adx(spark: SparkSession, root: str) -> DataFrame:
     return df.select("symbol", "date", "plus_di", "minus_di", "adx")
 
 
+def adx_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Crossings of the directional indicators and a strong trend, as flags."""
+    return flags.adx_flags(adx(spark, root)).select("symbol", "date", *flags.ADX_FLAGS)
+
+
 def pivot_points(spark: SparkSession, root: str) -> DataFrame:
     df = extra.pivot_points(base_bars(spark, root, ("high", "low", "close")))
     return df.select("symbol", "date", "pivot", "s1", "s2", "r1", "r2")

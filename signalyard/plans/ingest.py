@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.operators import holdings
 from signalyard.operators import options as op
 from signalyard.plans.indicators import CLEAN_BARS_CTE
 from signalyard.session import shared_folder
@@ -53,6 +54,12 @@ def positions_flatten(spark: SparkSession, root: str) -> DataFrame:
     return payloads.flatten_positions(Tables(spark, root).payloads("account"))
 
 
+def holdings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every account position at its latest quote, with gain, weight, industry and next release."""
+    t = Tables(spark, root)
+    return holdings.holdings_report(payloads.flatten_positions(t.payloads("account")), _prices(t), t.universe(), t.earnings())
+
+
 def account_balances(spark: SparkSession, root: str) -> DataFrame:
     return payloads.account_balances(Tables(spark, root).payloads("account"))
 
@@ -231,3 +238,14 @@ NEAREST_STRIKES_SQL = f"""WITH {CHAIN_CTE}, ranked AS (
     + (count(*) OVER (PARTITION BY symbol, expiration, option_type, in_the_money, strike) - 1) / 2.0 AS rk
   FROM chain)
 SELECT symbol, expiration, option_type, strike, in_the_money, bid, ask, open_interest FROM ranked WHERE rk <= 2"""
+
+HOLDINGS_SQL = """WITH q AS (
+  SELECT symbol, arg_max(stock_price, quote_date) FILTER (WHERE stock_price IS NOT NULL) AS price FROM quotes GROUP BY symbol), p AS (
+  SELECT p.*, coalesce(long_quantity, 0) - coalesce(short_quantity, 0) AS quantity, q.price
+  FROM positions p LEFT JOIN q USING (symbol))
+SELECT account_id, symbol, quantity, price, quantity * price AS value,
+  CASE WHEN average_price <> 0 THEN price / average_price - 1 END AS gain,
+  quantity * price / nullif(sum(quantity * price) OVER (PARTITION BY account_id), 0) AS weight, u.industry,
+  (SELECT min(CAST(earnings_date AS DATE)) FROM earnings_dates e
+   WHERE e.symbol = p.symbol AND CAST(earnings_date AS DATE) >= (SELECT max(quote_date) FROM quotes)) AS next_earnings
+FROM p LEFT JOIN universe u USING (symbol)"""

@@ -53,13 +53,20 @@ def market_regime(spark: SparkSession, root: str, benchmark: str = BENCHMARK) ->
                      flag(F.col("ema_20") > F.col("ema_50")).alias("up_market"))
 
 
+def _fund_trends(t: Tables) -> DataFrame:
+    fund_bars = t.bars(["close"]).join(t.benchmarks().select("symbol", "industry"), "symbol")
+    return cs.benchmark_trend(indicator_pass(fund_bars, ema_spans=(50, 100), rsi_of=(), with_macd=False))
+
+
+def benchmark_trend_regime_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Up-trend flag of each index fund itself."""
+    return _fund_trends(Tables(spark, root)).select("symbol", "date", "industry", "uptrend")
+
+
 def benchmark_trend_regime(spark: SparkSession, root: str) -> DataFrame:
     """Each stock bar with its industry and that industry fund's up-trend flag on the date."""
     t = Tables(spark, root)
-    bars = t.bars(["close"])
-    funds = t.benchmarks()
-    fund_bars = bars.join(funds.select("symbol"), "symbol", "left_semi")
-    trend = cs.benchmark_trend(indicator_pass(fund_bars, ema_spans=(50, 100), rsi_of=(), with_macd=False))
+    bars, funds, trend = t.bars(["close"]), t.benchmarks(), _fund_trends(t)
     stocks = cs.without_benchmarks(bars, funds).join(t.universe().select("symbol", "industry"), "symbol", "left")
     out = cs.industry_regime(stocks, trend.select("symbol", "date", "uptrend"), funds)
     return out.select("symbol", "date", "industry", "industry_uptrend")
