@@ -9,7 +9,9 @@ set and adds up the trades of all candidates inside the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -113,6 +115,18 @@ def strategy_candidates(seeds: Sequence[tuple[str, str]], flags: DataFrame) -> D
             .distinct())
 
 
+def _later_sales(on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
+                 sell_sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where every buy and sell set fires, the row of the next sell after each row (the number
+    of rows if there is none), and the gain up to it."""
+    buys, sells = on[:, buy_sets].all(axis=2), on[:, sell_sets].all(axis=2)
+    rows = len(close)
+    at = np.where(sells, np.arange(rows)[:, None], rows)
+    at = np.minimum.accumulate(np.vstack([at[1:], np.full_like(at[:1], rows)])[::-1], axis=0)[::-1]
+    with np.errstate(all="ignore"):
+        return buys, sells, at, np.append(close, np.nan)[at] / close[:, None] - 1
+
+
 def round_trip_sums(on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray, sell_sets: np.ndarray) -> np.ndarray:
     """One symbol's trades for every buy set with every sell set, as sums that add up over symbols.
 
@@ -120,22 +134,41 @@ def round_trip_sums(on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray, sel
     numbers. The next sell depends only on the sell set, so it is found once for each.
     Returns an array (:data:`_SUMS`, buy sets, sell sets).
     """
-    buys, sells = on[:, buy_sets].all(axis=2), on[:, sell_sets].all(axis=2)
-    rows = len(close)
-    at = np.where(sells, np.arange(rows)[:, None], rows)
-    at = np.minimum.accumulate(np.vstack([at[1:], np.full_like(at[:1], rows)])[::-1], axis=0)[::-1]
-    with np.errstate(all="ignore"):
-        gain = np.append(close, np.nan)[at] / close[:, None] - 1
+    buys, sells, at, gain = _later_sales(on, close, buy_sets, sell_sets)
     known = np.isfinite(gain)
     gain = np.where(known, gain, 0.0)
     won = gain > 0
-    sums = [won, (at < rows) & ~won, known, gain, gain**2, gain * won, gain**2 * won]
+    sums = [won, (at < len(close)) & ~won, known, gain, gain**2, gain * won, gain**2 * won]
     bought = buys.T.astype(np.float64)
     shape = (len(buy_sets), len(sell_sets))
     return np.stack([np.broadcast_to(buys.sum(axis=0)[:, None], shape), np.broadcast_to(sells.sum(axis=0), shape),
                      *[bought @ part.astype(np.float64) for part in sums]])
 
 
+def yearly_sums(year: np.ndarray, on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
+                sell_sets: np.ndarray) -> dict[int, np.ndarray]:
+    """One symbol's trades as sums per year: those sold in the year, and those bought in it.
+
+    Each year has an array (:data:`_YEAR_SUMS`, buy sets, sell sets).
+    """
+    buys, _, at, gain = _later_sales(on, close, buy_sets, sell_sets)
+    closed, known = at < len(close), np.isfinite(gain)
+    gain = np.where(known, gain, 0.0)
+    sold = np.where(closed, np.append(year, 0)[at], 0)
+    found = {int(y): np.zeros((len(_YEAR_SUMS), len(buy_sets), len(sell_sets))) for y in np.unique(year)}
+    for bought_in, sums in found.items():
+        rows = slice(*np.searchsorted(year, [bought_in, bought_in + 1]))
+        bought, won = buys[rows].T.astype(np.float64), gain[rows] > 0
+        for at_sum, part in enumerate([closed[rows], won, known[rows], gain[rows]], start=2):
+            sums[at_sum] += bought @ part.astype(np.float64)
+        for sold_in in np.unique(sold[rows][closed[rows]]).tolist():
+            part = sold[rows] == sold_in
+            found[sold_in][0] += bought @ part.astype(np.float64)
+            found[sold_in][1] += bought @ (part & won).astype(np.float64)
+    return found
+
+
+_YEAR_SUMS = ["sold", "sold_won", "trades", "won", "known", "gain"]
 _SUMS = ["no_buys", "no_sells", "winners", "losers", "known", "gain", "gain_sq", "won", "won_sq"]
 
 
@@ -160,37 +193,51 @@ def _moments(name: str, n: Column, total: Column, squares: Column) -> list[Colum
             F.when(n > 1, F.sqrt(spread / F.nullif(n - 1, F.lit(0.0)))).alias(f"{name}_std")]
 
 
-def strategy_search(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
-    """Match trades and score them for every candidate (buy set, sell set) in one job.
+def _scored(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str], names: Sequence[str],
+            score: Callable[..., dict[int, np.ndarray]]) -> tuple[DataFrame, DataFrame]:
+    """The candidates by number, and their sums per ``part`` over all symbols.
 
-    Candidates are as many as pairs of flag columns, whatever the data. Every task adds up
-    its symbols' trades and hands on one row per candidate, so the shuffle after it does
-    not grow with the rows.
+    ``score`` gets one symbol's years, flags and closes and the sets, and returns an array
+    (names, buy sets, sell sets) for each part. Every task adds up its symbols and hands on one
+    row per candidate and part, so the shuffle after it does not grow with the rows.
     """
-    chosen = [(tuple(c.buy), tuple(c.sell)) for c in candidates.select("buy", "sell").distinct().collect()]
+    chosen = sorted((tuple(c.buy), tuple(c.sell)) for c in candidates.select("buy", "sell").distinct().collect())
     place = {name: i for i, name in enumerate([*flag_columns, ALWAYS])}
     buys, sells = sorted({buy for buy, _ in chosen}), sorted({sell for _, sell in chosen})
-    buy_sets, sell_sets = ([[place[name] for name in names] for names in sets] for sets in (buys, sells))
+    buy_sets, sell_sets = (np.array([[place[name] for name in names] for names in sets]) for sets in (buys, sells))
     buy_at, sell_at = {buy: i for i, buy in enumerate(buys)}, {sell: i for i, sell in enumerate(sells)}
     cells = [buy_at[buy] for buy, _ in chosen], [sell_at[sell] for _, sell in chosen]
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(_SUMS), len(buys), len(sells)))
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
         for rows in _whole_symbols(batches):
             on = np.column_stack([np.stack(rows["on"].to_numpy()).astype(bool), np.ones(len(rows), dtype=bool)])
-            total += round_trip_sums(on, rows["close"].to_numpy(np.float64), np.array(buy_sets), np.array(sell_sets))
-        found = pd.DataFrame(total[:, cells[0], cells[1]].T, columns=_SUMS)
-        found.insert(0, "candidate", range(len(chosen)))
-        yield found[(found["no_buys"] > 0) | (found["no_sells"] > 0)]
+            found = score(rows["year"].to_numpy(), on, rows["close"].to_numpy(np.float64), buy_sets, sell_sets)
+            for part, sums in found.items():
+                total[part] = total[part] + sums if part in total else sums
+        for part, sums in total.items():
+            table = pd.DataFrame(sums[:, cells[0], cells[1]].T, columns=list(names))
+            table.insert(0, "part", part)
+            table.insert(0, "candidate", range(len(chosen)))
+            yield table[(table[list(names)] != 0).any(axis=1)]
 
     fired = F.array(*[F.coalesce(F.col(name), F.lit(False)) for name in flag_columns])
-    rows = df.select("symbol", "date", "close", fired.alias("on")).repartition("symbol")
-    sums = (rows.sortWithinPartitions("symbol", "date").select("symbol", "close", "on")
-            .mapInPandas(score, "candidate int, " + ", ".join(f"{name} double" for name in _SUMS))
-            .groupBy("candidate").agg(*[F.sum(name).alias(name) for name in _SUMS])
-            .where((F.col("no_buys") > 0) & (F.col("no_sells") > 0)))
+    rows = df.select("symbol", "date", F.year("date").alias("year"), "close", fired.alias("on")).repartition("symbol")
+    sums = (rows.sortWithinPartitions("symbol", "date").select("symbol", "year", "close", "on")
+            .mapInPandas(add_up, "candidate int, part int, " + ", ".join(f"{name} double" for name in names)))
     named = df.sparkSession.createDataFrame([(i, list(buy), list(sell)) for i, (buy, sell) in enumerate(chosen)],
                                             "candidate int, buy array<string>, sell array<string>")
+    return named, sums
+
+
+def strategy_search(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
+    """Match trades and score them for every candidate (buy set, sell set) in one job.
+
+    Candidates are as many as pairs of flag columns, whatever the data.
+    """
+    named, sums = _scored(df, candidates, flag_columns, _SUMS, lambda _, *symbol: {0: round_trip_sums(*symbol)})
+    sums = (sums.groupBy("candidate").agg(*[F.sum(name).alias(name) for name in _SUMS])
+            .where((F.col("no_buys") > 0) & (F.col("no_sells") > 0)))
     c = F.col
     return named.join(sums, "candidate").select(
         "buy", "sell", *[c(name).cast("long").alias(name) for name in _SUMS[:4]],
@@ -199,6 +246,53 @@ def strategy_search(df: DataFrame, candidates: DataFrame, flag_columns: Sequence
         *_moments("gain_loss", c("known") - c("winners"), c("gain") - c("won"), c("gain_sq") - c("won_sq")))
 
 
+def walk_forward(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str], years: Sequence[int],
+                 k: int = 50, min_trades: int = 100) -> DataFrame:
+    """The ``k`` candidates that had won most often before each year, and how they did in it.
+
+    Only trades sold before the year count for the choice, of which there must be
+    ``min_trades``; those bought in the year are the test. Sums per year add up, so one pass
+    over the bars serves every year.
+    """
+    named, sums = _scored(df, candidates, flag_columns, _YEAR_SUMS, yearly_sums)
+    c = F.col
+
+    def total(name: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, c(name))), F.lit(0.0)).alias(name)
+
+    per_year = [F.struct(F.lit(y).alias("year"), *[total(name, c("part") < y) for name in _YEAR_SUMS[:2]],
+                         *[total(name, c("part") == y) for name in _YEAR_SUMS[2:]]) for y in years]
+    rows = sums.groupBy("candidate").agg(F.array(*per_year).alias("years")).select("candidate", F.inline("years"))
+    rows = (rows.where(c("sold") >= min_trades).withColumn("past_win_ratio", c("sold_won") / c("sold"))
+            .join(named, "candidate"))
+    best = Window.partitionBy("year").orderBy(F.desc("past_win_ratio"), F.desc("sold"), "buy", "sell")
+    return (rows.withColumn("rank", F.row_number().over(best)).where(c("rank") <= k)
+            .select("year", "rank", "buy", "sell", c("sold").cast("long").alias("past_trades"), "past_win_ratio",
+                    c("trades").cast("long").alias("trades"), div("won", "trades").alias("win_ratio"),
+                    div("gain", "known").alias("gain_mean")))
+
+
+def winning_strategies(stats: DataFrame, k: int = 50, min_trades: int = 100) -> DataFrame:
+    """The ``k`` strategies with the highest share of winners among those with enough trades."""
+    trades = F.col("winners") + F.col("losers")
+    return (stats.where(trades >= min_trades).orderBy(F.desc(F.col("winners") / trades), F.desc(trades), "buy", "sell")
+            .limit(k))
+
+
+def strategy_votes(df: DataFrame, strategies: Sequence[tuple[Sequence[str], Sequence[str]]], liquid: str) -> DataFrame:
+    """Per row, how many strategies say buy (both flags, on a liquid row) and how many say sell.
+
+    Strategies come as flag names, so their votes are plain sums over each row's flags.
+    """
+    def votes(sides: list[Sequence[str]], also: Column) -> Column:
+        said = [F.when(reduce(and_, [F.coalesce(F.col(name), F.lit(False)) for name in side if name != ALWAYS], also), 1)
+                .otherwise(0) for side in sides]
+        return sum(said, F.lit(0)).cast("long")
+
+    return df.select("symbol", "date", votes([buy for buy, _ in strategies], F.coalesce(F.col(liquid), F.lit(False))).alias("buy_votes"),
+                     votes([sell for _, sell in strategies], F.lit(True)).alias("sell_votes"))
+
+
 def top_strategies(stats: DataFrame, k: int = 50, min_win_ratio: float = 0.75,
                    min_winners: int = 15000,
                    fragments: Sequence[str] = EXCLUDED_FRAGMENTS) -> DataFrame:

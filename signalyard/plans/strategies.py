@@ -22,12 +22,14 @@ from signalyard.plans import market
 from signalyard.plans.indicators import CLEAN_BARS_CTE, HIGH_LOW_FLAGS_CTE
 from signalyard.plans.market import UNIVERSE_CLEAN_CTE
 from signalyard.plans.signals import RULE_FUNDAMENTALS
+from signalyard.session import shared_folder
 from signalyard.sources.tables import Tables
 
 BUY_SIGNAL = "higher_highs_3d"
 SELL_SIGNAL = "lower_lows_3d"
 STRATEGY = f"{BUY_SIGNAL}|{SELL_SIGNAL}"
-SEEDS = (("higher_highs_3d", "lower_lows_3d"), ("rsi_up_30", "rsi_down_70"))
+SEEDS = (("mid_cross_up", "mid_cross_down"), ("rsi_up_30", "rsi_down_70"))
+TEST_YEARS = tuple(range(2021, 2027))
 
 
 def pattern_frame(spark: SparkSession, root: str, horizons: Sequence[int] = (7, 14, 21)) -> DataFrame:
@@ -198,27 +200,46 @@ def search_flags(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "boolean"]
 
 
-def fired_flags(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Flag names that fire at least once (a one-row count per flag, unpivoted)."""
-    counts = df.agg(*[F.count_if(F.col(n)).alias(n) for n in names])
-    stacked = counts.select(F.stack(F.lit(len(names)), *[x for n in names for x in (F.lit(n), F.col(n))])
-                            .alias("flag", "fires"))
-    return stacked.where(F.col("fires") > 0).select("flag")
+def _candidates(df: DataFrame, seeds: Sequence[tuple[str, str]]) -> DataFrame:
+    names = df.sparkSession.createDataFrame([(name,) for name in search_flags(df)], "flag string")
+    return bt.strategy_candidates(seeds, names)
 
 
 def strategy_candidates(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS) -> DataFrame:
-    """Candidates from seed pairs extended by each flag that fires in the searched rows."""
-    df = search_frame(spark, root)
-    return bt.strategy_candidates(seeds, fired_flags(df, search_flags(df)))
+    """Candidates from seed pairs extended by each flag of the searched rows."""
+    return _candidates(search_frame(spark, root), seeds)
+
+
+def _stored_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The search frame written once, for jobs that read it several times."""
+    shared_folder(spark)
+    return search_frame(spark, root).checkpoint()
+
+
+def _liquid(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    rows = liquid_rows(spark, root).where("liquid").select("symbol", "date")
+    return df.join(rows, ["symbol", "date"], "left_semi")
 
 
-def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS) -> DataFrame:
+def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS,
+            frame: DataFrame | None = None) -> DataFrame:
     """Scores of all candidates over the liquid rows of every symbol."""
+    df = search_frame(spark, root) if frame is None else frame
+    return bt.strategy_search(_liquid(df, spark, root), _candidates(df, seeds), search_flags(df))
+
+
+def strategy_walk_forward(spark: SparkSession, root: str, years: Sequence[int] = TEST_YEARS) -> DataFrame:
+    """Per year, the strategies that had done best before it and how they did in it."""
     df = search_frame(spark, root)
-    names = search_flags(df)
-    cands = bt.strategy_candidates(seeds, spark.createDataFrame([(name,) for name in names], "flag string"))
-    rows = df.join(liquid_rows(spark, root).where("liquid").select("symbol", "date"), ["symbol", "date"], "left_semi")
-    return bt.strategy_search(rows, cands, names)
+    return bt.walk_forward(_liquid(df, spark, root), _candidates(df, SEEDS), search_flags(df), years)
+
+
+def strategy_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Per stock and day, how many of the 50 best searched strategies say buy or sell."""
+    df = _stored_frame(spark, root)
+    best = bt.winning_strategies(_search(spark, root, frame=df)).select("buy", "sell").collect()
+    traded = liquid_rows(spark, root).withColumnRenamed("liquid", "much_traded")  # "liquid" is a flag of the search too
+    return bt.strategy_votes(df.join(traded, ["symbol", "date"], "left"), [(row.buy, row.sell) for row in best], "much_traded")
 
 
 def strategy_search(spark: SparkSession, root: str) -> DataFrame:
