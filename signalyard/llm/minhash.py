@@ -8,13 +8,16 @@ similarity precisely, so most chance meetings end there. What is left is confirm
 full sets.
 
 Documents with equal sets are one node. The nodes of a key are first compared with one of
-them only, which joins a group of copies in as many pairs as it has members. After that,
-only nodes that are still in different components are compared.
+them only, its hub, which joins a group of copies in as many pairs as it has members. Nodes
+that their hub did not reach may still be linked with each other: they are compared block
+against block inside the tasks, and only links leave those.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -131,27 +134,103 @@ def _marks(text: Column, words: int) -> Column:
     return of(text.cast("binary"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose full sets are at least ``percent`` alike."""
-    sizes = nodes.select("node", "n", "sketch")
-    close = (pairs.join(sizes.toDF("a", "n_a", "sketch_a"), "a").join(sizes.toDF("b", "n_b", "sketch_b"), "b")
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .where(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - MARGIN)
-             .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("both")))
-    close = cut_lineage(close)
-
-    @F.pandas_udf("array<long>")
+def full_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``node, shingles`` (packed longs) of the nodes, from the texts of their rows."""
+    @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([_signed(shingle_set(text, words)) for text in texts], dtype=object)
+        return pd.Series([shingle_set(text, words).tobytes() for text in texts], dtype=object)
+
+    asked = nodes.select("node", "row").withColumn("key", F.xxhash64("row"))
+    texts = possibly_in(docs.withColumn("key", F.xxhash64("row")), "key", asked.select("key")).drop("key")
+    return cut_lineage(texts.dropDuplicates(["row"]).join(asked.drop("key"), "row")
+                       .select("node", shingles("text").alias("shingles")))
 
-    asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    asked = nodes.select("node", "row").join(asked, "node", "left_semi").withColumn("key", F.xxhash64("row"))
-    texts = docs.withColumn("key", F.xxhash64("row"))
-    sets = cut_lineage(possibly_in(texts, "key", asked.select("key")).dropDuplicates(["row"]).drop("key")
-                       .join(asked.drop("key"), "row").select("node", shingles("text").alias("set")))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (close.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-            .where((100 + percent) * common >= percent * F.col("both")).select("a", "b"))
+
+def close_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sizes and odd sketches allow a similarity of ``percent``."""
+    sizes = nodes.select("node", "n", "sketch")
+    return (pairs.join(sizes.toDF("a", "n_a", "sketch_a"), "a").join(sizes.toDF("b", "n_b", "sketch_b"), "b")
+            .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .where(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - MARGIN)
+            .select("a", "b"))
+
+
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are at least ``percent`` alike."""
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        found = []
+        for left, right in zip(a, b, strict=True):
+            left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            common = len(np.intersect1d(left, right, assume_unique=True))
+            found.append(100 * common >= percent * (len(left) + len(right) - common))
+        return pd.Series(found, dtype=bool)
+
+    return (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+            .where(alike("set_a", "set_b")).select("a", "b"))
+
+
+def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left shares with each on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    for at in range(0, len(shared), 4096):
+        part = shared[at:at + 4096]
+        total += _members(left, part) @ _members(right, part).T
+    return total.astype(np.int64)
+
+
+def _members(sets: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    found = np.zeros((len(sets), len(values)), dtype=np.float32)
+    for row, members in zip(found, sets, strict=True):
+        inside = members[np.searchsorted(members, values[0]):np.searchsorted(members, values[-1], "right")]
+        places = np.searchsorted(values, inside)
+        row[places[values[places] == inside]] = 1
+    return found
+
+
+def links_apart(spokes: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """Links between nodes of one ``hub`` that are in different components so far.
+
+    Nodes outside the hub's largest component are compared with all of its nodes. A link
+    between two components is enough to join them, so each cell of the grid of blocks hands on
+    one for each pair of components.
+    """
+    placed = spokes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = placed.groupBy("hub", "root").agg(F.count("*").alias("size"))
+    hubs = (parts.groupBy("hub").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("all"),
+                                     F.max("size").alias("most")).where("`all` > most")
+            .select("hub", "main", F.ceil(F.col("all") / block).alias("columns"),
+                    F.ceil((F.col("all") - F.col("most")) / block).alias("rows")))
+    placed = placed.join(hubs, "hub").withColumn("mark", F.xxhash64("node"))
+
+    def cells(side: int, own: str, other: str) -> DataFrame:
+        mine, others = F.pmod("mark", own).alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("others")
+        rows = placed if side else placed.where("root <> main")
+        rows = rows.select("hub", "node", "root", mine, others, F.lit(side).alias("side"))
+        return rows.select("hub", *[F.col(c) for c in (("others", "mine") if side else ("mine", "others"))], "side", "node",
+                           "root").toDF("hub", "i", "j", "side", "node", "root")
+
+    grid = cells(0, "rows", "columns").union(cells(1, "columns", "rows")).join(sets, "node")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(batch.itertuples(index=False) for batch in batches)
+        for _, cell in groupby(rows, key=lambda row: (row.hub, row.i, row.j)):
+            sides = [], []
+            for row in cell:
+                sides[row.side].append((row.node, row.root, np.frombuffer(row.shingles, np.uint64)))
+            if not all(sides):
+                continue
+            (a, root_a, left), (b, root_b, right) = (list(zip(*side, strict=True)) for side in sides)
+            common = common_sizes(left, right)
+            union = np.array([[len(s)] for s in left]) + np.array([len(s) for s in right]) - common
+            hits = np.nonzero((100 * common >= percent * union) & (np.array(root_a)[:, None] != np.array(root_b)))
+            found = pd.DataFrame({"a": np.array(a)[hits[0]], "b": np.array(b)[hits[1]],
+                                  "x": np.array(root_a)[hits[0]], "y": np.array(root_b)[hits[1]]})
+            yield found.drop_duplicates(["x", "y"])[["a", "b"]]
+
+    return (grid.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+            .select("hub", "i", "j", "side", "node", "root", "shingles").mapInPandas(compare, "a long, b long"))
 
 
 def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -173,21 +252,18 @@ def near_duplicate_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("node", F.monotonically_increasing_id()))
 
     index = nodes.select("node", F.explode("keys").alias("key"))
-    shared = cut_lineage(index.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("met"))
-                         .where("met > 1").select("key", "first"))
-    met = cut_lineage(possibly_in(index, "key", shared).join(shared, "key"))
-    links = cut_lineage(_confirmed(met.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(),
-                                   nodes, docs, words, percent))
-
-    # Whoever the first node of a key did not reach may still be linked with another.
-    roots = connected_components(links)
-    placed = (met.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = cut_lineage(placed.join(split.select("key"), "key"))
-    more = (apart.toDF("key", "a", "root_a").join(apart.toDF("key", "b", "root_b"), "key")
-            .where("a < b and root_a <> root_b").select("a", "b").distinct()
-            .join(links, ["a", "b"], "left_anti"))
-    links = links.union(_confirmed(more, nodes, docs, words, percent))
+    shared = index.groupBy("key").agg(F.count("*").alias("met")).where("met > 1")
+    shared = cut_lineage(shared)
+    met = cut_lineage(possibly_in(index, "key", shared.select("key")).join(shared, "key"))
+    # The node that meets most others is likely in the middle of its group, and linked with all of it.
+    weights = met.groupBy("node").agg(F.sum("met").alias("weight"))
+    hubs = met.join(weights, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+    spokes = cut_lineage(met.join(hubs, "key").select("hub", "node").distinct())
+
+    sets = full_sets(nodes.join(weights.select("node"), "node", "left_semi"), docs, words)
+    pairs = spokes.where("hub <> node").toDF("a", "b")
+    links = cut_lineage(confirmed_pairs(close_pairs(pairs, nodes, percent), sets, percent))
+    links = links.union(links_apart(spokes, connected_components(links), sets, percent))
 
     rooted = (nodes.select("set", "node", "first_id").join(connected_components(links), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
