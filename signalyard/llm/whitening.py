@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from signalyard.llm.tables import cut_lineage
 
 BLOCK_ROWS = 8192
+TASK_ROWS = 32 * BLOCK_ROWS
 DEGREE = 12
 DIRECTIONS = 32
 # Residuals are compared with the largest eigenvalue.
@@ -50,7 +51,7 @@ def add_up(blocks: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarra
         if total is not None:
             yield pd.DataFrame({"i": np.arange(total.size, dtype="int32"), "v": total.ravel()})
 
-    rows = blocks.mapInPandas(sums, f"i int, v {kind}").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    rows = blocks.mapInPandas(sums, f"i int, v {kind}").groupBy("i").agg(F.sum("v").alias("v")).coalesce(8).toPandas()
     return rows.sort_values("i")["v"].to_numpy().reshape(part(np.zeros((1, width), dtype=np.int64)).shape)
 
 
@@ -101,14 +102,17 @@ def whiten(vectors: DataFrame, components: int = 4) -> DataFrame:
     """
     vectors = vectors.where(F.col("x").isNotNull() & ~F.exists("x", lambda v: v.isNull())).select("id", "x")
     lengths = vectors.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width"))
-    width = (lengths.first() or [0])[0]
+    found = lengths.first()
+    width = found["width"] if found else 0
     vectors = vectors.where(F.size("x") == width)
     schema = ("component int, n long, deviation long, whitened double, explained double, identity_error double")
     empty = vectors.select("id").where("false").withColumns(
         {name: F.lit(None).cast(kind) for name, kind in map(str.split, schema.split(", "))})
     if not width:
         return empty
-    blocks = cut_lineage(pack_rows(vectors.select("x").distinct()))
+    # Every pass reads all blocks, so they lie in few tasks that are worth starting.
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, found["count"] // TASK_ROWS)
+    blocks = cut_lineage(pack_rows(vectors.select("x").distinct().coalesce(tasks)))
     counted = add_up(blocks, width, lambda x: np.column_stack([x.sum(axis=0, dtype=np.int64), np.full(width, len(x))]), "long")
     sums, n = counted[:, 0], int(counted[0, 1])
     mean = sums / n
