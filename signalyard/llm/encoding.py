@@ -21,6 +21,10 @@ import numpy as np
 # White space directly before a space: there a piece could span the cut.
 _RUN = re.compile(r"\s ")
 # How byte-level vocabularies cut a text into pieces before merging.
+# The file separators count as white space in Python only.
+_LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{50000,}")
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -84,14 +88,29 @@ class RankEncoder(WordEncoder):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.core = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.uncut = tiktoken.Encoding("uncut", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self.lengths[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode_whole(self, text: str) -> bytes:
-        return pack(self.core.encode_ordinary(text))
+        return pack(self.ids(text))
 
     def count_whole(self, text: str) -> int:
-        return len(self.core.encode_ordinary(text))
+        return len(self.ids(text))
+
+    def ids(self, text: str) -> list[int]:
+        """Encodes all at once but for very long runs of white space, on which the pattern would overflow.
+
+        Such a run is one piece, but for its last character where more text follows.
+        """
+        if len(text) < 50_000:
+            return self.core.encode_ordinary(text)
+        found, start = [], 0
+        for run in _LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += self.core.encode_ordinary(text[start:run.start()]) + self.uncut.encode_ordinary(text[run.start():end])
+            start = end
+        return found + self.core.encode_ordinary(text[start:])
 
     def byte_ends(self, ids: bytes) -> np.ndarray:
         """Where each token of a packed text ends, in bytes from the text's start."""
@@ -112,18 +131,35 @@ class ModelEncoder(WordEncoder):
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in printable]
         self.symbols = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
+        self.pieces: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode_word(self, word: str) -> bytes:
-        if word[-1:] in {".", ","} and word[:-1].isalpha():
-            # A stop after a run of letters is a piece of its own.
-            return self[word[:-1]] + pack([self.model.token_to_id(word[-1])])
         if word.isalpha():
-            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
-            return pack([token.id for token in self.model.tokenize(self.symbols[32] + symbols)])
-        return self.encode_whole(" " + word)
+            return self.merge(" " + word)
+        if _SEPARATORS.search(word) or not word.isascii() and any(c.isnumeric() > c.isdecimal() for c in word):
+            return self.encode_whole(" " + word)
+        # Runs of letters, digits and symbols are merged on their own, and most were seen before.
+        return b"".join(self[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self.piece(piece)
+                        for piece in _PIECES.findall(" " + word))
+
+    def piece(self, text: str) -> bytes:
+        found = self.pieces.get(text)
+        if found is None:
+            if len(self.pieces) >= 100_000:
+                self.pieces.clear()
+            found = self.pieces[text] = self.merge(text)
+        return found
+
+    def merge(self, piece: str) -> bytes:
+        """The ids of what the vocabulary's pattern never cuts."""
+        if piece.isascii() and piece.isprintable():  # only the space has another symbol then
+            symbols = piece.replace(" ", self.symbols[32])
+        else:
+            symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        return pack([token.id for token in self.model.tokenize(symbols)])
 
 
 @lru_cache(maxsize=2)

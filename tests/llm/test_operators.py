@@ -227,6 +227,13 @@ def test_encoding_by_word_equals_encoding_whole():
             assert tokens.encode(text) == (tokens.encode_whole(text) if text else b"")
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "\t "])
+def test_very_long_white_space_has_the_tokens_of_the_library(run):
+    text = "The start." + run * 2_000_000 + "end" + run * 60_000
+    whole = encoder(vocabulary(jobs.MODEL)).tokenizer.encode(text, add_special_tokens=False)
+    assert TokenCounter(encoder(vocabulary(jobs.RANKS))).count(text) == len(whole.ids)
+
+
 @pytest.mark.parametrize("most", [0, 3, 1000])
 @pytest.mark.parametrize("name", [jobs.RANKS, jobs.MODEL])
 def test_counts_equal_encoding_whole(name, most):
