@@ -146,3 +146,33 @@ def test_market_cap_text(spark, text, value):
 
     got = spark.createDataFrame([(text,)], "t string").select(parse_market_cap(F.col("t")).alias("v")).first().v
     assert got == pytest.approx(value) if value is not None else got is None
+
+
+def test_calendar_pages_keep_only_whole_bodies_of_real_days(spark):
+    page = '<html><a href="x"> abcde </a><a>F&amp;G</a><a> </a></html>\n'
+    rows = [(1, "earnings_calendar", "2027-01-20", T0, page), (2, "earnings_calendar", "2027-01-20", T1, '[{"ticker": "ABCDE"}, {}]'),
+            (3, "earnings_calendar", "2027-01-21", T0, page[:30]), (4, "earnings_calendar", "soon", T0, page),
+            (5, "earnings_calendar", "2027", T0, page), (6, "earnings_calendar", "2027-01-22", T0, '[{"ticker": "KLMNO"}, {"ti'),
+            (7, "earnings_calendar", "2027-01-23", T0, '{"ticker": "KLMNO"}'), (8, "earnings_calendar", "2027-02-30", T0, page),
+            (9, "earnings_calendar", "2027-01-24", T0, "<a>KLMNO</a>")]
+    out = pl.earnings_from_pages(frame(spark, rows))
+    assert out.columns == ["symbol", "earnings_date"]
+    assert sorted(map(tuple, out.collect())) == [("ABCDE", dt.date(2027, 1, 20)), ("F&G", dt.date(2027, 1, 20))]
+
+
+def test_unreadable_times_give_no_rows_and_no_error(spark):
+    events = [{"ticker": "ABCDE", "startdatetime": "tomorrow"}, {"ticker": "FGHIJ", "startdatetime": "2027-01-21T12:30:00Z"}]
+    orders = [{"orderId": 1, "enteredTime": "late", "orderLegCollection": [{"quantity": 1.0}]}]
+    ratios = {"weekly_pe_ratio": {"2026-01-02": 5.0, "n/a": 6.0}, "ticker": "X"}
+    rows = [(1, "earnings_calendar", "k", T0, json.dumps(events)), (2, "orders", "k", T0, json.dumps(orders)),
+            (3, "weekly_pe_ratio", "X", T0, json.dumps(ratios)), (4, "weekly_pe_ratio", "X", T1, json.dumps(ratios)[:40])]
+    assert [r.symbol for r in pl.flatten_earnings(frame(spark, rows)).collect()] == ["FGHIJ"]
+    assert [r.entered_time for r in pl.flatten_orders(frame(spark, rows)).collect()] == [None]
+    # The latest payload is cut off, so the one before it counts.
+    assert [(r.date, r.value) for r in pl.flatten_ratio_series(frame(spark, rows)).collect()] == [(dt.date(2026, 1, 2), 5.0), (None, 6.0)]
+
+
+def test_first_search_hit_by_field(spark):
+    rows = [(1, "symbol_search", "X", T0, '[{"url": "/x", "value": "X Corp"}, {"url": "/y"}]'), (2, "symbol_search", "Y", T0, "[]")]
+    got = {r.symbol: r["value"] for r in pl.resolve_symbols(frame(spark, rows), "value").collect()}
+    assert got == {"X": "X Corp", "Y": None}
