@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalyard.functions.quantiles import exact_quantiles
 from signalyard.functions.windows import div
 
 LOOKAHEAD_FRAGMENTS = ("next_", "label_", "close_price", "benchmark", "volume_traded")
@@ -330,10 +331,11 @@ def trade_distribution(trades: DataFrame) -> DataFrame:
     long = trades.select("strategy", F.stack(F.lit(2), F.lit("gain"), F.col("gain"), F.lit("days"),
                                              F.datediff("buy_date", "sell_date").cast("double"))
                          .alias("measure", "value"))
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    out = long.groupBy("strategy", "measure").agg(
+    keys = ["strategy", "measure"]
+    out = long.groupBy(*keys).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"), q.alias("_q"), F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    out = out.join(exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75], "_q"), keys, "left")
     return out.select("strategy", "measure", "count", "mean", "sd", "min",
                       F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
                       "max", F.when(F.col("sd") != 0, div("mean", "sd")).alias("mean_sd"))

@@ -18,6 +18,13 @@ AS_OF_OPTIONS = "2026-12-31"
 AS_OF_STALE = "2027-01-08"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes a job's result as a table under the shared folder and reads it from there."""
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    io.load_table(df, path, replace=True)
+    return io.read_latest(df.sparkSession, path)
+
+
 # Payload flattening ---------------------------------------------------------------------
 
 def earnings_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -77,34 +84,34 @@ def earnings_from_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earnings_incremental_load(spark: SparkSession, root: str) -> DataFrame:
-    """Stored earnings plus flattened incoming events for universe symbols not yet stored."""
+    """Stored earnings plus flattened incoming events for universe symbols not yet stored, as a new table."""
     t = Tables(spark, root)
     incoming = payloads.flatten_earnings(t.payloads("earnings_calendar"))
-    return io.append_new_symbols(t.earnings(), incoming, t.read("stock_universe", ["symbol"]))
-
-
-def write_earnings_table(df: DataFrame, path: str) -> str:
-    """Write the combined earnings table as a new version, refusing a column-set change."""
-    return io.load_table(df, path, replace=True)
+    return stored(io.append_new_symbols(t.earnings(), incoming, t.read("stock_universe", ["symbol"])), "earnings")
 
 
 # Bar table upkeep -----------------------------------------------------------------------
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).bars()
+    """The landed bars with one final version per symbol and day, written as the table that replaces them."""
+    return stored(Tables(spark, root).bars(), "clean-bars")
 
 
-def write_clean_bars(df: DataFrame, path: str) -> str:
-    """Replace the clean bar table with a new version; refuses (and names the columns)
-    if the column sets differ."""
-    return io.load_table(df, path, replace=True)
+def universe_bar_load(spark: SparkSession, root: str, loaded_at: str = "2027-01-08 00:00:00") -> DataFrame:
+    """Bars of universe symbols since 2016, stamped with a key and load time, in a table made from its catalog."""
+    t = Tables(spark, root)
+    kinds = {"string": "string", "date": "date", "double": "float", "timestamp_ntz": "datetime"}
+    catalog = spark.createDataFrame([("bars", f.name, kinds[f.dataType.typeName()]) for f in SCHEMAS["price_bars"].fields],
+                                    "table_name string, column_name string, data_type string").coalesce(1)
+    path = f"{shared_folder(spark).rstrip('/')}/universe-bars-{uuid.uuid4().hex}"
+    io.table_from_catalog(spark, catalog, "bars", path)
+    io.load_table(io.stamp_rows(tables.ingest_bars(t.raw_bars(), t.universe()), ["symbol", "date"], loaded_at), path)
+    return io.read_latest(spark, path)
 
 
 def first_loaded_bars(spark: SparkSession, root: str) -> DataFrame:
     """The landed bar table without later loads, written as the table that replaces it."""
-    path = f"{shared_folder(spark).rstrip('/')}/first-loaded-bars-{uuid.uuid4().hex}"
-    io.load_table(tables.first_loaded_bars(Tables(spark, root).raw_bars()), path, replace=True)
-    return io.read_latest(spark, path)
+    return stored(tables.first_loaded_bars(Tables(spark, root).raw_bars()), "first-loaded-bars")
 
 
 def bar_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -174,15 +181,12 @@ def liquid_contracts(spark: SparkSession, root: str, as_of: str = AS_OF_OPTIONS)
 
 
 def straddle_screen(spark: SparkSession, root: str, as_of: str = AS_OF_OPTIONS) -> DataFrame:
-    """Call and put pairs at one strike on expirations bracketing an upcoming release."""
+    """Call and put pairs at one strike on expirations bracketing an upcoming release, as a CSV folder."""
     out = op.straddle_pairs(op.liquid_contracts(_bracketing(Tables(spark, root), as_of)))
-    return out.select("symbol", "expiration", "option_type", "strike", "bid", "ask", "open_interest",
-                      "stock_price", "earnings_date", "d")
-
-
-def write_straddle_screen(df: DataFrame, path: str) -> str:
-    """Write the screen as a new version of a headered CSV folder."""
-    return io.write_csv(df, path)
+    out = out.select("symbol", "expiration", "option_type", "strike", "bid", "ask", "open_interest",
+                     "stock_price", "earnings_date", "d")
+    path = io.write_csv(out, f"{shared_folder(spark).rstrip('/')}/straddles-{uuid.uuid4().hex}")
+    return spark.read.schema(out.schema).csv(path, header=True)
 
 
 # Reference SQL (DuckDB, over views named like the tables) -------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from signalyard.operators import cross_section as cs
 from signalyard.operators import flags, prices, rules, trend
 from signalyard.operators import fundamentals as fu
 from signalyard.plans import market
+from signalyard.session import shared_folder
 from signalyard.sources.tables import Tables
 
 # Fundamentals the rules and valuation ratios read, carried onto daily rows.
@@ -63,8 +66,9 @@ def sell_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_signal_table(spark: SparkSession, root: str) -> DataFrame:
     """Close, the fourteen rule flags, days from the governing earnings release and the
-    previous calendar day's close, per symbol and calendar day."""
-    return daily_signal_table_from(Tables(spark, root))
+    previous calendar day's close, per symbol and calendar day, written as a table."""
+    path = f"{shared_folder(spark).rstrip('/')}/signals-{uuid.uuid4().hex}"
+    return spark.read.parquet(write_signal_table(daily_signal_table_from(Tables(spark, root)), path))
 
 
 def daily_signal_table_from(t: Tables, first_day=None, last_day=None) -> DataFrame:

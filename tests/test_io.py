@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from signalyard.plans import ingest
 from signalyard.sources import io
-from signalyard.sources.tables import first_loaded_bars
+from signalyard.sources.tables import SCHEMAS, Tables, first_loaded_bars
 
 
 def test_load_refuses_a_changed_column_set(spark, scratch):
@@ -103,3 +105,20 @@ def test_first_load_of_each_bar_wins(spark):
         [("A", 1, 5.0, 2), ("A", 1, nan, 1), ("A", 1, nan, 1), ("B", 1, 7.0, 3), ("A", 2, 8.0, 9)],
         "symbol string, date int, close double, upload_datetime int")
     assert sorted(map(tuple, first_loaded_bars(raw).collect())) == [("A", 1, None, 1), ("A", 2, 8.0, 9), ("B", 1, 7.0, 3)]
+
+
+def test_universe_bars_are_stamped_into_a_typed_table(spark, odd):
+    got = ingest.universe_bar_load(spark, odd, "2027-01-08 01:02:03")
+    universe = {r.symbol for r in Tables(spark, odd).universe().collect()}
+    clean = Tables(spark, odd).bars().where(F.col("symbol").isin(*universe) & (F.col("date") >= "2016-01-01"))
+    assert {f.name: f.dataType for f in got.schema} == {f.name: f.dataType for f in SCHEMAS["price_bars"].fields}
+    assert got.drop("id", "upload_datetime").exceptAll(clean).isEmpty() and got.count() == clean.count() > 0
+    marks = got.agg(F.countDistinct("id").alias("ids"), F.min("upload_datetime").alias("a"), F.max("upload_datetime").alias("b")).first()
+    assert marks.ids == got.count() and str(marks.a) == str(marks.b) == "2027-01-08 01:02:03"
+
+
+def test_earnings_load_keeps_stored_symbols_and_adds_new_ones(spark, odd):
+    got = ingest.earnings_incremental_load(spark, odd)
+    stored = Tables(spark, odd).earnings()
+    assert got.where("source = 'stored'").count() == stored.count()
+    assert got.where("source = 'incoming'").join(stored, "symbol", "left_semi").isEmpty()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from signalyard.plans import indicators, ingest, market, signals, strategies
+from signalyard.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -47,5 +48,5 @@ def test_option_chain_date_filter_reaches_scan(spark, sf0001):
 
 
 def test_signal_table_computes_the_rules_once(spark, sf0001):
-    plan = signals.daily_signal_table(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    plan = signals.daily_signal_table_from(Tables(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("FlatMapGroupsInPandas") == 1
