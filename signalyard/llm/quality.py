@@ -138,7 +138,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pd.DataFrame({"x": [features(text, m).tobytes() for text, m in zip(batch["text"], found, strict=True)],
                                 "pattern": [votes(m) for m in found]})
 
-    picked = rows.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    picked = rows.where(F.pmod(F.xxhash64("row"), F.lit(2**40)) < F.lit(int(share * 2**40)))
     sample = picked.select("text").mapInPandas(examples, "x binary, pattern int").toPandas()
     x = np.frombuffer(b"".join(sample["x"]), dtype=np.float32).reshape(-1, FEATURES)
     weights = fit_scorer(x, posterior[sample["pattern"].to_numpy(dtype=np.int64)])
