@@ -128,6 +128,12 @@ def date_coverage(spark: SparkSession, root: str) -> DataFrame:
     return io.date_coverage(Tables(spark, root).bars([]))
 
 
+def bar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The holes in each symbol's price history, to be loaded again."""
+    t = Tables(spark, root)
+    return io.bar_gaps(t.bars([]), t.benchmarks())
+
+
 def stale_symbols(spark: SparkSession, root: str, as_of: str = AS_OF_STALE) -> DataFrame:
     return io.stale_symbols(Tables(spark, root).read("price_bars", ["symbol", "date"]), as_of)
 
@@ -195,6 +201,16 @@ DATE_COVERAGE_SQL = f"""WITH {CLEAN_BARS_CTE}
 SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS bars
 FROM clean_bars GROUP BY symbol ORDER BY last_date, symbol"""
 
+BAR_GAPS_SQL = """WITH bars AS (SELECT DISTINCT symbol, date FROM price_bars), days AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS i FROM bars
+  WHERE symbol IN (SELECT symbol FROM benchmark_list)
+  GROUP BY date HAVING count(*) >= (SELECT count(*) / 2 FROM benchmark_list)), missing AS (
+  SELECT s.symbol, d.date, d.i - row_number() OVER (PARTITION BY s.symbol ORDER BY d.i) AS run
+  FROM (SELECT symbol, min(date) AS a, max(date) AS z FROM bars GROUP BY symbol) s
+  JOIN days d ON d.date BETWEEN s.a AND s.z ANTI JOIN bars b ON b.symbol = s.symbol AND b.date = d.date)
+SELECT symbol, min(date) AS first_missing, max(date) AS last_missing, count(*) AS missing_days
+FROM missing GROUP BY symbol, run"""
+
 STALE_SYMBOLS_SQL = f"""WITH d AS (SELECT DATE '{AS_OF_STALE}' AS as_of), b AS (
   SELECT CASE isodow(as_of) WHEN 1 THEN as_of - 3 WHEN 7 THEN as_of - 2 ELSE as_of - 1 END AS bday FROM d)
 SELECT symbol, max(date) AS last_date, (SELECT bday FROM b) AS last_business_day

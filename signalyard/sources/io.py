@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -250,3 +250,27 @@ def table_from_catalog(spark: SparkSession, catalog: DataFrame, name: str, path:
         raise TableExists(f"{path} already holds table {name!r}")
     ddl = ", ".join(f"`{r.column_name}` {CATALOG_TYPES[r.data_type.strip().lower()]}" for r in rows)
     return write_version(spark.createDataFrame([], ddl), path)
+
+
+def bar_gaps(bars: DataFrame, funds: DataFrame) -> DataFrame:
+    """Runs of trading days on which a symbol has no bar, between its first and last one.
+
+    A trading day is a date with bars of at least half of the ``funds``. Days are numbered, so a
+    gap shows as a jump between two rows of a symbol; calendar tables hold one row per date.
+    """
+    known = bars.join(F.broadcast(funds.select("symbol", F.lit(True).alias("fund"))), "symbol", "left")
+    half = funds.select(F.count(F.lit(1)) / 2).scalar()
+    so_far = Window.orderBy("date")
+    days = (known.groupBy("date").agg(F.count_if("fund").alias("funds")).withColumn("trading", F.col("funds") >= half)
+            .select("date", "trading", F.count_if("trading").over(so_far).alias("upto")))
+    numbered = days.where("trading")
+    # Rows on other dates neither fill nor split a gap, but may be a symbol's first or last.
+    own = Window.partitionBy("symbol")
+    rows = (bars.select("symbol", "date").join(F.broadcast(days), "date")
+            .withColumns({"first": F.min("date").over(own), "last": F.max("date").over(own)})
+            .where("trading or date = first or date = last"))
+    rows = rows.withColumns({"from": F.lag("upto").over(own.orderBy("date")) + 1,
+                             "to": F.col("upto") - F.col("trading").cast("int")}).where("`to` >= `from`")
+    return (rows.join(F.broadcast(numbered.select(F.col("upto").alias("from"), F.col("date").alias("first_missing"))), "from")
+            .join(F.broadcast(numbered.select(F.col("upto").alias("to"), F.col("date").alias("last_missing"))), "to")
+            .select("symbol", "first_missing", "last_missing", (F.col("to") - F.col("from") + 1).alias("missing_days")))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from compare import assert_frames_match, run_sql
 from pyspark.sql import functions as F
 
 from signalyard.plans import ingest
@@ -122,3 +123,19 @@ def test_earnings_load_keeps_stored_symbols_and_adds_new_ones(spark, odd):
     stored = Tables(spark, odd).earnings()
     assert got.where("source = 'stored'").count() == stored.count()
     assert got.where("source = 'incoming'").join(stored, "symbol", "left_semi").isEmpty()
+
+
+def test_gaps_equal_reference_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        got = ingest.bar_gaps(spark, root).toPandas()
+        assert len(got) > 0
+        assert_frames_match(got, run_sql(root, ingest.BAR_GAPS_SQL), ["symbol", "first_missing"])
+
+
+def test_days_without_trading_neither_fill_nor_split_a_gap(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    rows = [("F", n) for n in (1, 2, 3, 6, 7, 8)] + [("A", n) for n in (1, 4, 7)] + [("B", n) for n in (5, 7, 9)] + [("C", 2)]
+    bars = spark.createDataFrame([(s, day(n)) for s, n in rows], "symbol string, date date")
+    funds = spark.createDataFrame([("F",), ("G",)], "symbol string")
+    got = {tuple(r) for r in io.bar_gaps(bars, funds).collect()}
+    assert got == {("A", day(2), day(6), 3), ("B", day(6), day(6), 1), ("B", day(8), day(8), 1)}
