@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import cross_section as cs
 from signalyard.operators import fundamentals, options
+from signalyard.plans import market
 
 DAY = dt.date(2024, 1, 2)
 GROUPED = "symbol string, date date, industry string, sector string"
@@ -108,3 +109,12 @@ def test_liquid_contracts_and_straddles(spark):
     assert sorted(r["strike"] for r in liquid.collect()) == [10, 10, 40, 40]
     assert sorted((r["option_type"], r["strike"]) for r in options.straddle_pairs(liquid).collect()) == [
         ("calls", 10), ("puts", 10)]
+
+
+def test_valuation_lags_are_earlier_ratios(spark, sf0001):
+    ratios = market.valuation_ratios(spark, sf0001).toPandas().sort_values(["symbol", "date"]).reset_index(drop=True)
+    got = market.valuation_lags(spark, sf0001).toPandas().sort_values(["symbol", "date"]).reset_index(drop=True)
+    assert got[["symbol", "date"]].equals(ratios[["symbol", "date"]]) and got["pe_lag_60"].notna().any()
+    for name in got.columns[2:]:
+        ratio, _, rows = name.rpartition("_lag_")
+        assert got[name].equals(ratios.groupby("symbol")[ratio].shift(int(rows))), name
