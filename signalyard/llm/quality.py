@@ -1,6 +1,6 @@
 """Text quality from weak labels.
 
-Seven heuristic labellers look at each text and vote good, bad or not at all. Expectation
+Eight heuristic labellers look at each text and vote good, bad or not at all. Expectation
 maximisation over the counts of all vote patterns finds how accurate each labeller is,
 without any true label, and so the probability that a text is good given its votes. A
 linear scorer over hashed features then learns these posteriors and generalises to texts
@@ -9,6 +9,7 @@ on which the labellers are silent or split.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,15 +22,22 @@ from signalyard.llm.tables import cut_lineage, row_key
 
 FEATURES = 2048
 # Per labeller: votes bad from the first bound up, good up to the second, else not at all.
-# Six can only tell that a text is bad, the last only that it is good: when the text stays
-# far from all their bounds. Silence is no evidence.
+# Good votes rest on evidence of their own (small words between others, sentences that end in
+# different words), so they meet bad votes on the same texts and each kind tests the other.
+# Silence is no evidence.
 LABELLERS = {
     "symbols": (0.07, None), "capitals": (0.5, None), "repeats": (0.15, None), "bare_symbols": (0.08, None),
-    "noise_endings": (0.3, None), "stale_pairs": (0.5, None), "plainness": (None, 0.5),
+    "stale_pairs": (0.5, None), "odd_words": (0.3, None), "function_words": (None, 0.93), "sentences": (None, 0.5),
 }
 # A labeller is taken to be right this often until the texts say otherwise; the belief
 # weighs as much as this many texts.
 _ACCURACY, _BELIEF = 0.9, 100.0
+# Common small words of English, German, French, Spanish, Italian, Dutch and Portuguese.
+_FUNCTION_WORDS = frozenset(
+    b"the of and to in is that for with as was der die und das von den mit ist ein zu de la le les et des que un une "
+    b"en el los y del se por il di e che per non een het van o a do da em".split())
+# A word of letters and digits, with at most one stop and one quote or bracket around it.
+_PLAIN_WORD = re.compile(rb"(?<!\S)[\"'(]?[A-Za-z0-9\x80-\xff]+(?:['-][A-Za-z0-9\x80-\xff]+)*[.,;:?!]?[\"')]?(?!\S)")
 
 
 def measures(text: bytes) -> list[float]:
@@ -37,22 +45,25 @@ def measures(text: bytes) -> list[float]:
     data = np.frombuffer(text, dtype=np.uint8)
     words = text.split()
     n = max(len(words), 1)
+    small = [word in _FUNCTION_WORDS for word in words]
+    pairs = set(zip(words, words[1:], strict=False))
+    ends = sum(last[-1:] in b".?!" and last[-2:-1] not in b".?!" for _, last in pairs) / n
     kinds = np.bincount(_KINDS[data], minlength=4)
-    found = [
+    return [
         kinds[3] / max(len(data), 1),
         kinds[1] / max(kinds[1] + kinds[2], 1),
         sum(map(bytes.__eq__, words, words[1:])) / n,
         sum(len(word) == 1 and word in b"|*#&%$=+~<>/\\-_" for word in words) / n,
-        sum(word[-2:-1] in _SYMBOLS and word[-1:] in _SYMBOLS for word in words if len(word) > 2) / n,
-        1 - len(set(zip(words, words[1:], strict=False))) / max(len(words) - 1, 1) if len(words) > 1 else 0.0,
+        1 - len(pairs) / max(len(words) - 1, 1) if len(words) > 1 else 0.0,
+        1 - len(_PLAIN_WORD.findall(text)) / n,
+        1 - sum(here and not after for here, after in zip(small, small[1:], strict=False)) / n,
+        0.0 if 0.03 <= ends <= 0.3 else 1.0,
     ]
-    return [*found, max(value / bad for value, (bad, _) in zip(found, LABELLERS.values(), strict=False))]
 
 
 # 1 capital, 2 small letter, 3 symbol, 0 the rest (digits, white space, stops, non-ASCII bytes).
 _KINDS = np.array([1 if 65 <= b <= 90 else 2 if 97 <= b <= 122 else
                    3 if 33 <= b < 127 and not chr(b).isalnum() and b not in b".,'-" else 0 for b in range(256)])
-_SYMBOLS = frozenset(bytes([b]) for b in b"!|*#&%$=+~<>/\\^@_")
 
 
 def votes(found: list[float]) -> int:
@@ -68,23 +79,23 @@ def label_posteriors(patterns: dict[int, int], rounds: int = 50) -> tuple[np.nda
     """P(good) of every vote pattern, and how often each labeller is right when it speaks.
 
     Expectation: the votes' accuracies give each pattern's posterior. Maximisation: the
-    posteriors give the accuracies and the share of good texts. ``patterns`` holds how many
-    texts have each pattern.
+    posteriors give the accuracies. Good and bad count as equally likely beforehand: were the
+    share of good texts learnt too, it would outvote a labeller that alone sees some kind of
+    junk, and so unlearn it. ``patterns`` holds how many texts have each pattern.
     """
     size = len(LABELLERS)
     codes = np.arange(3**size)
     table = np.stack([codes // 3**(size - 1 - i) % 3 for i in range(size)], axis=1)
     counts = np.zeros(len(codes))
     counts[list(patterns)] = list(patterns.values())
-    accuracy, share = np.full(size, _ACCURACY), 0.5
+    accuracy = np.full(size, _ACCURACY)
     for _ in range(rounds):
         odds = np.log(accuracy / (1 - accuracy))
-        good = 1 / (1 + np.exp(-(np.log(share / (1 - share)) + ((table == 1) * odds - (table == 0) * odds).sum(axis=1))))
+        good = 1 / (1 + np.exp(-((table == 1) * odds - (table == 0) * odds).sum(axis=1)))
         right = np.where(table == 1, good[:, None], np.where(table == 0, 1 - good[:, None], 0))
         spoken = counts @ (table < 2)
         accuracy = (counts @ right + _ACCURACY * _BELIEF) / (spoken + _BELIEF)
         accuracy = np.clip(accuracy, 0.55, 0.99)
-        share = (counts @ good + 1) / (counts.sum() + 2)
     return good, accuracy
 
 
@@ -149,7 +160,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                           if text.strip() else 0.0 for text in texts], dtype="float64")
 
     scored = rows.select("row", score("text").alias("quality")).distinct()
-    chances = F.array(*[F.lit(float(p)) for p in posterior])
+    chances = F.lit(posterior)
     return scored.join(voted, "row").select(
         F.col("row.id").alias(id_col), "quality", F.get(chances, F.col("pattern")).alias("label_posterior"),
         (F.col("quality") >= min_score).alias("kept"))

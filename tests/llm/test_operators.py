@@ -186,6 +186,62 @@ def test_quality_agrees_with_held_out_labels(spark, sf001):
     assert sum(not r.kept for r in bad) / len(bad) > 0.8
 
 
+def vote_pattern(**given: int) -> int:
+    code = 0
+    for name in quality.LABELLERS:
+        code = 3 * code + given.get(name, 2)
+    return code
+
+
+def test_junk_that_one_labeller_sees_is_not_good():
+    clean = vote_pattern(function_words=1, sentences=1)
+    lone = {name: vote_pattern(**{name: 0}) for name, (bad, _) in quality.LABELLERS.items() if bad is not None}
+    for name, pattern in lone.items():
+        for share in (100, 500, 2000):
+            good, accuracy = quality.label_posteriors({clean: 10_000 - share, pattern: share})
+            assert good[pattern] < 0.2 and good[clean] > 0.9, name
+            assert accuracy[list(quality.LABELLERS).index(name)] > 0.8
+
+
+def test_labeller_accuracies_follow_the_update_rule():
+    names = list(quality.LABELLERS)
+    rng = random.Random(11)
+    patterns = {tuple(rng.choice((0, 1, 2, 2)) for _ in names): rng.randrange(1, 400) for _ in range(40)}
+
+    def chance(votes, right):
+        weight = {0: 1.0, 1: 1.0}
+        for truth in weight:
+            for vote, accuracy in zip(votes, right, strict=True):
+                if vote != 2:
+                    weight[truth] *= accuracy if vote == truth else 1 - accuracy
+        return weight[1] / (weight[0] + weight[1])
+
+    right = [0.9] * len(names)
+    for _ in range(5):
+        agreed, spoken = [90.0] * len(names), [100.0] * len(names)
+        for votes, count in patterns.items():
+            good = chance(votes, right)
+            for i, vote in enumerate(votes):
+                if vote != 2:
+                    agreed[i] += count * (good if vote else 1 - good)
+                    spoken[i] += count
+        before, right = right, [min(max(a / s, 0.55), 0.99) for a, s in zip(agreed, spoken, strict=True)]
+    codes = {vote_pattern(**dict(zip(names, votes, strict=True))): votes for votes in patterns}
+    good, accuracy = quality.label_posteriors({code: patterns[votes] for code, votes in codes.items()}, rounds=5)
+    assert np.allclose(accuracy, right)
+    assert all(abs(good[code] - chance(votes, before)) < 1e-9 for code, votes in codes.items())
+
+
+def test_null_and_empty_texts_have_no_quality(spark):
+    prose = "The house of the old man is on a hill. It was built with stones from the river."
+    rows = [(i, prose + f" It has {i} rooms and a garden in front.") for i in range(30)]
+    rows += [(50, None), (51, ""), (52, "  \n"), (None, prose), (1, rows[1][1]), (53, prose * 3000)]
+    got = {r.doc_id: r for r in quality.score_quality(documents(spark, rows)).collect()}
+    assert len(got) == 35
+    assert [got[i].quality for i in (50, 51, 52)] == [0.0] * 3 and not got[50].kept
+    assert got[None].kept and got[3].kept and got[53].quality > 0
+
+
 def test_buckets_minimise_padding():
     rng = random.Random(6)
     for _ in range(30):
