@@ -36,33 +36,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def complete_children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
-    """(value, full path) of the sub-folders ``{prefix}=<value>`` that hold ``_SUCCESS``."""
+def partition_folders(spark: SparkSession, path: str, name: str) -> list[tuple[str, str]]:
+    """(value, full path) of the sub-folders ``{name}=<value>``."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            full = status.getPath().toString()
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(full + "/_SUCCESS")):
-                out.append((name.split("=", 1)[1], full))
-    return out
+    folders = [status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return [(folder.getName().split("=", 1)[1], folder.toString()) for folder in folders
+            if folder.getName().startswith(name + "=")]
+
+
+def complete_children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """(value, full path) of the sub-folders ``{prefix}=<value>`` that hold ``_SUCCESS``."""
+    return [(value, folder) for value, folder in partition_folders(spark, path, prefix)
+            if exists(spark, folder + "/_SUCCESS")]
 
 
 def complete_children_nested(spark: SparkSession, path: str, outer: str, inner: str) -> list[tuple[str, str]]:
     """(outer value, full path) of ``{outer}=<v>/{inner}=<w>`` folders holding ``_SUCCESS``."""
-    out = []
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return out
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(outer + "="):
-            for _, full in complete_children(spark, status.getPath().toString(), inner):
-                out.append((name.split("=", 1)[1], full))
-    return out
+    return [(value, full) for value, folder in partition_folders(spark, path, outer)
+            for _, full in complete_children(spark, folder, inner)]
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:

@@ -58,16 +58,18 @@ def complete_attempts(spark: SparkSession, table: str) -> dict[int, str]:
 def read_latest_partitions(spark: SparkSession, table: str, partition: str,
                            before: int | None = None) -> DataFrame | None:
     """Rows of the newest batch that wrote each partition value (optionally only
-    batches before ``before``)."""
+    batches before ``before``).
+
+    The newest folder of each value comes from the folders' names, so one scan reads the
+    current rows alone, however many batches were written before."""
     attempts = {b: p for b, p in complete_attempts(spark, table).items() if before is None or b < before}
-    if not attempts:
+    newest: dict[str, str] = {}
+    for _, path in sorted(attempts.items(), reverse=True):
+        for value, folder in io.partition_folders(spark, path, partition):
+            newest.setdefault(value, folder)
+    if not newest:
         return None
-    rows = None
-    for batch_id, path in sorted(attempts.items()):
-        part = spark.read.parquet(path).withColumn("_batch", F.lit(batch_id))
-        rows = part if rows is None else rows.unionByName(part)
-    newest = rows.groupBy(partition).agg(F.max("_batch").alias("_batch"))
-    return rows.join(newest, [partition, "_batch"], "left_semi").drop("_batch")
+    return spark.read.option("basePath", table).parquet(*newest.values()).drop("batch", "attempt")
 
 
 def _write_attempt(df: DataFrame, table: str, batch_id: int, partition: str | None) -> None:

@@ -61,6 +61,24 @@ def test_replayed_batch_and_late_older_load(spark, scratch):
     assert bs.read_changes(spark, changes, 1).count() == 0
 
 
+def test_reads_do_not_grow_with_the_number_of_batches(spark, scratch):
+    table = os.path.join(scratch, "bars")
+    shapes = {}
+    for batch in range(12):
+        rows = spark.range(3).selectExpr("id", f"{batch} as value",
+                                         f"if(id = 0, '2026-01', '2026-{batch % 2 + 2:02d}') as month")
+        bs._write_attempt(rows.coalesce(1), table, batch, "month")
+        if batch in (2, 11):
+            current = bs.read_latest_partitions(spark, table, "month")
+            plan = current._jdf.queryExecution().sparkPlan().toString()
+            shapes[batch] = (plan.count("FileScan"), plan.count("Join"), len(current.inputFiles()))
+    assert shapes[2] == shapes[11] == (1, 0, 3)
+    got = sorted((r.id, r.value) for r in bs.read_latest_partitions(spark, table, "month").collect())
+    assert got == [(0, 11), (1, 10), (1, 11), (2, 10), (2, 11)]
+    before = bs.read_latest_partitions(spark, table, "month", before=1).collect()
+    assert sorted((r.id, r.value) for r in before) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_signal_refresh_equals_batch_job(spark, sf0001, scratch):
     land_in_parts(sf0001, os.path.join(scratch, "landing"), 3, 5)
     rf.run_signal_refresh(spark, sf0001, os.path.join(scratch, "landing"), os.path.join(scratch, "work"),
