@@ -76,6 +76,43 @@ def rint(x: Column, places: int) -> Column:
     return F.bround(x * F.lit(scale), 0) / F.lit(scale)
 
 
+class _Steps:
+    """Stands in for a frame and notes the columns that a family adds to it, step by step."""
+
+    def __init__(self, columns: Sequence[str]):
+        self.columns = list(columns)
+        self.steps: list[dict[str, Column]] = []
+        self.dropped: list[str] = []
+
+    def withColumns(self, cols: dict[str, Column]) -> _Steps:
+        self.steps.append(cols)
+        self.columns += [name for name in cols if name not in self.columns]
+        return self
+
+    def withColumn(self, name: str, col: Column) -> _Steps:
+        return self.withColumns({name: col})
+
+    def drop(self, *names: str) -> _Steps:
+        self.dropped += names
+        return self
+
+
+def add_families(df, *families: Callable):
+    """Add the columns of several families to ``df`` in as few window passes as possible.
+
+    A family is a function that takes a frame and adds columns to it, later ones built on
+    earlier ones.  The first steps of all families are added at once, then the second ones,
+    and so on, so the passes are as many as the longest family has steps, not as all have
+    together.  A family may read the frame's columns and its own, not another family's.
+    """
+    noted = [_Steps(df.columns) for _ in families]
+    for family, steps in zip(families, noted, strict=True):
+        family(steps)
+    for step in range(max((len(s.steps) for s in noted), default=0)):
+        df = df.withColumns({name: col for s in noted if step < len(s.steps) for name, col in s.steps[step].items()})
+    return df.drop(*[name for s in noted for name in s.dropped])
+
+
 # Rolling statistics in O(log n) window passes ------------------------------------------
 #
 # Spark evaluates a sliding ROWS frame by re-aggregating the frame for every row, which
@@ -143,7 +180,7 @@ def rolling(df, specs, keys: Sequence[str] = KEYS, order: str = ORDER, skip_exis
     for _, agg, _, n in specs:
         if agg not in MOMENT_AGGS + EXTREME_AGGS or n < 1:
             raise ValueError(f"unsupported rolling statistic {agg!r} over {n}")
-    if _native_is_cheaper(specs, len(df.columns)):
+    if isinstance(df, _Steps) or _native_is_cheaper(specs, len(df.columns)):
         return df.withColumns({name: _native(agg, src, n, keys, order) for name, agg, src, n in specs})
     sources: dict[str, dict] = {}
     for _, agg, src, n in specs:

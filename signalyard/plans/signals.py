@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import indicator_pass
-from signalyard.functions.windows import rolling
+from signalyard.functions.windows import add_families, rolling
 from signalyard.operators import cross_section as cs
 from signalyard.operators import flags, prices, rules, trend
 from signalyard.operators import fundamentals as fu
@@ -94,36 +94,32 @@ def write_signal_table(df: DataFrame, path: str) -> str:
 
 
 def feature_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The wide feature table: benchmark columns, per-symbol indicators and panel-wide flags."""
+    """The wide feature table: the stock's universe entry, benchmark columns, per-symbol
+    indicators and panel-wide flags."""
     t = Tables(spark, root)
     bars = t.bars(["open", "high", "low", "close", "volume"])
     df = indicator_pass(bars, ema_spans=(10, 20, 50, 100, 200), rsi_of=("close",), with_macd=True)
-    # Rolling families first, while rows are narrow, in one shared call; lag and flag
-    # families widen the rows afterwards.
-    df = prices.daily_return(df).withColumn("volume_traded", F.col("close") * F.col("volume") / F.lit(1e9))
-    df = rolling(df, prices.first_round_specs() + trend.first_round_specs())
-    df = prices.volume_profile(df)
-    df = prices.return_stats(prices.compound_returns(df))
-    df = trend.rsi_stats(df)
-    df = trend.macd_stats(df)
-    df = trend.ema_zscore(df)
-    df = trend.bollinger(df)
-    df = prices.price_lags(df)
-    df = prices.forward_returns(df)
-    df = trend.ema_ratios(trend.ema_slopes(df))
-    df = trend.rsi_lags(df)
-    df = trend.macd_lags_and_slopes(df)
+    df = add_families(
+        df, prices.volume_profile, prices.price_lags, prices.forward_returns,
+        lambda f: prices.return_stats(prices.compound_returns(prices.daily_return(f))),
+        trend.ema_slopes, trend.macd_stats, trend.macd_lags_and_slopes,
+        lambda f: flags.rsi_divergence(flags.rsi_band_cross(flags.rsi_mean_cross(flags.rsi_level_cross(
+            trend.rsi_stats(trend.rsi_lags(f)))))),
+        lambda f: flags.bollinger_buy_zone(flags.bollinger_cross(trend.bollinger(f))),
+        lambda f: flags.ema_pair_cross(trend.ema_ratios(f)),
+        lambda f: flags.zscore_recovery(trend.ema_zscore(f)),
+        flags.ema_price_flags, flags.macd_divergence, flags.higher_highs, flags.lower_lows)
     df = cs.attach_benchmark(df, cs.benchmark_series(bars.select("symbol", "date", "close"), market.BENCHMARK))
     df = cs.beats_benchmark(df)
-    df = flags.rsi_divergence(flags.rsi_band_cross(flags.rsi_mean_cross(flags.rsi_level_cross(df))))
-    df = flags.bollinger_buy_zone(flags.bollinger_cross(df))
-    df = flags.zscore_recovery(flags.ema_price_flags(flags.ema_pair_cross(df)))
-    df = flags.macd_divergence(df)
-    df = flags.lower_lows(flags.higher_highs(df))
     funds = t.benchmarks()
     df = df.join(funds.select("symbol", F.lit(True).alias("_fund")), "symbol", "left")
     df = df.withColumn("benchmark_trend", F.when(F.col("_fund"), F.coalesce(F.col("ema_50") > F.col("ema_100"),
                                                                           F.lit(False)))).drop("_fund")
+    df = df.join(t.universe().select("symbol", "description", "sector", "industry"), "symbol", "left")
+    return _with_liquidity(df, bars, funds)
+
+
+def _with_liquidity(df: DataFrame, bars: DataFrame, funds: DataFrame) -> DataFrame:
     traded = bars.select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
     return cs.attach_liquidity(df, cs.liquidity_threshold(traded, funds), name="liquid_q30")
 
@@ -198,7 +194,15 @@ def alert_digest(spark: SparkSession, root: str, as_of: str = "2027-01-07",
 
 def compose_signals(spark: SparkSession, root: str) -> DataFrame:
     """Two example strategies from the rule set turned into buy and sell columns."""
-    df = feature_frame(spark, root)
+    t = Tables(spark, root)
+    bars = t.bars(["high", "low", "close", "volume"])
+    df = indicator_pass(bars, ema_spans=(10, 20, 200), rsi_of=("close",), with_macd=False)
+    df = add_families(
+        df, flags.higher_highs, flags.lower_lows, lambda f: flags.rsi_level_cross(trend.rsi_lags(f, lags=(2,))),
+        lambda f: flags.ema_pair_cross(trend.ema_ratios(f, spans=(10, 20)), spans=(10, 20)),
+        lambda f: flags.bollinger_cross(trend.bollinger(f)), lambda f: flags.ema_price_flags(f, spans=(200,)),
+        lambda f: prices.volume_profile(f, periods=()))
+    df = _with_liquidity(df, bars, t.benchmarks())
     strategies = [
         ("pattern", ["higher_highs_3d", "above_200"], ["lower_lows_3d", "always"]),
         ("momentum", ["rsi_up_30", "pair_cross_10_20"], ["rsi_down_70", "mid_cross_down"]),
