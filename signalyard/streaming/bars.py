@@ -115,13 +115,18 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}"
 
 
+def landed_files(spark: SparkSession, table: str, landing_dir: str, file_glob: str, max_files: int | None) -> DataFrame:
+    """Stream a table's landed files. Each match of ``file_glob`` is a file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}")
+
+
 def run_bar_upsert(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                    changes_path: str, file_glob: str = "price_bars*.parquet", max_files: int | None = None) -> None:
     """Process every landed bar file not yet seen, then stop."""
-    reader = spark.readStream.schema(SCHEMAS["price_bars"]).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    query = (reader.parquet(landing_dir).writeStream
+    query = (landed_files(spark, "price_bars", landing_dir, file_glob, max_files).writeStream
              .foreachBatch(lambda df, bid: merge_batch(df, bid, table_path, changes_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

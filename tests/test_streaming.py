@@ -61,6 +61,16 @@ def test_replayed_batch_and_late_older_load(spark, scratch):
     assert bs.read_changes(spark, changes, 1).count() == 0
 
 
+def test_bars_landed_as_a_folder_of_part_files(spark, scratch):
+    rows = spark.range(40).selectExpr(
+        "concat('S', id % 4) as symbol", "date_add(date'2026-12-01', cast(id div 4 as int)) as date", "1d as open",
+        "2d as high", "1d as low", "cast(id as double) as close", "1d as adjclose", "5d as volume", "0d as dividends",
+        "0d as splits", "cast(id as string) as id", "timestamp_ntz'2026-12-31 20:00:00' as upload_datetime")
+    rows.repartition(3).write.parquet(os.path.join(scratch, "price_bars.parquet"))
+    got = bs.bar_stream_upsert(spark, scratch)
+    assert sorted(r.close for r in got.collect()) == [float(i) for i in range(40)]
+
+
 def test_reads_do_not_grow_with_the_number_of_batches(spark, scratch):
     table = os.path.join(scratch, "bars")
     shapes = {}
