@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.sources.payloads import KINDS, body_kind
-from signalyard.sources.tables import SCHEMAS
-from signalyard.streaming.bars import _write_attempt, complete_attempts, work_folder
+from signalyard.streaming.bars import _write_attempt, complete_attempts, landed_files, work_folder
 
 LOG, QUARANTINE = "log", "quarantine"
 
@@ -45,10 +44,8 @@ def take_batch(batch: DataFrame, batch_id: int, work: str) -> None:
 def run_intake(spark: SparkSession, landing_dir: str, work: str, file_glob: str = "landed_payloads*.parquet",
                max_files: int | None = None) -> None:
     """Take in every payload file not yet seen, then stop. A later run goes on from there."""
-    reader = spark.readStream.schema(SCHEMAS["landed_payloads"]).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    query = (reader.parquet(landing_dir).writeStream.foreachBatch(lambda df, batch_id: take_batch(df, batch_id, work))
+    query = (landed_files(spark, "landed_payloads", landing_dir, file_glob, max_files).writeStream
+             .foreachBatch(lambda df, batch_id: take_batch(df, batch_id, work))
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -67,3 +67,8 @@ def test_stops_restarts_and_replays_count_each_payload_once(spark, scratch, monk
     assert bad == {4: "broken", 5: "empty", 9: "broken", 11: "broken", 12: "broken", 13: "empty"}
     latest = flatten_quotes(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.stock_price for r in latest] == [3.0]
+
+
+def test_payloads_landed_as_a_folder_of_part_files(spark, scratch):
+    spark.createDataFrame(QUOTES + REST, SCHEMA).repartition(3).write.parquet(f"{scratch}/landed_payloads.parquet")
+    assert {r.feed: tuple(r)[1:] for r in intake.payload_ingest_stream(spark, scratch).collect()} == REPORT
