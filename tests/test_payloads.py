@@ -176,3 +176,13 @@ def test_first_search_hit_by_field(spark):
     rows = [(1, "symbol_search", "X", T0, '[{"url": "/x", "value": "X Corp"}, {"url": "/y"}]'), (2, "symbol_search", "Y", T0, "[]")]
     got = {r.symbol: r["value"] for r in pl.resolve_symbols(frame(spark, rows), "value").collect()}
     assert got == {"X": "X Corp", "Y": None}
+
+
+def test_ratio_series_are_parsed_before_they_are_exploded(spark):
+    # A made-up payload with two weekly observations.
+    body = '{"id": 1, "weekly_pe_ratio": {"2026-01-02": 10.5, "2026-01-09": 11.0}}'
+    p = spark.createDataFrame([(1, "weekly_pe_ratio", "ABCDE", body)], "payload_id long, feed string, key string, body string")
+    rows = pl.flatten_ratio_series(p.selectExpr("*", "timestamp_ntz'2026-01-10 00:00:00' as fetched_at"))
+    above, _, below = rows._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert "from_json" in below and "from_json" not in above
+    assert sorted(r.value for r in rows.collect()) == [10.5, 11.0]
