@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.windows import div, flag, lag, lead, rolling
+from signalyard.functions.windows import div, flag, lag, lead, rolling, series
 
 OHLC = ("open", "high", "low", "close")
 SUPPORT_OFFSETS = (0, 10, 20, 30, 40)
@@ -19,12 +19,10 @@ FORWARD_HORIZONS = (1, 3, 5, 7, 14, 21, 30, 60, 90, 120)
 
 
 def first_round_specs() -> list[tuple]:
-    """Rolling statistics of volume, traded value and daily return, for one shared
-    :func:`signalyard.functions.windows.rolling` call (needs ``volume_traded`` and
-    ``daily_return``)."""
+    """Rolling statistics of volume, traded value and daily return, to take in one shared
+    pass (needs ``volume_traded`` and ``daily_return``)."""
     specs = [(f"traded_mean_{n}", "avg", "volume_traded", n) for n in VOLUME_PERIODS]
     specs += [(f"volume_mean_{n}", "avg", "volume", n) for n in VOLUME_PERIODS]
-    specs += [(f"_returns_{n}", "count", "daily_return", n) for n in RETURN_PERIODS]
     specs += [(f"return_mean_{n}", "avg", "daily_return", n) for n in STAT_PERIODS]
     specs += [(f"return_sd_{n}", "stddev_samp", "daily_return", n) for n in STAT_PERIODS]
     return specs
@@ -71,12 +69,13 @@ def compound_returns(df: DataFrame, periods: Sequence[int] = RETURN_PERIODS) ->
     """Product of the last ``n`` daily returns; needs ``daily_return``.
 
     When all ``n`` returns exist the product telescopes to close / close ``n`` rows
-    back, so only the count of returns in the window is a window statistic.
+    back.  How many exist is a difference of running counts, whatever ``n`` is.
     """
-    df = rolling(df, [(f"_returns_{n}", "count", "daily_return", n) for n in periods])
-    df = df.withColumns({f"return_{n}": F.when(F.col(f"_returns_{n}") == n, div("close", lag("close", n)))
-                         for n in periods})
-    return df.drop(*[f"_returns_{n}" for n in periods])
+    so_far = series().rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_returns", F.count("daily_return").over(so_far))
+    df = df.withColumns({f"return_{n}": F.when(F.col("_returns") - F.coalesce(lag("_returns", n), F.lit(0)) == n,
+                                               div("close", lag("close", n))) for n in periods})
+    return df.drop("_returns")
 
 
 def return_stats(df: DataFrame, periods: Sequence[int] = STAT_PERIODS) -> DataFrame:

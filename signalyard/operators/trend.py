@@ -30,19 +30,32 @@ BAND_LAGS = (1, 2, 3, 5, 10)
 
 def first_round_specs(ema_spans: Sequence[int] = EMA_SPANS, rsi_periods: Sequence[int] = RSI_PERIODS,
                       macd_periods: Sequence[int] = MACD_STAT_PERIODS, band: int = 70) -> list[tuple]:
-    """Rolling statistics of the pass outputs and close that the trend families read
-    first; computing them in one :func:`rolling` call lets them share block passes."""
+    """Rolling statistics that the trend families read, to take in the recursive pass itself
+    (Bollinger bands at their default two deviations)."""
     specs = [(f"rsi_{agg}_{n}", fn, "rsi", n) for n in rsi_periods
              for agg, fn in (("mean", "avg"), ("sd", "stddev_samp"), ("min", "min"))]
     if rsi_periods:
         specs.append(("rsi_max_35", "max", "rsi", 35))
     specs += [(f"hist_sd_{n}", "stddev_samp", "macd_hist", n) for n in macd_periods]
     specs += [(f"hist_mean_{n}", "avg", "macd_hist", n) for n in macd_periods]
+    specs += _macd_means(macd_periods)
     specs += [(f"close_sd_{n}", "stddev_samp", "close", n) for n in ema_spans]
     specs += [("bb_mid", "avg", "close", band), ("_bb_sd", "stddev_pop", "close", band)]
+    specs.append(("bb_std_mean_100", "avg", "_bb_sd", 100))
     return specs
 
 
+def zscore_specs(spans: Sequence[int] = EMA_SPANS) -> list[tuple]:
+    """Each average's z-score and its extremes, to take in the recursive pass."""
+    specs = [(f"z_{n}", "zscore", ("close", f"ema_{n}"), n) for n in spans]
+    return specs + [(f"z_{n}_{agg}", agg, f"z_{n}", n) for n in spans for agg in ("min", "max")]
+
+
+def _macd_means(periods: Sequence[int]) -> list[tuple]:
+    return ([(f"hist_sd_mean_{n}", "avg", f"hist_sd_{n}", n) for n in periods]
+            + [(f"hist_mean_min_{n}", "min", f"hist_mean_{n}", n) for n in periods])
+
+
 def ema_pairs(spans: Sequence[int] = EMA_SPANS) -> list[tuple[int, int]]:
     return list(combinations(sorted(spans), 2))
 
@@ -120,10 +133,8 @@ def macd_lags_and_slopes(df: DataFrame) -> DataFrame:
 def macd_stats(df: DataFrame, periods: Sequence[int] = MACD_STAT_PERIODS) -> DataFrame:
     """Rolling sd and mean of the histogram, then a rolling mean of that sd and a
     rolling min of that mean."""
-    df = rolling(df, [(f"hist_sd_{n}", "stddev_samp", "macd_hist", n) for n in periods]
-                 + [(f"hist_mean_{n}", "avg", "macd_hist", n) for n in periods])
-    return rolling(df, [(f"hist_sd_mean_{n}", "avg", f"hist_sd_{n}", n) for n in periods]
-                   + [(f"hist_mean_min_{n}", "min", f"hist_mean_{n}", n) for n in periods])
+    return rolling(df, [(f"hist_sd_{n}", "stddev_samp", "macd_hist", n) for n in periods]
+                   + [(f"hist_mean_{n}", "avg", "macd_hist", n) for n in periods] + _macd_means(periods))
 
 
 def bollinger(df: DataFrame, n: int = 70, k: float = 2.0, std_mean: int = 100) -> DataFrame:

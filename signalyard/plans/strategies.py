@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import indicator_pass
-from signalyard.functions.windows import div, rolling
+from signalyard.functions.windows import div
 from signalyard.operators import backtest as bt
 from signalyard.operators import cross_section as cs
 from signalyard.operators import flags, prices, rules, trend
@@ -181,8 +181,8 @@ def search_frame(spark: SparkSession, root: str) -> DataFrame:
     df = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))
     df = rules.quality_gates(fu.valuation_ratios(fu.eps_momentum(df)))
     df = df.select(*bars.columns, *rules.GATES)
-    df = indicator_pass(df, ema_spans=trend.EMA_SPANS, rsi_of=("close",), with_macd=True)
-    df = rolling(df, trend.first_round_specs(macd_periods=()))
+    df = indicator_pass(df, ema_spans=trend.EMA_SPANS, rsi_of=("close",), with_macd=True,
+                        statistics=trend.first_round_specs(macd_periods=()))
     df = trend.bollinger(trend.rsi_lags(df))
     df = df.withColumns({f"ratio_{a}_{b}": div(f"ema_{a}", f"ema_{b}") for a, b in trend.ema_pairs()})
     df = df.withColumns({f"z_{n}": div(F.col("close") - F.col(f"ema_{n}"), f"close_sd_{n}") for n in trend.EMA_SPANS})
