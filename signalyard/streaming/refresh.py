@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.plans import signals
-from signalyard.sources.tables import SCHEMAS, Tables
-from signalyard.streaming.bars import (_write_attempt, complete_attempts, merge_batch, read_changes,
-                                       read_latest_partitions, work_folder)
+from signalyard.sources.tables import Tables
+from signalyard.streaming.bars import (_write_attempt, complete_attempts, landed_files, merge_batch,
+                                       read_changes, read_latest_partitions, work_folder)
 
 BUCKETS = 16
 
@@ -58,10 +58,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, root: str, work: str, buckets
 
 def run_signal_refresh(spark: SparkSession, root: str, landing_dir: str, work: str,
                        file_glob: str = "price_bars*.parquet", max_files: int | None = None) -> None:
-    reader = spark.readStream.schema(SCHEMAS["price_bars"]).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    query = (reader.parquet(landing_dir).writeStream
+    query = (landed_files(spark, "price_bars", landing_dir, file_glob, max_files).writeStream
              .foreachBatch(lambda df, bid: refresh_batch(df, bid, root, work))
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -97,3 +97,11 @@ def test_signal_refresh_equals_batch_job(spark, sf0001, scratch):
     want = signals.daily_signal_table(spark, sf0001).toPandas()
     assert_frames_match(got, want, ["symbol", "date"])
     assert want.filter(like="buy_").any().any() or want.filter(like="sell_").any().any()
+
+
+def test_signals_refresh_from_a_folder_of_part_files(spark, sf0001, scratch):
+    few = Tables(spark, sf0001).raw_bars().where("date >= '2026-12-01'")
+    few.repartition(3).write.parquet(os.path.join(scratch, "price_bars.parquet"))
+    rf.run_signal_refresh(spark, sf0001, scratch, os.path.join(scratch, "work"))
+    got = rf.read_signal_table(spark, os.path.join(scratch, "work"))
+    assert got.where("close is not null").count() == few.select("symbol", "date").distinct().count() > 0
