@@ -9,9 +9,10 @@ set and adds up the trades of all candidates inside the tasks.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 import numpy as np
 import pandas as pd
@@ -116,56 +117,68 @@ def strategy_candidates(seeds: Sequence[tuple[str, str]], flags: DataFrame) -> D
             .distinct())
 
 
-def _later_sales(on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
-                 sell_sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where every buy and sell set fires, the row of the next sell after each row (the number
-    of rows if there is none), and the gain up to it."""
-    buys, sells = on[:, buy_sets].all(axis=2), on[:, sell_sets].all(axis=2)
-    rows = len(close)
-    at = np.where(sells, np.arange(rows)[:, None], rows)
-    at = np.minimum.accumulate(np.vstack([at[1:], np.full_like(at[:1], rows)])[::-1], axis=0)[::-1]
+def _later_sales(symbol: np.ndarray, on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
+                 sell_sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows on which any buy set fires, which buy sets do (sets, those rows), where every sell
+    set fires (sets, all rows), and per sell set the row of the symbol's next sell after those rows
+    (the number of rows if there is none) and the gain up to it."""
+    flags, rows = np.ascontiguousarray(on.T), len(close)
+    buys, sells = (flags[sets[:, 0]] & flags[sets[:, 1]] for sets in (buy_sets, sell_sets))
+    bought = np.flatnonzero(buys.any(axis=0))
+    at = np.full((len(sell_sets), rows + 1), rows)
+    at[:, :-1] = np.where(sells, np.arange(rows), rows)
+    at = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1][:, bought + 1]
+    at = np.where(np.append(symbol, -1)[at] == symbol[bought], at, rows)
     with np.errstate(all="ignore"):
-        return buys, sells, at, np.append(close, np.nan)[at] / close[:, None] - 1
+        return bought, buys[:, bought], sells, at, np.append(close, np.nan)[at] / close[bought] - 1
 
 
-def round_trip_sums(on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray, sell_sets: np.ndarray) -> np.ndarray:
-    """One symbol's trades for every buy set with every sell set, as sums that add up over symbols.
+def _added(buys: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """``part`` (sell sets, rows) added up over the rows of every buy set. Counts stay exact in
+    single precision, as a block has far fewer rows than 2**24."""
+    kind = np.float32 if part.dtype == bool else np.float64
+    return buys.astype(kind) @ part.T.astype(kind)
 
-    ``on`` has a row per date, in order, and a column per flag; a set is two column
-    numbers. The next sell depends only on the sell set, so it is found once for each.
-    Returns an array (:data:`_SUMS`, buy sets, sell sets).
+
+def round_trip_sums(symbol: np.ndarray, on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
+                    sell_sets: np.ndarray) -> np.ndarray:
+    """Trades of whole symbols for every buy set with every sell set, as sums that add up over symbols.
+
+    ``symbol`` numbers the symbols. ``on`` has a row per symbol and date, in order, and a column
+    per flag; a set is two column numbers. The next sell depends only on the sell set, so it is
+    found once for each. Returns an array (:data:`_SUMS`, buy sets, sell sets).
     """
-    buys, sells, at, gain = _later_sales(on, close, buy_sets, sell_sets)
+    _, buys, sells, at, gain = _later_sales(symbol, on, close, buy_sets, sell_sets)
     known = np.isfinite(gain)
     gain = np.where(known, gain, 0.0)
     won = gain > 0
     sums = [won, (at < len(close)) & ~won, known, gain, gain**2, gain * won, gain**2 * won]
-    bought = buys.T.astype(np.float64)
     shape = (len(buy_sets), len(sell_sets))
-    return np.stack([np.broadcast_to(buys.sum(axis=0)[:, None], shape), np.broadcast_to(sells.sum(axis=0), shape),
-                     *[bought @ part.astype(np.float64) for part in sums]])
+    return np.stack([np.broadcast_to(buys.sum(axis=1)[:, None], shape), np.broadcast_to(sells.sum(axis=1), shape),
+                     *[_added(buys, part) for part in sums]])
 
 
-def yearly_sums(year: np.ndarray, on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
+def yearly_sums(year: np.ndarray, symbol: np.ndarray, on: np.ndarray, close: np.ndarray, buy_sets: np.ndarray,
                 sell_sets: np.ndarray) -> dict[int, np.ndarray]:
-    """One symbol's trades as sums per year: those sold in the year, and those bought in it.
+    """Trades of whole symbols as sums per year: those sold in the year, and those bought in it.
 
     Each year has an array (:data:`_YEAR_SUMS`, buy sets, sell sets).
     """
-    buys, _, at, gain = _later_sales(on, close, buy_sets, sell_sets)
-    closed, known = at < len(close), np.isfinite(gain)
+    bought, buys, _, at, gain = _later_sales(symbol, on, close, buy_sets, sell_sets)
+    known = np.isfinite(gain)
     gain = np.where(known, gain, 0.0)
-    sold = np.where(closed, np.append(year, 0)[at], 0)
+    sold, won = np.append(year, 0)[at], gain > 0
     found = {int(y): np.zeros((len(_YEAR_SUMS), len(buy_sets), len(sell_sets))) for y in np.unique(year)}
     for bought_in, sums in found.items():
-        rows = slice(*np.searchsorted(year, [bought_in, bought_in + 1]))
-        bought, won = buys[rows].T.astype(np.float64), gain[rows] > 0
-        for at_sum, part in enumerate([closed[rows], won, known[rows], gain[rows]], start=2):
-            sums[at_sum] += bought @ part.astype(np.float64)
-        for sold_in in np.unique(sold[rows][closed[rows]]).tolist():
-            part = sold[rows] == sold_in
-            found[sold_in][0] += bought @ part.astype(np.float64)
-            found[sold_in][1] += bought @ (part & won).astype(np.float64)
+        rows = np.flatnonzero(year[bought] == bought_in)
+        by, sold_then, won_then = buys[:, rows], sold[:, rows], won[:, rows]
+        for at_sum, part in enumerate([sold_then > 0, won_then, known[:, rows], gain[:, rows]], start=2):
+            sums[at_sum] += _added(by, part)
+        for sold_in in found:
+            part = sold_then == sold_in
+            if part.any():
+                found[sold_in][0] += _added(by, part)
+                found[sold_in][1] += _added(by, part & won_then)
     return found
 
 
@@ -174,19 +187,33 @@ _SUMS = ["no_buys", "no_sells", "winners", "losers", "known", "gain", "gain_sq",
 
 
 def _whole_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of one symbol at a time, from batches sorted by symbol."""
+    """Blocks of about one batch that never split a symbol, from batches sorted by symbol."""
     held = None
     for batch in batches:
         if batch.empty:
             continue
         held = batch if held is None else pd.concat([held, batch])
         last = held["symbol"] == held["symbol"].iloc[-1]
-        yield from (rows for _, rows in held[~last].groupby("symbol"))
+        if not last.all():
+            yield held[~last]
         held = held[last]
     if held is not None:
         yield held
 
 
+def _deciding_flags(sets: Sequence[tuple[str, ...]]) -> list[str]:
+    """A few flags of which every set holds at least one, so that no set fires where all are off;
+    none if a set is on everywhere."""
+    left, chosen = [set(names) - {ALWAYS} for names in sets], []
+    if not all(left):
+        return []
+    while left:
+        counts = Counter(name for names in left for name in names)
+        chosen.append(max(counts, key=lambda name: (counts[name], name)))
+        left = [names for names in left if chosen[-1] not in names]
+    return chosen
+
+
 def _moments(name: str, n: Column, total: Column, squares: Column) -> list[Column]:
     """``{name}_mean`` and ``{name}_std`` (sample) from a count, a sum and a sum of squares."""
     spread = F.greatest(squares - total * total / F.nullif(n, F.lit(0.0)), F.lit(0.0))
@@ -198,8 +225,9 @@ def _scored(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str], n
             score: Callable[..., dict[int, np.ndarray]]) -> tuple[DataFrame, DataFrame]:
     """The candidates by number, and their sums per ``part`` over all symbols.
 
-    ``score`` gets one symbol's years, flags and closes and the sets, and returns an array
-    (names, buy sets, sell sets) for each part. Every task adds up its symbols and hands on one
+    ``score`` gets the years, symbol numbers, flags and closes of whole symbols and the sets, and
+    returns an array (names, buy sets, sell sets) for each part. Only rows on which a set can fire
+    are shuffled: the others neither buy nor sell. Every task adds up its symbols and hands on one
     row per candidate and part, so the shuffle after it does not grow with the rows.
     """
     chosen = sorted((tuple(c.buy), tuple(c.sell)) for c in candidates.select("buy", "sell").distinct().collect())
@@ -213,7 +241,8 @@ def _scored(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str], n
         total: dict[int, np.ndarray] = {}
         for rows in _whole_symbols(batches):
             on = np.column_stack([np.stack(rows["on"].to_numpy()).astype(bool), np.ones(len(rows), dtype=bool)])
-            found = score(rows["year"].to_numpy(), on, rows["close"].to_numpy(np.float64), buy_sets, sell_sets)
+            found = score(rows["year"].to_numpy(), pd.factorize(rows["symbol"])[0], on,
+                          rows["close"].to_numpy(np.float64), buy_sets, sell_sets)
             for part, sums in found.items():
                 total[part] = total[part] + sums if part in total else sums
         for part, sums in total.items():
@@ -223,6 +252,9 @@ def _scored(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str], n
             yield table[(table[list(names)] != 0).any(axis=1)]
 
     fired = F.array(*[F.coalesce(F.col(name), F.lit(False)) for name in flag_columns])
+    deciding = _deciding_flags([*buys, *sells])
+    if deciding:
+        df = df.where(reduce(or_, [F.col(name) for name in deciding]))
     rows = df.select("symbol", "date", F.year("date").alias("year"), "close", fired.alias("on")).repartition("symbol")
     sums = (rows.sortWithinPartitions("symbol", "date").select("symbol", "year", "close", "on")
             .mapInPandas(add_up, "candidate int, part int, " + ", ".join(f"{name} double" for name in names)))

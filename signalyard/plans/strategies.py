@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.recursive import indicator_pass
@@ -30,6 +30,7 @@ SELL_SIGNAL = "lower_lows_3d"
 STRATEGY = f"{BUY_SIGNAL}|{SELL_SIGNAL}"
 SEEDS = (("mid_cross_up", "mid_cross_down"), ("rsi_up_30", "rsi_down_70"))
 TEST_YEARS = tuple(range(2021, 2027))
+MUCH_TRADED = "much_traded"  # the liquidity filter's flag; "liquid" is a flag of the search too
 
 
 def pattern_frame(spark: SparkSession, root: str, horizons: Sequence[int] = (7, 14, 21)) -> DataFrame:
@@ -159,9 +160,14 @@ def sample_symbols(symbols: DataFrame, draws: int, seed: int, exclude: Sequence[
     return numbered.join(picks, "idx", "left_semi").select("symbol")
 
 
+def volume_traded() -> Column:
+    """Traded value in billions."""
+    return (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded")
+
+
 def liquid_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    bars = t.bars(["close", "volume"]).select("symbol", "date", (F.col("close") * F.col("volume") / F.lit(1e9)).alias("volume_traded"))
+    bars = t.bars(["close", "volume"]).select("symbol", "date", volume_traded())
     return cs.liquidity_filter(bars, t.benchmarks()).select("symbol", "date", "liquid")
 
 
@@ -174,8 +180,8 @@ def sample_universe(spark: SparkSession, root: str, draws: int = 1000, seed: int
 
 
 def search_frame(spark: SparkSession, root: str) -> DataFrame:
-    """``symbol, date, close`` and every flag the search may combine: all event flags, the
-    benchmark comparisons and the fundamental gates."""
+    """``symbol, date, close, volume_traded`` and every flag the search may combine: all event
+    flags, the benchmark comparisons and the fundamental gates."""
     t = Tables(spark, root)
     bars = t.bars(["high", "low", "close", "volume"])
     df = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))
@@ -183,6 +189,8 @@ def search_frame(spark: SparkSession, root: str) -> DataFrame:
     df = df.select(*bars.columns, *rules.GATES)
     df = indicator_pass(df, ema_spans=trend.EMA_SPANS, rsi_of=("close",), with_macd=True,
                         statistics=trend.first_round_specs(macd_periods=()))
+    # Returns take window passes of their own, which copy every column: so before the flags.
+    df = prices.compound_returns(prices.daily_return(df), cs.BEAT_PERIODS)
     df = trend.bollinger(trend.rsi_lags(df))
     df = df.withColumns({f"ratio_{a}_{b}": div(f"ema_{a}", f"ema_{b}") for a, b in trend.ema_pairs()})
     df = df.withColumns({f"z_{n}": div(F.col("close") - F.col(f"ema_{n}"), f"close_sd_{n}") for n in trend.EMA_SPANS})
@@ -190,14 +198,13 @@ def search_frame(spark: SparkSession, root: str) -> DataFrame:
     df = flags.bollinger_buy_zone(flags.bollinger_cross(df))
     df = flags.zscore_recovery(flags.ema_price_flags(flags.ema_pair_cross(df)))
     df = flags.lower_lows(flags.higher_highs(flags.macd_divergence(df)))
-    df = prices.compound_returns(prices.daily_return(df), cs.BEAT_PERIODS)
     df = cs.beats_benchmark(cs.attach_benchmark(
         df, cs.benchmark_series(bars.select("symbol", "date", "close"), market.BENCHMARK)))
-    return df.select("symbol", "date", "close", *search_flags(df))
+    return df.select("symbol", "date", "close", volume_traded(), *search_flags(df))
 
 
 def search_flags(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if f.dataType.typeName() == "boolean"]
+    return [f.name for f in df.schema.fields if f.dataType.typeName() == "boolean" and f.name != MUCH_TRADED]
 
 
 def _candidates(df: DataFrame, seeds: Sequence[tuple[str, str]]) -> DataFrame:
@@ -210,36 +217,37 @@ def strategy_candidates(spark: SparkSession, root: str, seeds: Sequence[tuple[st
     return _candidates(search_frame(spark, root), seeds)
 
 
+def _traded_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The search frame with the liquidity filter's flag of each row."""
+    t = Tables(spark, root)
+    per_date = cs.liquidity_threshold(t.bars(["close", "volume"]).select("symbol", "date", volume_traded()), t.benchmarks())
+    return cs.attach_liquidity(search_frame(spark, root), per_date, MUCH_TRADED).drop("volume_traded", "q30")
+
+
 def _stored_frame(spark: SparkSession, root: str) -> DataFrame:
     """The search frame written once, for jobs that read it several times."""
     shared_folder(spark)
-    return search_frame(spark, root).checkpoint()
-
-
-def _liquid(df: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    rows = liquid_rows(spark, root).where("liquid").select("symbol", "date")
-    return df.join(rows, ["symbol", "date"], "left_semi")
+    return _traded_frame(spark, root).checkpoint()
 
 
 def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS,
             frame: DataFrame | None = None) -> DataFrame:
     """Scores of all candidates over the liquid rows of every symbol."""
-    df = search_frame(spark, root) if frame is None else frame
-    return bt.strategy_search(_liquid(df, spark, root), _candidates(df, seeds), search_flags(df))
+    df = _traded_frame(spark, root) if frame is None else frame
+    return bt.strategy_search(df.where(MUCH_TRADED), _candidates(df, seeds), search_flags(df))
 
 
 def strategy_walk_forward(spark: SparkSession, root: str, years: Sequence[int] = TEST_YEARS) -> DataFrame:
     """Per year, the strategies that had done best before it and how they did in it."""
-    df = search_frame(spark, root)
-    return bt.walk_forward(_liquid(df, spark, root), _candidates(df, SEEDS), search_flags(df), years)
+    df = _traded_frame(spark, root)
+    return bt.walk_forward(df.where(MUCH_TRADED), _candidates(df, SEEDS), search_flags(df), years)
 
 
 def strategy_votes(spark: SparkSession, root: str) -> DataFrame:
     """Per stock and day, how many of the 50 best searched strategies say buy or sell."""
     df = _stored_frame(spark, root)
     best = bt.winning_strategies(_search(spark, root, frame=df)).select("buy", "sell").collect()
-    traded = liquid_rows(spark, root).withColumnRenamed("liquid", "much_traded")  # "liquid" is a flag of the search too
-    return bt.strategy_votes(df.join(traded, ["symbol", "date"], "left"), [(row.buy, row.sell) for row in best], "much_traded")
+    return bt.strategy_votes(df, [(row.buy, row.sell) for row in best], MUCH_TRADED)
 
 
 def strategy_search(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -44,6 +45,38 @@ def test_search_scores_every_symbol(spark):
     assert abs(found[0].gain_mean - 0.08) < 1e-12 and abs(found[0].gain_loss_mean + 0.1) < 1e-12
 
 
+def test_only_rows_that_can_trade_are_scored(spark):
+    # Flags b and s fire on one row in fifty each; x and y are on everywhere.
+    df = spark.range(5000).selectExpr("concat('S', id % 7) as symbol", "date_add(date'2010-01-01', cast(id as int)) as date",
+                                      "1.0D + id % 11 as close", "id % 50 = 1 as b", "id % 50 = 2 as s", "true as x", "true as y")
+    candidates = spark.createDataFrame([(["b", "x"], ["always", "s"]), (["b", "y"], ["always", "s"])],
+                                       "buy array<string>, sell array<string>")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(year, symbol, *rest):
+        seen.add(len(symbol))
+        return {0: bt.round_trip_sums(symbol, *rest)}
+
+    _, sums = bt._scored(df, candidates, ["b", "s", "x", "y"], bt._SUMS, counted)
+    assert sums.agg(F.sum("no_buys"), F.sum("no_sells")).first() == (200, 200)
+    assert seen.value == 200
+    assert bt._deciding_flags([("b", "x"), ("always", "b"), ("s", "x")]) == ["x", "b"]
+    assert bt._deciding_flags([("b", "x"), ("always", "always")]) == []
+
+
+def test_blocks_of_symbols_score_like_single_symbols():
+    rng = np.random.default_rng(5)
+    symbol = np.repeat(np.arange(4), [30, 1, 50, 19])
+    on = np.column_stack([rng.random((100, 3)) < 0.3, np.ones(100, dtype=bool)])
+    close, year = rng.uniform(5, 15, 100), 2020 + np.arange(100) % 50 // 20
+    sets = np.array([[0, 1], [0, 3], [2, 3]]), np.array([[1, 3], [1, 2]])
+    alone = [(year[symbol == k], symbol[symbol == k], on[symbol == k], close[symbol == k], *sets) for k in range(4)]
+    np.testing.assert_allclose(bt.round_trip_sums(symbol, on, close, *sets), sum(bt.round_trip_sums(*one[1:]) for one in alone))
+    together, apart = bt.yearly_sums(year, symbol, on, close, *sets), [bt.yearly_sums(*one) for one in alone]
+    for y, sums in together.items():
+        np.testing.assert_allclose(sums, sum(one[y] for one in apart if y in one))
+
+
 def test_search_combines_all_flag_families(spark, sf0001):
     names = strategies.search_flags(strategies.search_frame(spark, sf0001))
     assert {"rsi_up_30", "rsi_mean_up_35", "rsi_upper_2_up_210", "rsi_bull_div_10", "mid_cross_up", "zone_end",
