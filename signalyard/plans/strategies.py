@@ -7,6 +7,7 @@ every extension of seed pairs by one more flag per side.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -226,8 +227,9 @@ def _traded_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_frame(spark: SparkSession, root: str) -> DataFrame:
     """The search frame written once, for jobs that read it several times."""
-    shared_folder(spark)
-    return _traded_frame(spark, root).checkpoint()
+    path = f"{shared_folder(spark).rstrip('/')}/search-{uuid.uuid4().hex}"
+    _traded_frame(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _search(spark: SparkSession, root: str, seeds: Sequence[tuple[str, str]] = SEEDS,

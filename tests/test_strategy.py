@@ -77,6 +77,14 @@ def test_blocks_of_symbols_score_like_single_symbols():
         np.testing.assert_allclose(sums, sum(one[y] for one in apart if y in one))
 
 
+def test_votes_read_a_stored_table_of_flags(spark, sf0001):
+    stored = strategies._stored_frame(spark, sf0001)
+    liquid = strategies.liquid_rows(spark, sf0001).where("liquid").select("symbol", "date")
+    assert stored.inputFiles() and strategies.MUCH_TRADED not in strategies.search_flags(stored)
+    assert stored.where(strategies.MUCH_TRADED).select("symbol", "date").exceptAll(liquid).isEmpty()
+    assert stored.where(strategies.MUCH_TRADED).count() == liquid.count()
+
+
 def test_search_combines_all_flag_families(spark, sf0001):
     names = strategies.search_flags(strategies.search_frame(spark, sf0001))
     assert {"rsi_up_30", "rsi_mean_up_35", "rsi_upper_2_up_210", "rsi_bull_div_10", "mid_cross_up", "zone_end",
