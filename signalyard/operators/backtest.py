@@ -152,7 +152,7 @@ def round_trip_sums(symbol: np.ndarray, on: np.ndarray, close: np.ndarray, buy_s
     known = np.isfinite(gain)
     gain = np.where(known, gain, 0.0)
     won = gain > 0
-    sums = [won, (at < len(close)) & ~won, known, gain, gain**2, gain * won, gain**2 * won]
+    sums = [won, (at < len(close)) & ~won, known, gain * won, gain**2 * won, gain * ~won, gain**2 * ~won]
     shape = (len(buy_sets), len(sell_sets))
     return np.stack([np.broadcast_to(buys.sum(axis=1)[:, None], shape), np.broadcast_to(sells.sum(axis=1), shape),
                      *[_added(buys, part) for part in sums]])
@@ -183,7 +183,7 @@ def yearly_sums(year: np.ndarray, symbol: np.ndarray, on: np.ndarray, close: np.
 
 
 _YEAR_SUMS = ["sold", "sold_won", "trades", "won", "known", "gain"]
-_SUMS = ["no_buys", "no_sells", "winners", "losers", "known", "gain", "gain_sq", "won", "won_sq"]
+_SUMS = ["no_buys", "no_sells", "winners", "losers", "known", "won", "won_sq", "lost", "lost_sq"]
 
 
 def _whole_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -274,9 +274,9 @@ def strategy_search(df: DataFrame, candidates: DataFrame, flag_columns: Sequence
     c = F.col
     return named.join(sums, "candidate").select(
         "buy", "sell", *[c(name).cast("long").alias(name) for name in _SUMS[:4]],
-        *_moments("gain", c("known"), c("gain"), c("gain_sq")),
+        *_moments("gain", c("known"), c("won") + c("lost"), c("won_sq") + c("lost_sq")),
         *_moments("gain_winner", c("winners"), c("won"), c("won_sq")),
-        *_moments("gain_loss", c("known") - c("winners"), c("gain") - c("won"), c("gain_sq") - c("won_sq")))
+        *_moments("gain_loss", c("known") - c("winners"), c("lost"), c("lost_sq")))
 
 
 def walk_forward(df: DataFrame, candidates: DataFrame, flag_columns: Sequence[str], years: Sequence[int],

@@ -23,7 +23,7 @@ from signalyard.plans import market
 from signalyard.plans.indicators import CLEAN_BARS_CTE, HIGH_LOW_FLAGS_CTE
 from signalyard.plans.market import UNIVERSE_CLEAN_CTE
 from signalyard.plans.signals import RULE_FUNDAMENTALS
-from signalyard.session import shared_folder
+from signalyard.session import apply_engine_conf, shared_folder
 from signalyard.sources.tables import Tables
 
 BUY_SIGNAL = "higher_highs_3d"
@@ -183,6 +183,7 @@ def sample_universe(spark: SparkSession, root: str, draws: int = 1000, seed: int
 def search_frame(spark: SparkSession, root: str) -> DataFrame:
     """``symbol, date, close, volume_traded`` and every flag the search may combine: all event
     flags, the benchmark comparisons and the fundamental gates."""
+    apply_engine_conf(spark)
     t = Tables(spark, root)
     bars = t.bars(["high", "low", "close", "volume"])
     df = fu.point_in_time(bars, market._aligned(t), RULE_FUNDAMENTALS, keep_raw=("basic_eps_ttm",))

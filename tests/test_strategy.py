@@ -85,6 +85,11 @@ def test_votes_read_a_stored_table_of_flags(spark, sf0001):
     assert stored.where(strategies.MUCH_TRADED).count() == liquid.count()
 
 
+def test_wide_rows_are_not_put_into_methods_too_long_to_compile(spark, sf0001):
+    strategies.search_frame(spark, sf0001)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_search_combines_all_flag_families(spark, sf0001):
     names = strategies.search_flags(strategies.search_frame(spark, sf0001))
     assert {"rsi_up_30", "rsi_mean_up_35", "rsi_upper_2_up_210", "rsi_bull_div_10", "mid_cross_up", "zone_end",
