@@ -160,6 +160,14 @@ def test_indicators_equal_pandas(spark, folder, closes, query, formula):
     assert len(set(formula(closes["XMKT"])) & set(got.columns)) >= len(got.columns) - 4
 
 
+@pytest.mark.parametrize("query, later", [
+    (indicators.ema_ratio_bands, 0), (indicators.ema_zscore, 1), (indicators.zscore_prior_lows, 1), (indicators.ema_event_flags, 1)])
+def test_wide_rows_are_not_shuffled_between_passes(spark, folder, query, later):
+    plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert plan.split("FlatMapGroupsInPandas")[0].count("Exchange") == later
+
+
 def test_market_regime(spark, folder, closes):
     got, close = market.market_regime(spark, folder).toPandas().sort_values("date"), closes["XMKT"]
     want = {"bench_hist": pd.Series(macd(close)[2]), "up_market": ema(close, 20) > ema(close, 50)}

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from signalyard.functions.recursive import indicator_pass
 from signalyard.functions.trailing import add_statistics
-from signalyard.functions.windows import rolling
+from signalyard.functions.windows import lag, rolling
 
 
 def test_blocks_equal_single_windows_after_a_spike_and_a_gap():
@@ -30,3 +33,14 @@ def test_long_windows_are_not_sliding_frames(spark):
     assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
     last = df.where("date = 499").first()
     assert (last["mean"], last["mean_of_mean"]) == (399.5, 350.0)
+
+
+def test_lags_and_ratios_of_the_pass_equal_windows(spark):
+    rows = [("S", None, 7.0, 2.0)] + [("S", i, None if i == 4 else float(i), float(i % 3)) for i in range(9)]
+    bars = spark.createDataFrame(rows, "symbol string, date int, x double, y double")
+    df = indicator_pass(bars, ema_spans=(), rsi_of=(), with_macd=False,
+                        statistics=[("r", "ratio", ("x", "y"), 1), ("r_2", "lag", "r", 2), ("x_20", "lag", "x", 20)])
+    df = df.withColumn("want", F.try_divide("x", "y"))
+    found = df.select("r", "r_2", "x_20", "want", lag("want", 2).alias("want_2")).collect()
+    assert len(found) == 10 and sum(row.r_2 is not None for row in found) == 4
+    assert all((row.r, row.r_2, row.x_20) == (row.want, row.want_2, None) for row in found)
